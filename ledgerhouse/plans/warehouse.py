@@ -45,11 +45,11 @@ MART_TABLES = [
 
 # Stored row order of the marts that define one.
 MART_ORDER = {
-    "payment_funnel": [F.col("payments").desc()],
-    "channel_failure_rate": [F.col("failure_rate").desc_nulls_last()],
-    "gmv_by_country": [F.col("net_gmv_usd").desc_nulls_last()],
-    "refund_rate_by_merchant_category": [F.col("refund_rate").desc_nulls_last()],
-    "vip_gmv_summary": [F.col("vip_level").asc_nulls_last()],
+    "payment_funnel": lambda: [F.col("payments").desc()],
+    "channel_failure_rate": lambda: [F.col("failure_rate").desc_nulls_last()],
+    "gmv_by_country": lambda: [F.col("net_gmv_usd").desc_nulls_last()],
+    "refund_rate_by_merchant_category": lambda: [F.col("refund_rate").desc_nulls_last()],
+    "vip_gmv_summary": lambda: [F.col("vip_level").asc_nulls_last()],
 }
 
 
@@ -72,7 +72,7 @@ class Warehouse:
     def table(self, layer: str, name: str, build: Callable[[], DataFrame], small: bool = False) -> DataFrame:
         """The stored table, built first unless it is complete for the current inputs."""
         key = (layer, name)
-        sort_by = MART_ORDER.get(name, [])
+        sort_by = MART_ORDER[name]() if name in MART_ORDER else []
         fresh = key in self._built or (not self.rebuild and self.store.is_complete(layer, name, self.inputs))
         if fresh:
             stored = self.store.read(layer, name)

@@ -109,13 +109,14 @@ class TableStore:
         The completion record is set to 'building' before the write and to
         'complete' only after it, so a stopped write is never taken for a
         finished table. ``small`` tables (marts, bounded by days, countries
-        or statuses) are written as one file; ``sort_by`` stores rows in that
+        or statuses) are gathered into one file by a final shuffle, which
+        keeps the work before it parallel; ``sort_by`` stores rows in that
         order and is re-applied to the returned frame.
         """
         self.write_text(self._state_path(layer, name), json.dumps({"state": "building", "inputs": inputs}))
         out = df
         if small:
-            out = out.coalesce(1)
+            out = out.repartition(1)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by) if small else out.orderBy(*sort_by)
         writer = out.write.mode("overwrite")
