@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions import metrics as M
 from ledgerhouse.operators.joins import lookup_join
-from ledgerhouse.plans import fx, marts, quality, reports, silver
+from ledgerhouse.plans import analytics, fx, marts, quality, reports, silver
 from ledgerhouse.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from ledgerhouse.session import shared_dir
 from ledgerhouse.sources import raw as raw_sources
@@ -306,3 +306,36 @@ def report_audit_headline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_fx_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_fx_impact(open_warehouse(spark, source_dir).currency_rate_impact())
+
+
+# -- approximate and predictive ---------------------------------------------------------------
+
+
+def approx_distinct_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    return analytics.approx_distinct_users_daily(wh.fct_payments(), wh.dim_user())
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_amount_quantiles(open_warehouse(spark, source_dir).silver_payments())
+
+
+def approx_top_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    return analytics.approx_top_merchants(wh.fct_payments(), wh.dim_merchant())
+
+
+def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on payments outside the held-out split, store the fitted model, score the held-out payments."""
+    wh = open_warehouse(spark, source_dir)
+    rows = analytics.failure_features(wh.fct_payments(), wh.dim_user(), wh.dim_merchant())
+    rows = wh.store.stage(rows, "failure-features")
+    train = rows.where(~analytics.is_held_out())
+    held_out = rows.where(analytics.is_held_out())
+    model = analytics.fit_failure_model(train)
+    model.write().overwrite().save(f"{wh.store.root}/models/payment_failure_model")
+    return analytics.score_failures(model, held_out)
+
+
+def daily_gmv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_gmv_forecast(open_warehouse(spark, source_dir).daily_kpi())

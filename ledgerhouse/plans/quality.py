@@ -131,11 +131,9 @@ def check_success_rate_range(summary: DataFrame, lo: float = 0.0, hi: float = 1.
 
 def check_gmv_wow_drop(kpi: DataFrame, threshold: float = -0.30) -> DataFrame:
     """Days before the latest whose week-over-week GMV change is strictly below `threshold`."""
-    latest = kpi.agg(F.max("date_day").alias("_latest"))
-    return (
-        kpi.join(F.broadcast(latest), F.col("date_day") < F.col("_latest"), "inner")
-        .where(F.col("gmv_wow_pct") < F.lit(threshold))
-        .select("date_day", "gmv_wow_pct")
+    latest = kpi.agg(F.max("date_day")).scalar()
+    return kpi.where((F.col("date_day") < latest) & (F.col("gmv_wow_pct") < F.lit(threshold))).select(
+        "date_day", "gmv_wow_pct"
     )
 
 
