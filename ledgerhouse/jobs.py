@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions import metrics as M
 from ledgerhouse.operators.joins import lookup_join
-from ledgerhouse.plans import analytics, fx, marts, quality, reports, silver
+from ledgerhouse.plans import analytics, fx, incremental, marts, quality, reports, silver
 from ledgerhouse.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from ledgerhouse.session import shared_dir
 from ledgerhouse.sources import raw as raw_sources
@@ -339,3 +339,13 @@ def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_gmv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.daily_gmv_forecast(open_warehouse(spark, source_dir).daily_kpi())
+
+
+# -- partitioned storage ------------------------------------------------------------------------
+
+
+def fact_month_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact partitioned by created month and report each partition."""
+    wh = open_warehouse(spark, source_dir)
+    stored = incremental.write_fact_by_month(wh.store, wh.fct_payments())
+    return incremental.month_partition_report(stored)

@@ -498,3 +498,8 @@ REFRESH_WAREHOUSE_SQL = _WITH_MARTS + " " + "\nUNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{layer}' AS layer, (SELECT count(*) FROM {source}) AS row_count"
     for name, layer, source in _REFRESH_TABLES
 )
+
+FACT_MONTH_PARTITIONS_SQL = _WITH + """
+SELECT strftime(created_at, '%Y-%m') AS month, count(*) AS payments,
+  CAST(coalesce(round(sum(CASE WHEN status = 'success' THEN amount_usd END), 2), 0) AS DECIMAL(38,2)) AS gmv_usd
+FROM fct_payments GROUP BY 1"""

@@ -103,6 +103,7 @@ class TableStore:
         partition_by: Sequence[str] = (),
         small: bool = False,
         sort_by: Sequence[Column] = (),
+        replace_partitions: bool = False,
     ) -> DataFrame:
         """Replace a table in full and return it as stored.
 
@@ -111,7 +112,9 @@ class TableStore:
         finished table. ``small`` tables (marts, bounded by days, countries
         or statuses) are gathered into one file by a final shuffle, which
         keeps the work before it parallel; ``sort_by`` stores rows in that
-        order and is re-applied to the returned frame.
+        order and is re-applied to the returned frame. With
+        ``replace_partitions`` only the partitions present in `df` are
+        replaced and every other partition stays as stored.
         """
         self.write_text(self._state_path(layer, name), json.dumps({"state": "building", "inputs": inputs}))
         out = df
@@ -122,6 +125,8 @@ class TableStore:
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if replace_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location(layer, name))
         stored = self.read(layer, name)
         rows = stored.count()
