@@ -85,6 +85,29 @@ def build_dims(store: TableStore, raw_users: DataFrame, raw_merchants: DataFrame
     }
 
 
+PLACEHOLDER = "_day_placeholder"
+
+
+def replace_days(store: TableStore, table: tuple[str, str], rows: DataFrame, touched: DataFrame, day_col: str) -> None:
+    """Replace the partitions of the touched days of a day-partitioned table with `rows`.
+
+    Partitions present in the written data replace the stored ones and all
+    others stay as stored. Every touched day also gets one placeholder row,
+    so a day that lost all of its rows is still replaced (by an empty day)
+    instead of keeping stale rows. Readers drop placeholders.
+    """
+    marks = touched.select(F.col("day").cast(rows.schema[day_col].dataType).alias(day_col)).distinct()
+    marks = marks.withColumn(PLACEHOLDER, F.lit(True))
+    out = rows.withColumn(PLACEHOLDER, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    store.write(out, *table, partition_by=[day_col], replace_partitions=store.is_complete(*table))
+
+
+def read_days(store: TableStore, table: tuple[str, str], schema: str) -> DataFrame:
+    """A day-partitioned table without placeholders; `schema` lists its columns, the day last."""
+    stored = store.spark.read.schema(f"{schema}, {PLACEHOLDER} boolean").parquet(store.location(*table))
+    return stored.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
+
+
 SUMMARY_SCHEMA = (
     "country_code string, currency string, total_payments bigint, success_payments bigint, "
     "failed_payments bigint, refund_payments bigint, success_rate double, gmv_usd decimal(38,2), "
@@ -94,7 +117,7 @@ SUMMARY_SCHEMA = (
 
 def read_summary(store: TableStore) -> DataFrame:
     """The stored summary (partitioned by date_day) in mart column order."""
-    stored = store.spark.read.schema(SUMMARY_SCHEMA).parquet(store.location(*SUMMARY))
+    stored = read_days(store, SUMMARY, SUMMARY_SCHEMA)
     return stored.select("date_day", *[c for c in stored.columns if c != "date_day"])
 
 
@@ -115,12 +138,12 @@ def load_payment_days(store: TableStore, batch_raw: DataFrame, dims: dict[str, D
     new_silver = merge_payments(store, batch_raw)
     new_days = new_silver.join(ids, "payment_id", "left_semi").select(F.to_date("created_at").alias("date_day"))
     touched = new_days if old_days is None else new_days.unionByName(old_days)
-    touched = touched.distinct().withColumn("_touched", F.lit(True))
+    touched = store.stage(touched.distinct().withColumnRenamed("date_day", "day"), "touched-days")
     fact = store.write(_fact_rows(new_silver, dims, store), "gold", "fct_payments")
-    day_rows = fact.withColumn("date_day", F.to_date("created_at"))
-    touched_rows = day_rows.join(F.broadcast(touched), day_rows["date_day"].eqNullSafe(touched["date_day"]), "left_semi")
-    summary = marts.daily_payment_summary(touched_rows.drop("date_day"))
-    store.write(summary, *SUMMARY, partition_by=["date_day"], replace_partitions=store.is_complete(*SUMMARY))
+    day_rows = fact.withColumn("_day", F.to_date("created_at"))
+    touched_rows = day_rows.join(F.broadcast(touched), day_rows["_day"].eqNullSafe(touched["day"]), "left_semi")
+    summary = marts.daily_payment_summary(touched_rows.drop("_day"))
+    replace_days(store, SUMMARY, summary, touched, "date_day")
     return read_summary(store)
 
 

@@ -86,6 +86,11 @@ def daily_kpi(fct: DataFrame) -> DataFrame:
     return _kpi_columns(daily_totals(fct), "date_day")
 
 
+def daily_kpi_from_totals(totals: DataFrame) -> DataFrame:
+    """KPI columns over stored per-day totals (date_day, counts, gmv_usd)."""
+    return _kpi_columns(totals, "date_day")
+
+
 def daily_kpi_calendar(fct: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Daily KPIs over every calendar day of the date dimension, empty days filled with zeros.
 

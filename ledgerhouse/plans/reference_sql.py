@@ -503,3 +503,21 @@ FACT_MONTH_PARTITIONS_SQL = _WITH + """
 SELECT strftime(created_at, '%Y-%m') AS month, count(*) AS payments,
   CAST(coalesce(round(sum(CASE WHEN status = 'success' THEN amount_usd END), 2), 0) AS DECIMAL(38,2)) AS gmv_usd
 FROM fct_payments GROUP BY 1"""
+
+RAW_PAYMENTS_SQL = "SELECT * FROM payments"
+
+STREAMING_MINUTE_GMV_SQL = "WITH " + SILVER_CTES + """
+SELECT date_trunc('minute', p.created_at) AS window_start, p.currency, count(*) AS payments,
+  count(*) FILTER (WHERE p.status = 'success') AS success_payments,
+  CAST(coalesce(sum(CASE WHEN p.status = 'success'
+    THEN try_cast(round(CAST(p.amount AS DECIMAL(38,2)) * c.to_usd_rate, 2) AS DECIMAL(18,2)) END), 0) AS DECIMAL(38,2)) AS gmv_usd
+FROM silver_payments p LEFT JOIN silver_currencies c ON p.currency = c.currency_code
+WHERE p.created_at IS NOT NULL GROUP BY 1, 2"""
+
+STREAMING_CHANNEL_FAILURE_ALERT_SQL = "WITH " + SILVER_CTES + f"""
+SELECT * FROM (
+  SELECT time_bucket(INTERVAL 5 MINUTE, created_at) AS window_start, payment_method, count(*) AS total_payments,
+    count(*) FILTER (WHERE status = 'failed') AS failed_payments,
+    {_ratio("count(*) FILTER (WHERE status = 'failed')", 'count(*)')} AS failure_rate
+  FROM silver_payments WHERE created_at IS NOT NULL GROUP BY 1, 2
+) WHERE total_payments >= 50 AND failure_rate > 0.30"""

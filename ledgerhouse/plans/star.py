@@ -90,7 +90,18 @@ def fct_payments(
     dim_currency: DataFrame,
     store: TableStore,
 ) -> DataFrame:
-    """The payment fact.
+    """The payment fact: fact rows numbered 1..N in payment_id order (ties by user_key, merchant_key)."""
+    unkeyed = fact_rows(silver_payments, dim_user, dim_merchant, dim_currency)
+    return add_dense_key(unkeyed, ["payment_id", "user_key", "merchant_key"], "payment_key", store)
+
+
+def fact_rows(
+    silver_payments: DataFrame,
+    dim_user: DataFrame,
+    dim_merchant: DataFrame,
+    dim_currency: DataFrame,
+) -> DataFrame:
+    """Fact rows without payment_key.
 
     Lookups are left joins on exact text: user_key on user_id, merchant_key
     on merchant_id, currency_key and the master rate on currency. The date
@@ -98,8 +109,7 @@ def fct_payments(
     between the first and last payment, so every non-NULL created day is in
     it and no join is needed. Unmatched lookups keep the row with NULL keys.
     amount_usd is amount * master rate rounded half away from zero to the
-    cent (NULL without a rate). payment_key numbers the rows in payment_id
-    order, ties by user_key and merchant_key.
+    cent (NULL without a rate).
     """
     users = dim_user.select("user_key", F.col("user_id").alias("_user_id"))
     merchants = dim_merchant.select("merchant_key", F.col("merchant_id").alias("_merchant_id"))
@@ -107,7 +117,7 @@ def fct_payments(
     joined = lookup_join(silver_payments, users, "user_id", "_user_id")
     joined = lookup_join(joined, merchants, "merchant_id", "_merchant_id")
     joined = lookup_join(joined, currencies, "currency", "_currency")
-    unkeyed = joined.select(
+    return joined.select(
         "payment_id",
         "user_key",
         "merchant_key",
@@ -123,4 +133,3 @@ def fct_payments(
         "created_at",
         "paid_at",
     )
-    return add_dense_key(unkeyed, ["payment_id", "user_key", "merchant_key"], "payment_key", store)

@@ -90,8 +90,9 @@ class TableStore:
             return False
         return inputs is None or st.get("inputs") == inputs
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(layer, name))
+    def read(self, layer: str, name: str, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.location(layer, name))
 
     def write(
         self,
@@ -128,7 +129,7 @@ class TableStore:
         if replace_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location(layer, name))
-        stored = self.read(layer, name)
+        stored = self.read(layer, name, df.schema)
         rows = stored.count()
         self.write_text(
             self._state_path(layer, name),
@@ -154,4 +155,4 @@ class TableStore:
         """
         path = f"{self.root}/_staging/{purpose}-{uuid.uuid4().hex}"
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
