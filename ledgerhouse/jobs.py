@@ -21,10 +21,15 @@ from ledgerhouse.sources import raw as raw_sources
 from ledgerhouse.sources.store import TableStore
 
 
-def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """The warehouse folder used for `source_dir` under the shared checkpoint folder."""
+def warehouse_root(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> str:
+    """The folder used for `source_dir` under the shared checkpoint folder.
+
+    Jobs that only read reuse one warehouse per set of source files; jobs
+    that rewrite tables on every run (loads and full refreshes) get their own
+    folder, so they never replace files that another job is reading.
+    """
     store = TableStore(spark, shared_dir(spark))
-    return f"{shared_dir(spark)}/ledgerhouse/warehouse-{raw_sources.source_fingerprint(store, source_dir)}"
+    return f"{shared_dir(spark)}/ledgerhouse/{purpose}-{raw_sources.source_fingerprint(store, source_dir)}"
 
 
 def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -36,17 +41,17 @@ def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the five source files as raw tables; one status row per source."""
-    return raw_sources.load_bronze(spark, source_dir, TableStore(spark, warehouse_root(spark, source_dir)))
+    return raw_sources.load_bronze(spark, source_dir, TableStore(spark, warehouse_root(spark, source_dir, "loads")))
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh from source files to marts and checks; row count of each of the 24 tables."""
-    return _refresh(spark, source_dir, warehouse_root(spark, source_dir))
+    return _refresh(spark, source_dir, warehouse_root(spark, source_dir, "refresh"))
 
 
 def refresh_warehouse_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resume a stopped refresh: tables complete for the same files are kept, the rest are built."""
-    return _refresh(spark, source_dir, warehouse_root(spark, source_dir), resume=True)
+    return _refresh(spark, source_dir, warehouse_root(spark, source_dir, "refresh"), resume=True)
 
 
 # -- silver and gold --------------------------------------------------------------------
