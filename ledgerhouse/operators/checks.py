@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.joins import lookup_join
 
 
 def check_unique(df: DataFrame, col: str, count_name: str = "occurrences") -> DataFrame:
@@ -40,13 +39,18 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str], count_
 
 
 def missing_keys(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Distinct non-NULL child keys absent from the parent, with the number of child rows carrying each."""
+    """Distinct non-NULL child keys absent from the parent, with the number of child rows carrying each.
+
+    Both sides are reduced to distinct keys before the anti join, so its
+    inputs are bounded by the key sets; Spark broadcasts a side only when its
+    measured size is under the broadcast threshold.
+    """
     keys = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
-    parent_keys = parent.select(F.col(field).alias("_parent_key")).distinct().withColumn("_found", F.lit(True))
-    return lookup_join(keys, parent_keys, col, "_parent_key").where(F.col("_found").isNull()).drop("_found")
+    parent_keys = parent.select(F.col(field).alias("_parent_key")).distinct()
+    return keys.join(parent_keys, F.col(col) == F.col("_parent_key"), "left_anti")
 
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL `col` matches no parent `field`; NULL keys pass."""
     bad = missing_keys(child, col, parent, field).select(F.col(col).alias("_bad_key"))
-    return lookup_join(child, bad.withColumn("_bad", F.lit(True)), col, "_bad_key", how="inner").drop("_bad")
+    return child.join(bad, F.col(col) == F.col("_bad_key"), "left_semi")

@@ -97,25 +97,24 @@ def check_relationship_merchant(fct: DataFrame, dim_merchant: DataFrame) -> Data
     return K.check_relationship(fct, "merchant_key", dim_merchant, "merchant_key").select("payment_key", "merchant_key")
 
 
-def _key_flags(fct: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    out = fct
-    for key, dim in dims.items():
-        present = dim.select(F.col(key).alias(f"_{key}_found_key")).distinct().withColumn(f"_{key}_found", F.lit(True))
-        out = lookup_join(out, present, key, f"_{key}_found_key")
-    return out
-
-
 def check_foreign_keys_resolve(
     fct: DataFrame, dim_user: DataFrame, dim_merchant: DataFrame, dim_date: DataFrame, dim_currency: DataFrame
 ) -> DataFrame:
-    """payment_id of every fact row whose user, merchant, date or currency key is NULL or unresolved."""
+    """payment_id of every fact row whose user, merchant, date or currency key is NULL or unresolved.
+
+    Unresolved keys are found among the fact's distinct keys (see
+    ``missing_keys``); only that small set is then matched against the
+    fact rows, together with the NULL-key test.
+    """
     dims = {"user_key": dim_user, "merchant_key": dim_merchant, "date_key": dim_date, "currency_key": dim_currency}
-    flagged = _key_flags(fct.select("payment_id", *dims), dims)
-    unresolved = None
-    for key in dims:
-        cond = F.col(f"_{key}_found").isNull()
-        unresolved = cond if unresolved is None else unresolved | cond
-    return flagged.where(unresolved).select("payment_id")
+    rows = fct.select("payment_id", *dims)
+    failing = None
+    for key, dim in dims.items():
+        bad = K.missing_keys(rows, key, dim, key).select(F.col(key).alias(f"_{key}_bad"), F.lit(True).alias(f"_{key}_flag"))
+        rows = rows.join(bad, F.col(key) == F.col(f"_{key}_bad"), "left")
+        cond = F.col(key).isNull() | F.col(f"_{key}_flag").isNotNull()
+        failing = cond if failing is None else failing | cond
+    return rows.where(failing).select("payment_id")
 
 
 def check_amounts_non_negative(fct: DataFrame) -> DataFrame:
@@ -168,10 +167,8 @@ def _orphans(payments: DataFrame, col: str, reference: DataFrame, ref_col: str,
     failing values are then looked up against the payments.
     """
     bad = K.missing_keys(payments, col, reference, ref_col).select(F.col(col).alias("_bad_value"))
-    failing = lookup_join(payments, bad.withColumn("_bad", F.lit(True)), col, "_bad_value")
-    return failing.where(F.col("_bad") | F.col(col).isNull()).select(
-        "payment_id", F.lit(kind).alias("key_kind"), F.col(col).alias("key_value")
-    )
+    failing = payments.join(bad, F.col(col) == F.col("_bad_value"), "left_semi").unionByName(payments.where(F.col(col).isNull()))
+    return failing.select("payment_id", F.lit(kind).alias("key_kind"), F.col(col).alias("key_value"))
 
 
 def orphan_payment_keys(
@@ -292,47 +289,30 @@ RELATIONSHIP_CHECKS = [
 REPORT_SCHEMA = "check_name string, table_name string, column_name string, failures bigint, passed boolean"
 
 
-def _row(check: str, table: str, column: str | None, failures: DataFrame) -> DataFrame:
-    """A one-row report from a one-row frame holding the failure count in `failures`."""
-    return failures.select(
-        F.lit(check).alias("check_name"),
-        F.lit(table).alias("table_name"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
-    )
-
-
 def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """All 52 warehouse checks, one row each: check_name, table_name, column_name, failures, passed.
+def check_suite(tables: dict[str, DataFrame]) -> list[tuple[str, str, list, DataFrame]]:
+    """The 52 checks as (check_name, table_name, column names, one-row frame of failure counts).
 
-    Not-null checks of one table share a single aggregation; every other
-    check is a small aggregate. The parts are unioned lazily, so the suite
-    runs as one Spark job over the stored tables.
+    The frame has one count column per listed column name (a single
+    ``failures`` column for checks without a column); all not-null checks of
+    one table share one aggregation.
     """
-    parts: list[DataFrame] = []
+    suite: list[tuple[str, str, list, DataFrame]] = []
     for table, col in UNIQUE_CHECKS:
-        parts.append(_row("unique", table, col, _count(K.check_unique(tables[table], col))))
+        suite.append(("unique", table, [col], _count(K.check_unique(tables[table], col))))
     for table, cols in NOT_NULL_CHECKS.items():
         counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stacked = counts.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in cols])).alias("_c")
-        ).select(
-            F.lit("not_null").alias("check_name"),
-            F.lit(table).alias("table_name"),
-            F.col("_c.column_name").alias("column_name"),
-            F.col("_c.failures").cast("long").alias("failures"),
-        )
-        parts.append(stacked)
+        suite.append(("not_null", table, cols, counts))
     for table in ACCEPTED_STATUS_CHECKS:
-        parts.append(_row("accepted_values", table, "status", _count(K.check_accepted_values(tables[table], "status", STATUSES))))
+        values = K.check_accepted_values(tables[table], "status", STATUSES)
+        suite.append(("accepted_values", table, ["status"], _count(values)))
     fct = tables["fct_payments"]
     for key, dim in RELATIONSHIP_CHECKS:
         missing = K.missing_keys(fct, key, tables[dim], key).agg(F.sum("_rows").alias("failures"))
-        parts.append(_row("relationships", "fct_payments", key, missing))
+        suite.append(("relationships", "fct_payments", [key], missing))
     singular = [
         ("check_foreign_keys_resolve", "fct_payments", check_foreign_keys_resolve(
             fct, tables["dim_user"], tables["dim_merchant"], tables["dim_date"], tables["dim_currency"])),
@@ -342,8 +322,29 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         ("check_dirty_rate", "data_quality_audit", check_dirty_rate(tables["data_quality_audit"])),
     ]
     for name, table, violations in singular:
-        parts.append(_row(name, table, None, _count(violations)))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+        suite.append((name, table, [None], _count(violations)))
+    return suite
+
+
+def quality_report(tables: dict[str, DataFrame], parallelism: int = 8) -> DataFrame:
+    """All 52 warehouse checks, one row each: check_name, table_name, column_name, failures, passed.
+
+    Each check reduces its table to a single count (not-null checks of one
+    table share a single aggregation). The checks are independent Spark jobs
+    submitted from a small thread pool, so the cluster runs them side by side;
+    only the 52 counts come back to the driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    suite = check_suite(tables)
+
+    def evaluate(item):
+        check, table, columns, counts = item
+        row = counts.first()
+        values = list(row) if row is not None else [None] * len(columns)
+        return [(check, table, column, int(value or 0)) for column, value in zip(columns, values)]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = [r for part in pool.map(evaluate, suite) for r in part]
+    report = tables["fct_payments"].sparkSession.createDataFrame(rows, "check_name string, table_name string, column_name string, failures bigint")
     return report.withColumn("passed", F.col("failures") == 0)

@@ -19,6 +19,7 @@ instead of rebuilding it. That is what lets an interrupted refresh resume.
 from __future__ import annotations
 
 import json
+import threading
 import warnings
 from collections.abc import Callable
 
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.plans import fx, marts, quality, silver, star
-from ledgerhouse.sources.raw import SOURCES, read_source, source_fingerprint, source_path
+from ledgerhouse.sources.raw import SOURCES, read_source, source_fingerprint, source_path, spread
 from ledgerhouse.sources.store import TableStore
 
 SILVER_TABLES = ["silver_payments", "silver_users", "silver_merchants", "silver_currencies", "silver_currency_rates"]
@@ -67,19 +68,24 @@ class Warehouse:
         self.inputs = source_fingerprint(self.store, source_dir)
         self.rebuild = rebuild
         self._built: set[tuple[str, str]] = set()
+        self._lock = threading.Lock()
+        self._building: dict[tuple[str, str], threading.Lock] = {}
 
     # -- generic ---------------------------------------------------------------
     def table(self, layer: str, name: str, build: Callable[[], DataFrame], small: bool = False) -> DataFrame:
         """The stored table, built first unless it is complete for the current inputs."""
         key = (layer, name)
         sort_by = MART_ORDER[name]() if name in MART_ORDER else []
-        fresh = key in self._built or (not self.rebuild and self.store.is_complete(layer, name, self.inputs))
-        if fresh:
-            stored = self.store.read(layer, name)
-            return stored.orderBy(*sort_by) if sort_by else stored
-        out = self.store.write(build(), layer, name, inputs=self.inputs, small=small, sort_by=sort_by)
-        self._built.add(key)
-        return out
+        with self._lock:
+            table_lock = self._building.setdefault(key, threading.Lock())
+        with table_lock:  # concurrent callers wait for one build instead of writing twice
+            fresh = key in self._built or (not self.rebuild and self.store.is_complete(layer, name, self.inputs))
+            if fresh:
+                stored = self.store.read(layer, name)
+                return stored.orderBy(*sort_by) if sort_by else stored
+            out = self.store.write(build(), layer, name, inputs=self.inputs, small=small, sort_by=sort_by)
+            self._built.add(key)
+            return out
 
     def row_count(self, layer: str, name: str) -> int | None:
         st = self.store.state(layer, name)
@@ -94,7 +100,7 @@ class Warehouse:
             if self.store.state("raw", table):
                 return self.store.read("raw", table)
             raise FileNotFoundError(f"no source file for {name} in {self.source_dir} and no earlier raw table")
-        return self.table("raw", table, lambda: read_source(self.spark, found[0], found[1], name))
+        return self.table("raw", table, lambda: spread(read_source(self.spark, found[0], found[1], name)))
 
     # -- silver ----------------------------------------------------------------
     def silver_payments(self) -> DataFrame:
@@ -205,6 +211,21 @@ class Warehouse:
 REFRESH_SCHEMA = "table_name string, layer string, row_count bigint"
 
 
+def build_in_order(stages: list[list[Callable[[], DataFrame]]], parallelism: int) -> None:
+    """Run stages one after another; the builds inside a stage are independent.
+
+    Independent tables are written by concurrent Spark jobs from a small
+    thread pool, so small tables do not leave the cluster idle. The first
+    failure stops the run before the next stage starts.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    for builds in stages:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(builds)))) as pool:
+            for future in [pool.submit(b) for b in builds]:
+                future.result()
+
+
 def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
@@ -212,6 +233,7 @@ def refresh_warehouse(
     run_checks: bool = True,
     resume: bool = False,
     strict: bool = False,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Build every layer in order and return (table_name, layer, row_count) for the 24 tables.
 
@@ -225,10 +247,16 @@ def refresh_warehouse(
     """
     wh = Warehouse(spark, source_dir, root, rebuild=not resume)
     wh.store.write_text(f"{wh.store.root}/_state/refresh.json", json.dumps({"status": "running", "inputs": wh.inputs}))
-    for name in SOURCES:
-        wh.raw(name)
-    for name in SILVER_TABLES + GOLD_TABLES + MART_TABLES:
-        getattr(wh, name)()
+    build_in_order(
+        [
+            [lambda n=n: wh.raw(n) for n in SOURCES],
+            [getattr(wh, n) for n in SILVER_TABLES],
+            [wh.dim_user, wh.dim_merchant, wh.dim_currency, wh.dim_date],
+            [wh.fct_payments],
+            [getattr(wh, n) for n in MART_TABLES],
+        ],
+        parallelism,
+    )
     failing: list[str] = []
     if run_checks:
         report = wh.quality_report()

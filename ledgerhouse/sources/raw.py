@@ -60,6 +60,20 @@ def read_source(spark: SparkSession, path: str, fmt: str, name: str) -> DataFram
     return reader.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source read in fewer splits than the cluster has task slots.
+
+    A file delivered as one large row group is read by a single task, which
+    would then also do all of the parsing and map-side work of every later
+    stage. One round-robin shuffle of that input lets the cluster share it.
+    Large sources already come in many splits and are returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The five source tables read straight from `source_dir` (no stored layer involved)."""
     store = TableStore(spark, source_dir)
@@ -68,7 +82,7 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
         found = source_path(store, source_dir, name)
         if found is None:
             raise FileNotFoundError(f"no source file for {name} in {source_dir}")
-        out[name] = read_source(spark, found[0], found[1], name)
+        out[name] = spread(read_source(spark, found[0], found[1], name))
     return out
 
 
@@ -104,7 +118,7 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore) -> Data
             count = rows.get("rows") if rows and rows.get("state") == "complete" else None
             report.append((table, "skipped", count))
             continue
-        df = read_source(spark, found[0], found[1], name)
+        df = spread(read_source(spark, found[0], found[1], name))
         store.write(df, "raw", table, inputs=repr(store.file_signature(found[0])))
         report.append((table, "loaded", store.state("raw", table)["rows"]))
     return spark.createDataFrame(report, LOAD_STATUS_SCHEMA)
