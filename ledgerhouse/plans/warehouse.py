@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.plans import fx, marts, quality, silver, star
-from ledgerhouse.sources.raw import SOURCES, read_source, source_fingerprint, source_path, spread
+from ledgerhouse.sources.raw import GROWING_SOURCES, SOURCES, read_source, source_fingerprint, source_path, spread
 from ledgerhouse.sources.store import TableStore
 
 SILVER_TABLES = ["silver_payments", "silver_users", "silver_merchants", "silver_currencies", "silver_currency_rates"]
@@ -100,7 +100,11 @@ class Warehouse:
             if self.store.state("raw", table):
                 return self.store.read("raw", table)
             raise FileNotFoundError(f"no source file for {name} in {self.source_dir} and no earlier raw table")
-        return self.table("raw", table, lambda: spread(read_source(self.spark, found[0], found[1], name)))
+        def land() -> DataFrame:
+            df = read_source(self.spark, found[0], found[1], name)
+            return spread(df) if name in GROWING_SOURCES else df
+
+        return self.table("raw", table, land)
 
     # -- silver ----------------------------------------------------------------
     def silver_payments(self) -> DataFrame:

@@ -35,6 +35,8 @@ RAW_COLUMNS: dict[str, list[str]] = {
 }
 
 SOURCES = tuple(RAW_COLUMNS)
+# Sources whose size follows the business volume; the others are reference tables.
+GROWING_SOURCES = ("payments",)
 
 
 def raw_schema(name: str) -> T.StructType:
@@ -82,7 +84,8 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
         found = source_path(store, source_dir, name)
         if found is None:
             raise FileNotFoundError(f"no source file for {name} in {source_dir}")
-        out[name] = spread(read_source(spark, found[0], found[1], name))
+        df = read_source(spark, found[0], found[1], name)
+        out[name] = spread(df) if name in GROWING_SOURCES else df
     return out
 
 
@@ -118,7 +121,8 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore) -> Data
             count = rows.get("rows") if rows and rows.get("state") == "complete" else None
             report.append((table, "skipped", count))
             continue
-        df = spread(read_source(spark, found[0], found[1], name))
+        df = read_source(spark, found[0], found[1], name)
+        df = spread(df) if name in GROWING_SOURCES else df
         store.write(df, "raw", table, inputs=repr(store.file_signature(found[0])))
         report.append((table, "loaded", store.state("raw", table)["rows"]))
     return spark.createDataFrame(report, LOAD_STATUS_SCHEMA)
