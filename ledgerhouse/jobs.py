@@ -354,3 +354,13 @@ def fact_month_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, source_dir)
     stored = incremental.write_fact_by_month(wh.store, wh.fct_payments())
     return incremental.month_partition_report(stored)
+
+
+def merchant_daily_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    return marts.merchant_daily_settlement(wh.fct_payments(), wh.dim_merchant())
+
+
+def user_payment_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    return marts.user_payment_recency(wh.fct_payments(), wh.dim_user())

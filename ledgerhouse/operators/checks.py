@@ -1,6 +1,6 @@
 """Generic data checks. Each returns its violations; no rows means the check passes.
 
-Checks that compare a large table with a reference first reduce the large
+Checks that compare a large table with a lookup table first reduce the large
 side to its distinct keys with counts (a partial aggregation), so only one
 row per key is shuffled into the comparison.
 """

@@ -280,3 +280,66 @@ def monthly_gmv_by_category(fct: DataFrame, dim_date: DataFrame, dim_merchant: D
         )
         .withColumn("refund_rate", M.ratio("refund_payments", "success_payments"))
     )
+
+
+def merchant_daily_settlement(fct: DataFrame, dim_merchant: DataFrame) -> DataFrame:
+    """Per merchant, settlement day (date of paid_at) and currency: what a payout run settles.
+
+    Success amounts minus refunded amounts, in the payment currency and in
+    USD at the master rate. Payments without a settlement time or merchant
+    are left out. The fact is reduced per (merchant_key, day, currency)
+    before the merchant dimension is joined.
+    """
+    settled = fct.where(
+        F.col("paid_at").isNotNull() & F.col("merchant_key").isNotNull() & F.col("status").isin(SUCCESS, REFUNDED)
+    )
+    partial = settled.groupBy("merchant_key", F.to_date("paid_at").alias("settlement_day"), "currency").agg(
+        M.count_status(SUCCESS).alias("success_payments"),
+        M.count_status(REFUNDED).alias("refund_payments"),
+        M.sum_amount_if(SUCCESS, "amount").alias("_sales_local"),
+        M.sum_amount_if(REFUNDED, "amount").alias("_refunds_local"),
+        M.sum_amount_if(SUCCESS).alias("_sales_usd"),
+        M.sum_amount_if(REFUNDED).alias("_refunds_usd"),
+    )
+    merchants = dim_merchant.select(F.col("merchant_key").alias("_mk"), "merchant_id")
+    joined = lookup_join(partial, merchants, "merchant_key", "_mk", how="inner")
+    return joined.groupBy("merchant_id", "settlement_day", "currency").agg(
+        F.sum("success_payments").alias("success_payments"),
+        F.sum("refund_payments").alias("refund_payments"),
+        M.money_sum(F.sum("_sales_local") - F.sum("_refunds_local")).alias("net_amount_local"),
+        M.money_sum(F.sum("_sales_usd") - F.sum("_refunds_usd")).alias("net_amount_usd"),
+    )
+
+
+def user_payment_recency(fct: DataFrame, dim_user: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per user: first and last payment day, payments, success GMV, and payments and GMV in the last days.
+
+    "Last days" are the `window_days` days up to the latest created day in
+    the fact, the input to customer-tier reviews. Rows without a user or a
+    created time are left out; the fact is reduced per user_key before the
+    user dimension is joined.
+    """
+    rows = fct.where(F.col("user_key").isNotNull() & F.col("created_at").isNotNull()).withColumn(
+        "_day", F.to_date("created_at")
+    )
+    latest = rows.agg(F.max("_day")).scalar()
+    recent = F.col("_day") > F.date_sub(latest, window_days)
+    partial = rows.groupBy("user_key").agg(
+        F.min("_day").alias("first_payment_day"),
+        F.max("_day").alias("last_payment_day"),
+        F.count(F.lit(1)).alias("payments"),
+        M.sum_amount_if(SUCCESS).alias("_gmv"),
+        F.count_if(recent).alias("recent_payments"),
+        F.sum(F.when(recent & (F.col("status") == SUCCESS), F.col("amount_usd")).otherwise(F.lit(0))).alias("_recent_gmv"),
+    )
+    users = dim_user.select(F.col("user_key").alias("_uk"), "user_id", "vip_level")
+    joined = lookup_join(partial, users, "user_key", "_uk", how="inner")
+    return joined.groupBy("user_id").agg(
+        F.max("vip_level").alias("vip_level"),
+        F.min("first_payment_day").alias("first_payment_day"),
+        F.max("last_payment_day").alias("last_payment_day"),
+        F.sum("payments").alias("payments"),
+        M.money_sum(F.sum("_gmv")).alias("gmv_usd"),
+        F.sum("recent_payments").alias("recent_payments"),
+        M.money_sum(F.sum("_recent_gmv")).alias("recent_gmv_usd"),
+    )

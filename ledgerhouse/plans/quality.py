@@ -160,13 +160,13 @@ def status_normalization_breakdown(silver_payments: DataFrame) -> DataFrame:
     return silver_payments.groupBy("status_raw", "status", "status_normalized").agg(F.count(F.lit(1)).alias("payments"))
 
 
-def _orphans(payments: DataFrame, col: str, reference: DataFrame, ref_col: str, kind: str) -> DataFrame:
-    """Payments whose `col` matches no reference value; NULL always fails.
+def _orphans(payments: DataFrame, col: str, lookup: DataFrame, ref_col: str, kind: str) -> DataFrame:
+    """Payments whose `col` matches no lookup value; NULL always fails.
 
-    Only the distinct payment values are compared with the reference; the
+    Only the distinct payment values are compared with the lookup table; the
     failing values are then looked up against the payments.
     """
-    bad = K.missing_keys(payments, col, reference, ref_col).select(F.col(col).alias("_bad_value"))
+    bad = K.missing_keys(payments, col, lookup, ref_col).select(F.col(col).alias("_bad_value"))
     failing = payments.join(bad, F.col(col) == F.col("_bad_value"), "left_semi").unionByName(payments.where(F.col(col).isNull()))
     return failing.select("payment_id", F.lit(kind).alias("key_kind"), F.col(col).alias("key_value"))
 
@@ -174,7 +174,7 @@ def _orphans(payments: DataFrame, col: str, reference: DataFrame, ref_col: str,
 def orphan_payment_keys(
     silver_payments: DataFrame, silver_users: DataFrame, silver_merchants: DataFrame, silver_currencies: DataFrame
 ) -> DataFrame:
-    """One row per cleaned payment and failing key kind: user, merchant or currency matching no reference row."""
+    """One row per cleaned payment and failing key kind: user, merchant or currency matching no row of its cleaned lookup table."""
     p = silver_payments.select("payment_id", "user_id", "merchant_id", "currency")
     return (
         _orphans(p, "user_id", silver_users, "user_id", "user")

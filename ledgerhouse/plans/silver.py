@@ -1,6 +1,6 @@
 """Silver layer: typed, repaired copies of the raw tables, with repair flags.
 
-Only payments are deduplicated (one row per payment_id); the reference
+Only payments are deduplicated (one row per payment_id); the lookup
 tables keep every delivered row, so repeats stay visible to the checks.
 """
 

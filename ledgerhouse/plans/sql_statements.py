@@ -521,3 +521,83 @@ SELECT * FROM (
     {_ratio("count(*) FILTER (WHERE status = 'failed')", 'count(*)')} AS failure_rate
   FROM silver_payments WHERE created_at IS NOT NULL GROUP BY 1, 2
 ) WHERE total_payments >= 50 AND failure_rate > 0.30"""
+
+# -- the 52 checks ----------------------------------------------------------------------------
+
+_UNIQUE = [
+    ("silver_payments", "payment_id"), ("dim_user", "user_key"), ("dim_user", "user_id"),
+    ("dim_merchant", "merchant_key"), ("dim_merchant", "merchant_id"), ("dim_date", "date_key"),
+    ("dim_date", "date_day"), ("dim_currency", "currency_key"), ("dim_currency", "currency_code"),
+    ("fct_payments", "payment_key"), ("fct_payments", "payment_id"), ("daily_kpi", "date_day"),
+]
+_NOT_NULL = [
+    ("silver_payments", c) for c in ("payment_id", "amount", "status", "created_at")
+] + [("dim_user", c) for c in ("user_key", "user_id", "country_code")] + [
+    ("dim_merchant", c) for c in ("merchant_key", "merchant_id")
+] + [("dim_date", c) for c in ("date_key", "date_day")] + [
+    ("dim_currency", c) for c in ("currency_key", "currency_code", "to_usd_rate")
+] + [
+    ("fct_payments", c)
+    for c in ("payment_key", "payment_id", "amount", "amount_usd", "status", "user_key", "merchant_key",
+              "date_key", "currency_key", "country_code", "created_at")
+] + [("daily_kpi", c) for c in ("date_day", "gmv_usd", "success_rate")] + [("daily_payment_summary", "total_payments")]
+_RELATIONSHIPS = [("user_key", "dim_user"), ("merchant_key", "dim_merchant"), ("date_key", "dim_date"), ("currency_key", "dim_currency")]
+_SINGULAR = [
+    ("check_foreign_keys_resolve", "fct_payments", CHECK_FOREIGN_KEYS_RESOLVE_SQL),
+    ("check_amounts_non_negative", "fct_payments", CHECK_AMOUNTS_NON_NEGATIVE_SQL),
+    ("check_success_rate_range", "daily_payment_summary", CHECK_SUCCESS_RATE_RANGE_SQL),
+    ("check_gmv_wow_drop", "daily_kpi", CHECK_GMV_WOW_DROP_SQL),
+    ("check_dirty_rate", "data_quality_audit", CHECK_DIRTY_RATE_SQL),
+]
+
+
+def _without_with(sql: str) -> str:
+    """The final SELECT of a statement built as WITH + blocks + SELECT over the shared blocks."""
+    marker = _WITH_MARTS if sql.startswith(_WITH_MARTS) else _WITH
+    return sql[len(marker):]
+
+
+_CHECK_ROWS = (
+    [f"SELECT 'unique' AS check_name, '{t}' AS table_name, '{c}' AS column_name, "
+     f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
+     for t, c in _UNIQUE]
+    + [f"SELECT 'not_null', '{t}', '{c}', (SELECT count(*) FROM {t} WHERE {c} IS NULL)" for t, c in _NOT_NULL]
+    + [f"SELECT 'accepted_values', '{t}', 'status', (SELECT count(DISTINCT status) FROM {t} WHERE status IS NOT NULL "
+       "AND status NOT IN ('pending', 'success', 'failed', 'refunded'))" for t in ("silver_payments", "fct_payments")]
+    + [f"SELECT 'relationships', 'fct_payments', '{k}', (SELECT count(*) FROM fct_payments f WHERE f.{k} IS NOT NULL "
+       f"AND NOT EXISTS (SELECT 1 FROM {d} d WHERE d.{k} = f.{k}))" for k, d in _RELATIONSHIPS]
+    + [f"SELECT '{n}', '{t}', CAST(NULL AS VARCHAR), (SELECT count(*) FROM ({_without_with(q)}))" for n, t, q in _SINGULAR]
+)
+QUALITY_REPORT_SQL = (
+    _WITH_MARTS
+    + " SELECT check_name, table_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM ("
+    + "\nUNION ALL ".join(_CHECK_ROWS)
+    + ")"
+)
+
+# -- settlement and recency -------------------------------------------------------------------
+
+MERCHANT_DAILY_SETTLEMENT_SQL = _WITH + """
+SELECT m.merchant_id, CAST(f.paid_at AS DATE) AS settlement_day, f.currency,
+  count(*) FILTER (WHERE f.status = 'success') AS success_payments,
+  count(*) FILTER (WHERE f.status = 'refunded') AS refund_payments,
+  CAST(round(sum(CASE WHEN f.status = 'success' THEN f.amount ELSE 0 END)
+           - sum(CASE WHEN f.status = 'refunded' THEN f.amount ELSE 0 END), 2) AS DECIMAL(38,2)) AS net_amount_local,
+  CAST(round(sum(CASE WHEN f.status = 'success' THEN f.amount_usd ELSE 0 END)
+           - sum(CASE WHEN f.status = 'refunded' THEN f.amount_usd ELSE 0 END), 2) AS DECIMAL(38,2)) AS net_amount_usd
+FROM fct_payments f JOIN dim_merchant m ON f.merchant_key = m.merchant_key
+WHERE f.paid_at IS NOT NULL AND f.status IN ('success', 'refunded')
+GROUP BY 1, 2, 3"""
+
+USER_PAYMENT_RECENCY_SQL = _WITH + """
+, rows AS (
+  SELECT u.user_id, u.vip_level, CAST(f.created_at AS DATE) AS d, f.status, f.amount_usd
+  FROM fct_payments f JOIN dim_user u ON f.user_key = u.user_key WHERE f.created_at IS NOT NULL
+), latest AS (SELECT max(d) AS m FROM rows)
+SELECT user_id, max(vip_level) AS vip_level, min(d) AS first_payment_day, max(d) AS last_payment_day,
+  count(*) AS payments,
+  CAST(round(sum(CASE WHEN status = 'success' THEN amount_usd ELSE 0 END), 2) AS DECIMAL(38,2)) AS gmv_usd,
+  count(*) FILTER (WHERE d > (SELECT m FROM latest) - INTERVAL 30 DAY) AS recent_payments,
+  CAST(round(sum(CASE WHEN d > (SELECT m FROM latest) - INTERVAL 30 DAY AND status = 'success' THEN amount_usd ELSE 0 END), 2)
+       AS DECIMAL(38,2)) AS recent_gmv_usd
+FROM rows GROUP BY 1"""

@@ -35,7 +35,7 @@ RAW_COLUMNS: dict[str, list[str]] = {
 }
 
 SOURCES = tuple(RAW_COLUMNS)
-# Sources whose size follows the business volume; the others are reference tables.
+# Sources whose size follows the business volume; the others are lookup tables.
 GROWING_SOURCES = ("payments",)
 
 

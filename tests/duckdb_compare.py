@@ -1,4 +1,4 @@
-"""Run a reference statement in DuckDB over the raw tables and compare rows with a Spark result."""
+"""Run a DuckDB statement over the raw tables and compare its rows with a Spark result."""
 
 from __future__ import annotations
 

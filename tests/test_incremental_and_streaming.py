@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same_rows
+from duckdb_compare import assert_same_rows
 from ledgerhouse.functions.parsing import parse_timestamp
 from ledgerhouse.plans import incremental, marts, silver
 from ledgerhouse.plans.warehouse import Warehouse

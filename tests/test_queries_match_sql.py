@@ -1,13 +1,13 @@
-"""Every query with a reference statement returns the same rows as DuckDB running that statement."""
+"""Every query with a DuckDB statement returns the same rows as DuckDB running that statement."""
 
 import os
 
 import pytest
 
 from ledgerhouse import jobs
-from ledgerhouse.plans import reference_sql as S
+from ledgerhouse.plans import sql_statements as S
 
-from oracle import assert_same_rows, duck_rows
+from duckdb_compare import assert_same_rows, duck_rows
 
 CASES = {
     "load_bronze": S.LOAD_BRONZE_SQL,
@@ -43,6 +43,7 @@ CASES = {
     "daily_kpi_calendar": S.DAILY_KPI_CALENDAR_SQL,
     "currency_rate_impact_by_currency": S.CURRENCY_RATE_IMPACT_BY_CURRENCY_SQL,
     "payments_without_daily_rate": S.PAYMENTS_WITHOUT_DAILY_RATE_SQL,
+    "quality_report": S.QUALITY_REPORT_SQL,
     "check_unique_payment_ids": S.CHECK_UNIQUE_PAYMENT_IDS_SQL,
     "check_not_null_amount_usd": S.CHECK_NOT_NULL_AMOUNT_USD_SQL,
     "check_accepted_status": S.CHECK_ACCEPTED_STATUS_SQL,
@@ -62,6 +63,9 @@ CASES = {
     "report_top_countries": S.REPORT_TOP_COUNTRIES_SQL,
     "report_audit_headline": S.REPORT_AUDIT_HEADLINE_SQL,
     "report_fx_impact": S.REPORT_FX_IMPACT_SQL,
+    "fact_month_partitions": S.FACT_MONTH_PARTITIONS_SQL,
+    "merchant_daily_settlement": S.MERCHANT_DAILY_SETTLEMENT_SQL,
+    "user_payment_recency": S.USER_PAYMENT_RECENCY_SQL,
 }
 ORDERED = {"report_latest_kpi", "report_top_countries", "report_fx_impact"}
 DATASETS = ["sf0.001", "odd"]
@@ -69,7 +73,7 @@ DATASETS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, name, dataset):
+def test_query_matches_sql_statement(spark, data_dir, name, dataset):
     source = os.path.join(data_dir, dataset)
     if not os.path.isdir(source):
         source = os.path.join(os.path.dirname(data_dir.rstrip("/")), dataset)
