@@ -33,6 +33,7 @@ def warehouse_root(spark: SparkSession, source_dir: str, purpose: str = "warehou
 
 
 def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The shared warehouse for `source_dir`; tables are built on first use and reused after."""
     return Warehouse(spark, source_dir, warehouse_root(spark, source_dir))
 
 
@@ -58,50 +59,62 @@ def refresh_warehouse_resume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw payments deduplicated to one row per payment_id, typed and repaired, with repair flags."""
     return open_warehouse(spark, source_dir).silver_payments()
 
 
 def silver_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw users typed and defaulted, every delivered row kept."""
     return open_warehouse(spark, source_dir).silver_users()
 
 
 def silver_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw merchants typed and defaulted, names kept as delivered."""
     return open_warehouse(spark, source_dir).silver_merchants()
 
 
 def silver_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency master rows with tidy codes and the fixed USD rate."""
     return open_warehouse(spark, source_dir).silver_currencies()
 
 
 def silver_currency_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly rate snapshots with tidy codes, typed dates and rates, every row kept."""
     return open_warehouse(spark, source_dir).silver_currency_rates()
 
 
 def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User dimension: dense user_key in user_id order, current state only."""
     return open_warehouse(spark, source_dir).dim_user()
 
 
 def dim_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchant dimension: dense merchant_key in merchant_id order."""
     return open_warehouse(spark, source_dir).dim_merchant()
 
 
 def dim_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency dimension: dense currency_key in code order, with the fixed master rate."""
     return open_warehouse(spark, source_dir).dim_currency()
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension: every day from the first to the last payment day."""
     return open_warehouse(spark, source_dir).dim_date()
 
 
 def fct_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment fact: dimension keys, original amount and USD amount at the master rate, dense payment_key."""
     return open_warehouse(spark, source_dir).fct_payments()
 
 
 def dim_currency_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of the weekly rate snapshots, the lookup for as-of conversion."""
     return open_warehouse(spark, source_dir).dim_currency_rate()
 
 
 def fct_payments_daily_fx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact row converted at the snapshot rate valid on its paid day (stored as a gold table)."""
     wh = open_warehouse(spark, source_dir)
     return wh.table("gold", "fct_payments_daily_fx", lambda: fx.fct_payments_daily_fx(wh.fct_payments(), wh.dim_currency_rate()))
 
@@ -110,75 +123,92 @@ def fct_payments_daily_fx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, country and currency: counts by status, success rate, GMV, refunds, net GMV."""
     return open_warehouse(spark, source_dir).daily_payment_summary()
 
 
 def daily_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily KPIs with a 7-row GMV average and day-over-day and week-over-week growth."""
     return open_warehouse(spark, source_dir).daily_kpi()
 
 
 def payment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments and USD amount per cleaned status."""
     return open_warehouse(spark, source_dir).payment_funnel()
 
 
 def channel_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure rate per payment method, to locate weak payment channels."""
     return open_warehouse(spark, source_dir).channel_failure_rate()
 
 
 def gmv_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV, refunds and net GMV per payment country, unknown country 'ZZ' included."""
     return open_warehouse(spark, source_dir).gmv_by_country()
 
 
 def refund_rate_by_merchant_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refund count, rate and amount per merchant category."""
     return open_warehouse(spark, source_dir).refund_rate_by_merchant_category()
 
 
 def vip_gmv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paying users, payments, GMV and GMV per user per customer tier."""
     return open_warehouse(spark, source_dir).vip_gmv_summary()
 
 
 def currency_rate_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success GMV under the fixed master rate and under the daily snapshot rate."""
     return open_warehouse(spark, source_dir).currency_rate_impact()
 
 
 def data_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row audit of what cleaning removed and repaired, with duplicate and dirty-row rates."""
     return open_warehouse(spark, source_dir).data_quality_audit()
 
 
 def average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success GMV divided by successful payments, per payment country."""
     return marts.average_order_value(open_warehouse(spark, source_dir).fct_payments())
 
 
 def daily_country_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success GMV per day and country, rolled up from the stored daily summary mart."""
     return marts.daily_country_gmv(open_warehouse(spark, source_dir).daily_payment_summary())
 
 
 def gmv_by_country_and_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, paying users, GMV and net GMV per payment country and customer tier."""
     wh = open_warehouse(spark, source_dir)
     return marts.gmv_by_country_and_tier(wh.fct_payments(), wh.dim_user())
 
 
 def top_merchants_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 merchants with the highest success GMV, with refunds and net GMV."""
     wh = open_warehouse(spark, source_dir)
     return marts.top_merchants_by_gmv(wh.fct_payments(), wh.dim_merchant())
 
 
 def monthly_gmv_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly payments, GMV, refunds and refund rate per merchant category."""
     wh = open_warehouse(spark, source_dir)
     return marts.monthly_gmv_by_category(wh.fct_payments(), wh.dim_date(), wh.dim_merchant())
 
 
 def daily_kpi_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily KPIs over every calendar day, empty days filled, so lags count days."""
     wh = open_warehouse(spark, source_dir)
     return marts.daily_kpi_calendar(wh.fct_payments(), wh.dim_date())
 
 
 def currency_rate_impact_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per currency: GMV at the fixed and daily rates and their relative difference."""
     wh = open_warehouse(spark, source_dir)
     return fx.currency_rate_impact_by_currency(wh.silver_payments(), wh.silver_currencies(), wh.dim_currency_rate())
 
 
 def payments_without_daily_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success payments the daily-rate method cannot convert, with the reason."""
     wh = open_warehouse(spark, source_dir)
     return fx.payments_without_daily_rate(wh.silver_payments(), wh.dim_currency_rate())
 
@@ -223,60 +253,74 @@ def daily_country_gmv_raw_daily_rate(spark: SparkSession, source_dir: str) -> Da
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 52 warehouse checks with their failure counts (stored with the warehouse)."""
     return open_warehouse(spark, source_dir).quality_report()
 
 
 def check_unique_payment_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw payment_ids delivered more than once, with their counts."""
     return quality.check_unique_payment_ids(open_warehouse(spark, source_dir).raw("payments"))
 
 
 def check_accepted_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw status texts outside the four legal values, with row counts."""
     return quality.check_accepted_status(open_warehouse(spark, source_dir).raw("payments"))
 
 
 def check_not_null_amount_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows without a USD amount."""
     return quality.check_not_null_amount_usd(open_warehouse(spark, source_dir).fct_payments())
 
 
 def check_foreign_keys_resolve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose user, merchant, date or currency key is NULL or unresolved."""
     wh = open_warehouse(spark, source_dir)
     return quality.check_foreign_keys_resolve(wh.fct_payments(), wh.dim_user(), wh.dim_merchant(), wh.dim_date(), wh.dim_currency())
 
 
 def check_amounts_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with a negative original or USD amount."""
     return quality.check_amounts_non_negative(open_warehouse(spark, source_dir).fct_payments())
 
 
 def check_success_rate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily summary rows whose success rate lies outside [0, 1]."""
     return quality.check_success_rate_range(open_warehouse(spark, source_dir).daily_payment_summary())
 
 
 def check_gmv_wow_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days before the latest whose GMV fell more than 30% week over week."""
     return quality.check_gmv_wow_drop(open_warehouse(spark, source_dir).daily_kpi())
 
 
 def check_dirty_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audit row when the dirty-row percentage is above 5."""
     return quality.check_dirty_rate(open_warehouse(spark, source_dir).data_quality_audit())
 
 
 def silver_repair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many silver payments carry each repair flag."""
     return quality.silver_repair_counts(open_warehouse(spark, source_dir).silver_payments())
 
 
 def status_normalization_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw status text with its mapped status and payment count."""
     return quality.status_normalization_breakdown(open_warehouse(spark, source_dir).silver_payments())
 
 
 def orphan_payment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned payments whose user, merchant or currency matches no cleaned lookup row."""
     wh = open_warehouse(spark, source_dir)
     return quality.orphan_payment_keys(wh.silver_payments(), wh.silver_users(), wh.silver_merchants(), wh.silver_currencies())
 
 
 def duplicate_payment_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment_id delivered more than once: copies, versions and disagreeing columns."""
     return quality.duplicate_payment_conflicts(open_warehouse(spark, source_dir).raw("payments"))
 
 
 def payment_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine of raw payment values that cannot be typed, one row per failed rule (stored)."""
     wh = open_warehouse(spark, source_dir)
     return wh.table(
         "quarantine",
@@ -289,27 +333,33 @@ def payment_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the raw payments and the fact, to show what cleaning kept."""
     wh = open_warehouse(spark, source_dir)
     return reports.report_layer_counts(wh.raw("payments"), wh.fct_payments())
 
 
 def report_latest_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three newest days of the KPI mart."""
     return reports.report_latest_kpi(open_warehouse(spark, source_dir).daily_kpi())
 
 
 def report_channel_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment methods with volume and failure rate, worst first."""
     return reports.report_channel_failures(open_warehouse(spark, source_dir).channel_failure_rate())
 
 
 def report_top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five countries with the greatest net GMV."""
     return reports.report_top_countries(open_warehouse(spark, source_dir).gmv_by_country())
 
 
 def report_audit_headline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows, duplicates removed and dirty-row percentage from the audit."""
     return reports.report_audit_headline(open_warehouse(spark, source_dir).data_quality_audit())
 
 
 def report_fx_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success GMV per FX rate strategy."""
     return reports.report_fx_impact(open_warehouse(spark, source_dir).currency_rate_impact())
 
 
@@ -317,15 +367,18 @@ def report_fx_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct paying users per day (HyperLogLog++)."""
     wh = open_warehouse(spark, source_dir)
     return analytics.approx_distinct_users_daily(wh.fct_payments(), wh.dim_user())
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median and 95th percentile of success amounts per currency."""
     return analytics.approx_amount_quantiles(open_warehouse(spark, source_dir).silver_payments())
 
 
 def approx_top_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Heavy-hitter merchants by payment count from a one-pass per-task summary."""
     wh = open_warehouse(spark, source_dir)
     return analytics.approx_top_merchants(wh.fct_payments(), wh.dim_merchant())
 
@@ -343,6 +396,7 @@ def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_gmv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Success GMV forecast for the next seven days from the KPI history."""
     return analytics.daily_gmv_forecast(open_warehouse(spark, source_dir).daily_kpi())
 
 
@@ -357,10 +411,12 @@ def fact_month_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merchant_daily_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per merchant, settlement day and currency: success amounts minus refunds."""
     wh = open_warehouse(spark, source_dir)
     return marts.merchant_daily_settlement(wh.fct_payments(), wh.dim_merchant())
 
 
 def user_payment_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: first and last payment day, totals and the last 30 days' activity."""
     wh = open_warehouse(spark, source_dir)
     return marts.user_payment_recency(wh.fct_payments(), wh.dim_user())
