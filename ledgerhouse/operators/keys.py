@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from ledgerhouse.sources.store import TableStore
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+# Rows per range when the input size is known: one range is sorted by one task.
+TARGET_ROWS_PER_RANGE = 4_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -39,15 +41,21 @@ def add_dense_key(
     name: str,
     store: TableStore,
     num_ranges: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Prepend `name`, numbering rows 1..N in `order_by` order (ascending, NULLs last).
 
     Rows equal in every `order_by` column get consecutive keys in an
-    unspecified order; give enough columns to make the order total.
+    unspecified order; give enough columns to make the order total. The
+    number of ranges is `num_ranges`, else enough ranges for about
+    TARGET_ROWS_PER_RANGE rows each when the input size `rows` is known, and
+    never fewer than ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if rows:
+            num_ranges = max(num_ranges, -(-rows // TARGET_ROWS_PER_RANGE))
     columns = df.columns
     order = [_col(c).asc_nulls_last() for c in order_by]
     staged = store.stage(

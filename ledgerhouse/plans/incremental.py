@@ -141,6 +141,7 @@ def load_payment_days(store: TableStore, batch_raw: DataFrame, dims: dict[str, D
     touched = store.stage(touched.distinct().withColumnRenamed("date_day", "day"), "touched-days")
     fact = store.write(_fact_rows(new_silver, dims, store), "gold", "fct_payments")
     day_rows = fact.withColumn("_day", F.to_date("created_at"))
+    # One row per calendar day: bounded by the date range of the data, so it is broadcast.
     touched_rows = day_rows.join(F.broadcast(touched), day_rows["_day"].eqNullSafe(touched["day"]), "left_semi")
     summary = marts.daily_payment_summary(touched_rows.drop("_day"))
     replace_days(store, SUMMARY, summary, touched, "date_day")

@@ -35,21 +35,21 @@ FACT_COLUMNS = [
 ]
 
 
-def dim_user(silver_users: DataFrame, store: TableStore) -> DataFrame:
+def dim_user(silver_users: DataFrame, store: TableStore, rows: int | None = None) -> DataFrame:
     """Users keyed 1..N in user_id order; a repeated user_id gets several keys."""
     order = ["user_id", "country_code", "vip_level", "registered_at", "is_active"]
-    return add_dense_key(silver_users, order, "user_key", store)
+    return add_dense_key(silver_users, order, "user_key", store, rows=rows)
 
 
-def dim_merchant(silver_merchants: DataFrame, store: TableStore) -> DataFrame:
+def dim_merchant(silver_merchants: DataFrame, store: TableStore, rows: int | None = None) -> DataFrame:
     """Merchants keyed 1..N in merchant_id order (remaining columns break ties)."""
-    return add_dense_key(silver_merchants, silver_merchants.columns, "merchant_key", store)
+    return add_dense_key(silver_merchants, silver_merchants.columns, "merchant_key", store, rows=rows)
 
 
 def dim_currency(silver_currencies: DataFrame, store: TableStore) -> DataFrame:
     """Currencies keyed 1..N in code order with the fixed master rate."""
     cols = silver_currencies.select("currency_code", "currency_name", "to_usd_rate")
-    return add_dense_key(cols, ["currency_code", "currency_name", "to_usd_rate"], "currency_key", store, num_ranges=1)
+    return add_dense_key(cols, ["currency_code", "currency_name", "to_usd_rate"], "currency_key", store)
 
 
 def date_key(day) -> F.Column:
@@ -89,10 +89,14 @@ def fct_payments(
     dim_merchant: DataFrame,
     dim_currency: DataFrame,
     store: TableStore,
+    rows: int | None = None,
 ) -> DataFrame:
-    """The payment fact: fact rows numbered 1..N in payment_id order (ties by user_key, merchant_key)."""
+    """The payment fact: fact rows numbered 1..N in payment_id order (ties by user_key, merchant_key).
+
+    `rows`, the number of cleaned payments when known, sizes the numbering ranges.
+    """
     unkeyed = fact_rows(silver_payments, dim_user, dim_merchant, dim_currency)
-    return add_dense_key(unkeyed, ["payment_id", "user_key", "merchant_key"], "payment_key", store)
+    return add_dense_key(unkeyed, ["payment_id", "user_key", "merchant_key"], "payment_key", store, rows=rows)
 
 
 def fact_rows(

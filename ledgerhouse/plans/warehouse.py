@@ -126,10 +126,16 @@ class Warehouse:
 
     # -- gold ------------------------------------------------------------------
     def dim_user(self) -> DataFrame:
-        return self.table("gold", "dim_user", lambda: star.dim_user(self.silver_users(), self.store))
+        return self.table(
+            "gold", "dim_user", lambda: star.dim_user(self.silver_users(), self.store, self.row_count("silver", "silver_users"))
+        )
 
     def dim_merchant(self) -> DataFrame:
-        return self.table("gold", "dim_merchant", lambda: star.dim_merchant(self.silver_merchants(), self.store))
+        return self.table(
+            "gold",
+            "dim_merchant",
+            lambda: star.dim_merchant(self.silver_merchants(), self.store, self.row_count("silver", "silver_merchants")),
+        )
 
     def dim_currency(self) -> DataFrame:
         return self.table("gold", "dim_currency", lambda: star.dim_currency(self.silver_currencies(), self.store), small=True)
@@ -142,7 +148,12 @@ class Warehouse:
             "gold",
             "fct_payments",
             lambda: star.fct_payments(
-                self.silver_payments(), self.dim_user(), self.dim_merchant(), self.dim_currency(), self.store
+                self.silver_payments(),
+                self.dim_user(),
+                self.dim_merchant(),
+                self.dim_currency(),
+                self.store,
+                self.row_count("silver", "silver_payments"),
             ),
         )
 
