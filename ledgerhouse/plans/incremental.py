@@ -55,6 +55,19 @@ def merge_payments(store: TableStore, batch_raw: DataFrame, buckets: int = PAYME
     return read_silver(store)
 
 
+def batch_buckets(batch_raw: DataFrame, buckets: int = PAYMENT_BUCKETS) -> list[int]:
+    """The buckets a batch of raw payments touches (at most `buckets` small integers)."""
+    return sorted(r[0] for r in batch_raw.select(payment_bucket(buckets).alias("b")).distinct().collect())
+
+
+def silver_rows_for(store: TableStore, ids: DataFrame, buckets: list[int]) -> DataFrame:
+    """Stored silver rows of the given payment_ids, reading only the buckets that can hold them."""
+    if not store.is_complete(*SILVER):
+        return read_silver(store)
+    rows = store.read(*SILVER).where(F.col("bucket").isin(buckets))
+    return rows.join(ids, "payment_id", "left_semi").select(*silver.SILVER_PAYMENT_COLUMNS)
+
+
 def read_silver(store: TableStore) -> DataFrame:
     """The stored silver payments without the bucket column, in silver column order."""
     if not store.is_complete(*SILVER):
