@@ -143,13 +143,15 @@ def load_payment_days(store: TableStore, batch_raw: DataFrame, dims: dict[str, D
     full, because its dense key shifts when payments are added. Returns
     the stored summary.
     """
-    ids = batch_raw.select("payment_id").distinct()
+    ids = store.stage(batch_raw.select("payment_id").distinct(), "batch-ids")
+    buckets = batch_buckets(batch_raw)
     old_days = None
     if store.is_complete(*SILVER):
-        old_days = read_silver(store).join(ids, "payment_id", "left_semi").select(F.to_date("created_at").alias("date_day"))
-        old_days = store.stage(old_days.distinct(), "touched-days")
+        old_rows = silver_rows_for(store, ids, buckets)
+        old_days = store.stage(old_rows.select(F.to_date("created_at").alias("date_day")).distinct(), "touched-days")
     new_silver = merge_payments(store, batch_raw)
-    new_days = new_silver.join(ids, "payment_id", "left_semi").select(F.to_date("created_at").alias("date_day"))
+    new_rows = silver_rows_for(store, ids, buckets)
+    new_days = new_rows.select(F.to_date("created_at").alias("date_day"))
     touched = new_days if old_days is None else new_days.unionByName(old_days)
     touched = store.stage(touched.distinct().withColumnRenamed("date_day", "day"), "touched-days")
     fact = store.write(_fact_rows(new_silver, dims, store), "gold", "fct_payments")
