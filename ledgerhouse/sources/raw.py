@@ -56,10 +56,26 @@ def source_path(store: TableStore, source_dir: str, name: str) -> tuple[str, str
 
 def read_source(spark: SparkSession, path: str, fmt: str, name: str) -> DataFrame:
     """Read one source file with its declared text schema; empty CSV fields become NULL."""
-    reader = spark.read.schema(raw_schema(name))
     if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').option("multiLine", False).csv(path)
-    return reader.parquet(path)
+        return read_raw_csv(spark, path, raw_schema(name))
+    return spark.read.schema(raw_schema(name)).parquet(path)
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """A headered CSV file or folder as delivered: with `schema` as declared, else with inferred types.
+
+    Empty fields become NULL; doubled quotes inside quoted fields are read as one quote.
+    """
+    reader = spark.read.option("header", True).option("escape", '"')
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def bronze_view(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
+    """The landed raw table of `name` as the temporary view bronze_<name>, unchanged."""
+    df = store.read("raw", f"raw_{name}")
+    df.createOrReplaceTempView(f"bronze_{name}")
+    return df
 
 
 def spread(df: DataFrame) -> DataFrame:
