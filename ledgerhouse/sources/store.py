@@ -1,11 +1,15 @@
 """Parquet table storage for the warehouse layers, with completion records.
 
-A warehouse is a folder ``root`` holding one Parquet directory per table,
-``root/<layer>/<name>``. Next to the data, ``root/_state/<layer>.<name>.json``
-records whether the table is complete, how many rows it holds and which input
-files it was built from. A table whose record is not 'complete' for the
-current inputs is never read as finished, so a refresh stopped in the middle
-of a write is resumed by rebuilding exactly the tables that are not complete.
+A warehouse is a folder ``root``. Each full write of a table goes to a new
+version folder ``root/<layer>/<name>/v-<id>``; the record
+``root/_state/<layer>.<name>.json`` then names that folder together with the
+row count and a fingerprint of the input files. A version becomes visible only
+when the record points at it, after it is completely written, so readers
+never see a half-written table, a refresh stopped in the middle of a write
+resumes by rebuilding exactly the tables whose record is missing or stale, and
+two jobs building the same table at once each write their own folder.
+Partition-wise updates (incremental loads) replace partitions inside the
+current version.
 
 File-system calls go through the Hadoop FileSystem of the session, so the
 same code works on local disk, HDFS or an object store.
@@ -75,7 +79,14 @@ class TableStore:
 
     # -- tables --------------------------------------------------------------
     def location(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        """The folder of the table's current version (a not-yet-used folder when there is none)."""
+        st = self.state(layer, name)
+        if st and st.get("path"):
+            return st["path"]
+        return f"{self.root}/{layer}/{name}/v-none"
+
+    def _new_version(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex[:16]}"
 
     def _state_path(self, layer: str, name: str) -> str:
         return f"{self.root}/_state/{layer}.{name}.json"
@@ -106,18 +117,20 @@ class TableStore:
         sort_by: Sequence[Column] = (),
         replace_partitions: bool = False,
     ) -> DataFrame:
-        """Replace a table in full and return it as stored.
-
-        The completion record is set to 'building' before the write and to
-        'complete' only after it, so a stopped write is never taken for a
-        finished table. ``small`` tables (marts, bounded by days, countries
-        or statuses) are gathered into one file by a final shuffle, which
-        keeps the work before it parallel; ``sort_by`` stores rows in that
-        order and is re-applied to the returned frame. With
+        """Write a table and return it as stored.
+
+        A full write goes to a new version folder, published by the
+        completion record only after the write succeeded. With
         ``replace_partitions`` only the partitions present in `df` are
-        replaced and every other partition stays as stored.
+        replaced inside the current version and every other partition stays
+        as stored. ``small`` tables (marts, bounded by days, countries or
+        statuses) are gathered into one file by a final shuffle, which keeps
+        the work before it parallel; ``sort_by`` stores rows in that order
+        and is re-applied to the returned frame.
         """
-        self.write_text(self._state_path(layer, name), json.dumps({"state": "building", "inputs": inputs}))
+        current = self.state(layer, name)
+        in_place = replace_partitions and bool(current and current.get("path"))
+        path = current["path"] if in_place else self._new_version(layer, name)
         out = df
         if small:
             out = out.repartition(1)
@@ -126,25 +139,17 @@ class TableStore:
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if replace_partitions:
+        if in_place:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location(layer, name))
-        stored = self.read(layer, name, df.schema)
+        writer.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
         rows = stored.count()
         self.write_text(
             self._state_path(layer, name),
-            json.dumps({"state": "complete", "inputs": inputs, "rows": rows}),
+            json.dumps({"state": "complete", "inputs": inputs, "rows": rows, "path": path}),
         )
         return stored.orderBy(*sort_by) if sort_by else stored
 
-    def mark_complete(self, layer: str, name: str, inputs: str | None = None) -> None:
-        """Record an existing table (for example one rewritten partition by partition) as complete."""
-        rows = self.read(layer, name).count()
-        self.write_text(
-            self._state_path(layer, name),
-            json.dumps({"state": "complete", "inputs": inputs, "rows": rows}),
-        )
-
     def stage(self, df: DataFrame, purpose: str) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage.
 
