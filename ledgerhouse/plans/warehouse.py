@@ -162,7 +162,8 @@ class Warehouse:
 
     # -- marts -----------------------------------------------------------------
     def daily_payment_summary(self) -> DataFrame:
-        return self.table("mart", "daily_payment_summary", lambda: marts.daily_payment_summary(self.fct_payments()), small=True)
+        # Grows with the history (days x countries x currencies): written in parallel, not as one file.
+        return self.table("mart", "daily_payment_summary", lambda: marts.daily_payment_summary(self.fct_payments()))
 
     def daily_kpi(self) -> DataFrame:
         return self.table("mart", "daily_kpi", lambda: marts.daily_kpi(self.fct_payments()), small=True)
