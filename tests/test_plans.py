@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerhouse import jobs
 from ledgerhouse.plans import fx, marts, quality, silver, star

@@ -4,7 +4,6 @@ import json
 import os
 import shutil
 
-import pytest
 
 from ledgerhouse.plans import quality
 from ledgerhouse.plans.warehouse import Warehouse, refresh_warehouse
