@@ -89,7 +89,7 @@ class Warehouse:
 
     def row_count(self, layer: str, name: str) -> int | None:
         st = self.store.state(layer, name)
-        return st.get("rows") if st and st.get("state") == "complete" else None
+        return st.get("rows") if self.store.is_complete(layer, name) else None
 
     # -- raw -------------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -97,7 +97,7 @@ class Warehouse:
         table = f"raw_{name}"
         found = source_path(self.store, self.source_dir, name)
         if found is None:
-            if self.store.state("raw", table):
+            if self.store.is_complete("raw", table):
                 return self.store.read("raw", table)
             raise FileNotFoundError(f"no source file for {name} in {self.source_dir} and no earlier raw table")
         def land() -> DataFrame:

@@ -133,8 +133,8 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore) -> Data
         table = f"raw_{name}"
         found = source_path(store, source_dir, name)
         if found is None:
-            rows = store.state("raw", table)
-            count = rows.get("rows") if rows and rows.get("state") == "complete" else None
+            state = store.state("raw", table)
+            count = state.get("rows") if store.is_complete("raw", table) else None
             report.append((table, "skipped", count))
             continue
         df = read_source(spark, found[0], found[1], name)

@@ -96,8 +96,9 @@ class TableStore:
         return json.loads(text) if text else None
 
     def is_complete(self, layer: str, name: str, inputs: str | None = None) -> bool:
+        """True when the record names a finished version (built from `inputs`, when given)."""
         st = self.state(layer, name)
-        if not st or st.get("state") != "complete":
+        if not st or st.get("state") != "complete" or not st.get("path"):
             return False
         return inputs is None or st.get("inputs") == inputs
 
