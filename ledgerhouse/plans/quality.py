@@ -342,9 +342,8 @@ def quality_report(tables: dict[str, DataFrame], parallelism: int = 8) -> DataFr
         check, table, columns, counts = item
         row = counts.first()
         values = list(row) if row is not None else [None] * len(columns)
-        return [(check, table, column, int(value or 0)) for column, value in zip(columns, values)]
+        return [(check, table, column, int(value or 0), not value) for column, value in zip(columns, values)]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = [r for part in pool.map(evaluate, suite) for r in part]
-    report = tables["fct_payments"].sparkSession.createDataFrame(rows, "check_name string, table_name string, column_name string, failures bigint")
-    return report.withColumn("passed", F.col("failures") == 0)
+    return tables["fct_payments"].sparkSession.createDataFrame(rows, REPORT_SCHEMA)
