@@ -47,15 +47,16 @@ def add_dense_key(
 
     Rows equal in every `order_by` column get consecutive keys in an
     unspecified order; give enough columns to make the order total. The
-    number of ranges is `num_ranges`, else enough ranges for about
-    TARGET_ROWS_PER_RANGE rows each when the input size `rows` is known, and
-    never fewer than ``spark.sql.shuffle.partitions``.
+    number of ranges is `num_ranges`; else, when the input size `rows` is
+    known, enough ranges for about TARGET_ROWS_PER_RANGE rows each; else
+    ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     if num_ranges is None:
-        num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        if rows:
-            num_ranges = max(num_ranges, -(-rows // TARGET_ROWS_PER_RANGE))
+        if rows is not None:
+            num_ranges = max(1, -(-rows // TARGET_ROWS_PER_RANGE))
+        else:
+            num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     order = [_col(c).asc_nulls_last() for c in order_by]
     staged = store.stage(

@@ -46,10 +46,10 @@ def dim_merchant(silver_merchants: DataFrame, store: TableStore, rows: int | Non
     return add_dense_key(silver_merchants, silver_merchants.columns, "merchant_key", store, rows=rows)
 
 
-def dim_currency(silver_currencies: DataFrame, store: TableStore) -> DataFrame:
+def dim_currency(silver_currencies: DataFrame, store: TableStore, rows: int | None = None) -> DataFrame:
     """Currencies keyed 1..N in code order with the fixed master rate."""
     cols = silver_currencies.select("currency_code", "currency_name", "to_usd_rate")
-    return add_dense_key(cols, ["currency_code", "currency_name", "to_usd_rate"], "currency_key", store)
+    return add_dense_key(cols, ["currency_code", "currency_name", "to_usd_rate"], "currency_key", store, rows=rows)
 
 
 def date_key(day) -> F.Column:

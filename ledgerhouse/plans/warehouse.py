@@ -138,7 +138,12 @@ class Warehouse:
         )
 
     def dim_currency(self) -> DataFrame:
-        return self.table("gold", "dim_currency", lambda: star.dim_currency(self.silver_currencies(), self.store), small=True)
+        return self.table(
+            "gold",
+            "dim_currency",
+            lambda: star.dim_currency(self.silver_currencies(), self.store, self.row_count("silver", "silver_currencies")),
+            small=True,
+        )
 
     def dim_date(self) -> DataFrame:
         return self.table("gold", "dim_date", lambda: star.dim_date(self.silver_payments()), small=True)
