@@ -420,3 +420,9 @@ def user_payment_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user: first and last payment day, totals and the last 30 days' activity."""
     wh = open_warehouse(spark, source_dir)
     return marts.user_payment_recency(wh.fct_payments(), wh.dim_user())
+
+
+def gmv_anomaly_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose success GMV leaves the band of the same weekday over the previous four weeks."""
+    wh = open_warehouse(spark, source_dir)
+    return analytics.gmv_anomaly_days(marts.daily_kpi_calendar(wh.fct_payments(), wh.dim_date()))

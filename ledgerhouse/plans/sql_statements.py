@@ -601,3 +601,21 @@ SELECT user_id, max(vip_level) AS vip_level, min(d) AS first_payment_day, max(d)
   CAST(round(sum(CASE WHEN d > (SELECT m FROM latest) - INTERVAL 30 DAY AND status = 'success' THEN amount_usd ELSE 0 END), 2)
        AS DECIMAL(38,2)) AS recent_gmv_usd
 FROM rows GROUP BY 1"""
+
+GMV_ANOMALY_DAYS_SQL = _WITH + f"""
+, totals AS (
+  SELECT CAST(created_at AS DATE) AS date_day, {_GMV} AS gmv_usd
+  FROM fct_payments WHERE created_at IS NOT NULL GROUP BY 1
+), filled AS (
+  SELECT d.date_day, CAST(coalesce(t.gmv_usd, 0) AS DECIMAL(38,2)) AS gmv_usd
+  FROM dim_date d LEFT JOIN totals t ON d.date_day = t.date_day
+), banded AS (
+  SELECT date_day, gmv_usd,
+    min(gmv_usd) OVER w AS band_low, max(gmv_usd) OVER w AS band_high, count(gmv_usd) OVER w AS weeks
+  FROM filled
+  WINDOW w AS (PARTITION BY dayofweek(date_day) ORDER BY date_day ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+)
+SELECT date_day, dayname(date_day) AS day_name, gmv_usd, band_low, band_high,
+  CAST(CASE WHEN gmv_usd < band_low THEN gmv_usd - band_low ELSE gmv_usd - band_high END AS DECIMAL(38,2)) AS gap_usd,
+  CASE WHEN gmv_usd < band_low THEN 'below' ELSE 'above' END AS direction
+FROM banded WHERE weeks = 4 AND (gmv_usd < band_low OR gmv_usd > band_high)"""

@@ -66,6 +66,7 @@ CASES = {
     "fact_month_partitions": S.FACT_MONTH_PARTITIONS_SQL,
     "merchant_daily_settlement": S.MERCHANT_DAILY_SETTLEMENT_SQL,
     "user_payment_recency": S.USER_PAYMENT_RECENCY_SQL,
+    "gmv_anomaly_days": S.GMV_ANOMALY_DAYS_SQL,
 }
 ORDERED = {"report_latest_kpi", "report_top_countries", "report_fx_impact"}
 DATASETS = ["sf0.001", "odd"]
