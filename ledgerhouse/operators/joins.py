@@ -54,11 +54,15 @@ def lookup_join(
     dim_key: str,
     how: str = "left",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Join `dim` onto `fact` where fact[fact_key] == dim[dim_key] (left or inner).
 
     `dim_key` is dropped from the output; every other dim column is added.
-    Repeated dimension keys multiply fact rows, as an equi-join does.
+    Repeated dimension keys multiply fact rows, as an equi-join does. When
+    the dimension's row count is already known (`dim_rows`, for example from
+    the completion record of a stored table), it is the size check and no
+    count job runs.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner' joins")
@@ -68,7 +72,8 @@ def lookup_join(
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right, cond, how).drop("_lookup_key")
 
-    if is_small(dim, broadcast_max_rows):
+    small = dim_rows <= broadcast_max_rows if dim_rows is not None else is_small(dim, broadcast_max_rows)
+    if small:
         return join(fact, F.broadcast(renamed))
 
     hot = hot_keys(fact, fact_key)

@@ -90,12 +90,14 @@ def fct_payments(
     dim_currency: DataFrame,
     store: TableStore,
     rows: int | None = None,
+    dim_rows: dict[str, int | None] | None = None,
 ) -> DataFrame:
     """The payment fact: fact rows numbered 1..N in payment_id order (ties by user_key, merchant_key).
 
-    `rows`, the number of cleaned payments when known, sizes the numbering ranges.
+    `rows`, the number of cleaned payments when known, sizes the numbering
+    ranges; `dim_rows` gives known dimension row counts (see ``fact_rows``).
     """
-    unkeyed = fact_rows(silver_payments, dim_user, dim_merchant, dim_currency)
+    unkeyed = fact_rows(silver_payments, dim_user, dim_merchant, dim_currency, dim_rows)
     return add_dense_key(unkeyed, ["payment_id", "user_key", "merchant_key"], "payment_key", store, rows=rows)
 
 
@@ -104,6 +106,7 @@ def fact_rows(
     dim_user: DataFrame,
     dim_merchant: DataFrame,
     dim_currency: DataFrame,
+    dim_rows: dict[str, int | None] | None = None,
 ) -> DataFrame:
     """Fact rows without payment_key.
 
@@ -113,14 +116,17 @@ def fact_rows(
     between the first and last payment, so every non-NULL created day is in
     it and no join is needed. Unmatched lookups keep the row with NULL keys.
     amount_usd is amount * master rate rounded half away from zero to the
-    cent (NULL without a rate).
+    cent (NULL without a rate). `dim_rows` maps "dim_user", "dim_merchant"
+    and "dim_currency" to their row counts where known, sparing the count
+    job of each size check.
     """
+    known = dim_rows or {}
     users = dim_user.select("user_key", F.col("user_id").alias("_user_id"))
     merchants = dim_merchant.select("merchant_key", F.col("merchant_id").alias("_merchant_id"))
     currencies = dim_currency.select("currency_key", F.col("currency_code").alias("_currency"), "to_usd_rate")
-    joined = lookup_join(silver_payments, users, "user_id", "_user_id")
-    joined = lookup_join(joined, merchants, "merchant_id", "_merchant_id")
-    joined = lookup_join(joined, currencies, "currency", "_currency")
+    joined = lookup_join(silver_payments, users, "user_id", "_user_id", dim_rows=known.get("dim_user"))
+    joined = lookup_join(joined, merchants, "merchant_id", "_merchant_id", dim_rows=known.get("dim_merchant"))
+    joined = lookup_join(joined, currencies, "currency", "_currency", dim_rows=known.get("dim_currency"))
     return joined.select(
         "payment_id",
         "user_key",

@@ -149,18 +149,19 @@ class Warehouse:
         return self.table("gold", "dim_date", lambda: star.dim_date(self.silver_payments()), small=True)
 
     def fct_payments(self) -> DataFrame:
-        return self.table(
-            "gold",
-            "fct_payments",
-            lambda: star.fct_payments(
+        def build() -> DataFrame:
+            dims = {"dim_user": self.dim_user(), "dim_merchant": self.dim_merchant(), "dim_currency": self.dim_currency()}
+            return star.fct_payments(
                 self.silver_payments(),
-                self.dim_user(),
-                self.dim_merchant(),
-                self.dim_currency(),
+                dims["dim_user"],
+                dims["dim_merchant"],
+                dims["dim_currency"],
                 self.store,
                 self.row_count("silver", "silver_payments"),
-            ),
-        )
+                {name: self.row_count("gold", name) for name in dims},
+            )
+
+        return self.table("gold", "fct_payments", build)
 
     def dim_currency_rate(self) -> DataFrame:
         return self.table("gold", "dim_currency_rate", lambda: fx.dim_currency_rate(self.silver_currency_rates()), small=True)
