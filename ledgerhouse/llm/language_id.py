@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.linear import fit_temperature, softmax, train_ftrl
-from ledgerhouse.llm.staging import hint_if_small, stage
+from ledgerhouse.llm.staging import hint_if_small, sample_groups, stage
 from ledgerhouse.llm.textscan import class_table, chunks, code_points
 
 FEATURES = 1 << 16
@@ -105,9 +105,7 @@ def train_language_model(
         return None
     idf = np.log((1 + total) / (1.0 + np.bincount(list(frequency), list(frequency.values()), FEATURES))) + 0.1
 
-    order = Window.partitionBy("lang").orderBy("key")
-    ranks = docs.select("lang", "key").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
-    chosen = stage(ranks.select("lang", "key"), "language-sample")
+    chosen = stage(sample_groups(docs.select("lang", "key"), "lang", "key", sample), "language-sample")
     texts = docs.join(F.broadcast(chosen), ["lang", "key"])
     rows = texts.select("lang", "text").mapInArrow(_vectors, "lang string, features binary, counts binary").toPandas()
     rows = rows.sort_values(["lang", "features", "counts"], ignore_index=True)

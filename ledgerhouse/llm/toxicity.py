@@ -19,11 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.linear import train_ftrl
-from ledgerhouse.llm.staging import stage
+from ledgerhouse.llm.staging import sample_groups, stage
 from ledgerhouse.llm.textscan import Words, chunks, scan
 
 #: Texts of each label that the fit uses at most.
@@ -142,8 +142,7 @@ def train_toxicity_model(
     totals = {r.toxic: r.n for r in keys.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(totals) < 2:
         return None
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key")
-    chosen = stage(keys.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).drop("n"), "labels")
+    chosen = stage(sample_groups(keys, "toxic", "key", sample), "labels")
     texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).where("text is not null")
     texts = stage(texts.join(F.broadcast(chosen), "key"), "toxicity-sample")
     kind = texts.schema["key"].dataType.simpleString()
