@@ -68,7 +68,7 @@ def _windows_of(docs: DataFrame, id_col: str, text_col: str, names: tuple[str, s
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, part in chunks(batch.column(1).to_pylist()):
+            for a, b, part in chunks(batch.column(1)):
                 text, place, hashes, slots = _template_windows(part, marks.value if marks else None)
                 yield pa.record_batch(
                     [batch.column(0).slice(a, b - a).take(pa.array(text)), pa.array(place), pa.array(hashes), pa.array(slots, pa.list_(pa.int64()))],

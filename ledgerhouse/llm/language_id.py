@@ -67,7 +67,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, rows = np.zeros(FEATURES, np.int64), 0
     for batch in batches:
         rows += batch.num_rows
-        for _, _, part in chunks(batch.column(0).to_pylist()):
+        for _, _, part in chunks(batch.column(0)):
             grams, begin, _ = _grams(part)
             for i in range(len(part)):
                 seen = np.zeros(FEATURES, bool)
@@ -79,7 +79,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b, part in chunks(batch.column(1).to_pylist()):
+        for a, b, part in chunks(batch.column(1)):
             grams, begin, _ = _grams(part)
             found = [np.unique(grams[begin[i] : begin[i + 1]], return_counts=True) for i in range(len(part))]
             yield pa.record_batch(
@@ -139,7 +139,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for a, b, part in chunks(batch.column(1).to_pylist()):
+            for a, b, part in chunks(batch.column(1)):
                 names, best = np.full(b - a, UNKNOWN, object), np.zeros(b - a)
                 if model:
                     grams, begin, known = _grams(part)

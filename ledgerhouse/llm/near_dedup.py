@@ -68,7 +68,7 @@ def _sketches(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1).to_pylist()
+        ids, texts = batch.column(0), batch.column(1)
         for a, b, part in chunks(texts):
             runs, first = labelled_runs(part)
             has = np.flatnonzero(np.diff(first))
@@ -166,7 +166,7 @@ def _compare(least: float):
 
 def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b, part in chunks(batch.column(1).to_pylist()):
+        for a, b, part in chunks(batch.column(1)):
             runs, first = labelled_runs(part)
             data = [runs[first[i] : first[i + 1]].tobytes() for i in range(len(part))]
             yield pa.record_batch([batch.column(0).slice(a, b - a), pa.array(data, pa.binary())], ["id", "runs"])

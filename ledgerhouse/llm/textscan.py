@@ -10,9 +10,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are scanned together until they hold this many characters; a longer text is scanned alone.
-CHUNK_CHARS = 400_000
+CHUNK_CHARS = 100_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -102,17 +104,18 @@ def scan(texts: list[str]) -> Words:
     return found
 
 
-def chunks(texts: list[str | None]) -> Iterator[tuple[int, int, list[str]]]:
-    """Cut a list of texts into (from, to, texts) of about ``CHUNK_CHARS``; null becomes empty."""
-    begin, held = 0, 0
-    for i, text in enumerate(texts):
-        size = len(text or "")
-        if held and held + size > CHUNK_CHARS:
-            yield begin, i, [t or "" for t in texts[begin:i]]
-            begin, held = i, 0
-        held += size + 1
-    if begin < len(texts):
-        yield begin, len(texts), [t or "" for t in texts[begin:]]
+def chunks(column: pa.Array) -> Iterator[tuple[int, int, list[str]]]:
+    """Cut a column of texts into (from, to, texts) of about ``CHUNK_CHARS`` bytes; null becomes empty.
+
+    Only one chunk at a time is turned into Python strings.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    begin = 0
+    while begin < len(column):
+        held = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, held + CHUNK_CHARS, "right")))
+        yield begin, end, [t or "" for t in column.slice(begin, end - begin).to_pylist()]
+        begin = end
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

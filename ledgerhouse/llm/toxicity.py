@@ -87,7 +87,7 @@ def _known(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = np.array(batch.column(1).to_pylist(), np.int64)
-        for a, b, part in chunks(batch.column(0).to_pylist()):
+        for a, b, part in chunks(batch.column(0)):
             text, hashes = _word_features(scan(part))
             order = np.lexsort((text, hashes))
             text, hashes = text[order], hashes[order]
@@ -166,7 +166,7 @@ def train_toxicity_model(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = [re.compile(p) for p in PATTERNS]
         for batch in batches:
-            for a, b, part in chunks(batch.column(2).to_pylist()):
+            for a, b, part in chunks(batch.column(2)):
                 text, feature = _known(scan(part), features)
                 first = np.searchsorted(text, np.arange(len(part) + 1))
                 yield pa.record_batch(
@@ -206,7 +206,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for a, b, part in chunks(batch.column(1).to_pylist()):
+            for a, b, part in chunks(batch.column(1)):
                 total = np.zeros(b - a)
                 if model:
                     total += model.bias
