@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text shapes.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-INTEGER_TEXT = r"^[+-]?\d+$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
 def _col(c: Column | str) -> Column:

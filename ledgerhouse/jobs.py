@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions import metrics as M
 from ledgerhouse.operators.joins import lookup_join
-from ledgerhouse.plans import analytics, fx, incremental, marts, quality, reports, silver
+from ledgerhouse.plans import analytics, controls, fx, incremental, marts, quality, reports, silver
 from ledgerhouse.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from ledgerhouse.session import shared_dir
 from ledgerhouse.sources import raw as raw_sources
@@ -426,3 +426,23 @@ def gmv_anomaly_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days whose success GMV leaves the band of the same weekday over the previous four weeks."""
     wh = open_warehouse(spark, source_dir)
     return analytics.gmv_anomaly_days(marts.daily_kpi_calendar(wh.fct_payments(), wh.dim_date()))
+
+
+# -- payment controls ---------------------------------------------------------------------------
+
+
+def refund_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every refund with the sale it reverses, and refunds that have none or exceed it."""
+    links = spark.read.parquet(f"{source_dir}/refund_links.parquet")
+    return controls.refund_matching(open_warehouse(spark, source_dir).silver_payments(), links)
+
+
+def double_charged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders charged successfully more than once, with the excess and what was refunded."""
+    wh = open_warehouse(spark, source_dir)
+    return controls.double_charged_orders(wh.silver_payments(), wh.silver_currencies())
+
+
+def rapid_payment_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who make several payments in quick succession."""
+    return controls.rapid_payment_bursts(open_warehouse(spark, source_dir).silver_payments())

@@ -80,7 +80,7 @@ def lookup_join(
     hot_dim = renamed.where(F.col("_lookup_key").isin(hot)) if hot else None
     if not hot or not is_small(hot_dim, broadcast_max_rows):
         return join(fact, renamed)
-    is_hot = F.col(fact_key).isin(hot)
+    is_hot = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)  # NULL keys match nothing and needn't be shuffled
     hot_part = join(fact.where(is_hot), F.broadcast(hot_dim))
-    cold_part = join(fact.where(F.col(fact_key).isNull() | ~is_hot), renamed.where(~F.col("_lookup_key").isin(hot)))
+    cold_part = join(fact.where(~is_hot), renamed.where(~F.col("_lookup_key").isin(hot)))
     return hot_part.unionByName(cold_part)

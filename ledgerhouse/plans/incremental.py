@@ -24,6 +24,8 @@ from ledgerhouse.sources.store import TableStore
 PAYMENT_BUCKETS = 64
 WINNERS = ("incremental", "payment_winners")
 SILVER = ("silver", "silver_payments")
+# What the record of the silver table names as its input after an upsert.
+MERGED = "merged batches"
 
 
 def payment_bucket(buckets: int = PAYMENT_BUCKETS) -> F.Column:
@@ -38,6 +40,7 @@ def merge_payments(store: TableStore, batch_raw: DataFrame, buckets: int = PAYME
     stored survivor and the batch's copies; only the buckets the batch
     touches are read and rewritten. The raw text of each survivor is kept
     beside the silver table, because later ties are broken on raw text.
+    The first upsert after a full refresh starts from the raw payments that the refresh stored.
     Returns the stored silver table.
     """
     batch = batch_raw.select(*RAW_COLUMNS["payments"]).withColumn("bucket", payment_bucket(buckets))
@@ -45,13 +48,18 @@ def merge_payments(store: TableStore, batch_raw: DataFrame, buckets: int = PAYME
     if not touched:
         return read_silver(store)
     candidates = batch
-    if store.is_complete(*WINNERS):
+    merged = store.is_complete(*WINNERS) and store.is_complete(*SILVER, MERGED)
+    if not merged and store.is_complete("raw", "raw_payments"):
+        # a full refresh stored silver last: its raw payments join the first batch after it
+        loaded = store.read("raw", "raw_payments").select(*RAW_COLUMNS["payments"])
+        candidates = loaded.withColumn("bucket", payment_bucket(buckets)).unionByName(batch)
+    if merged:
         stored = store.read(*WINNERS).where(F.col("bucket").isin(touched))
         candidates = stored.select(*batch.columns).unionByName(batch)
     winners = store.stage(C.dedup_earliest(candidates, ["payment_id"], silver.payment_dedup_order()), "merge-winners")
-    store.write(winners, *WINNERS, partition_by=["bucket"], replace_partitions=True)
+    store.write(winners, *WINNERS, partition_by=["bucket"], replace_partitions=merged)
     cleaned = silver.clean_payment_columns(winners).withColumn("bucket", payment_bucket(buckets))
-    store.write(cleaned, *SILVER, partition_by=["bucket"], replace_partitions=True)
+    store.write(cleaned, *SILVER, inputs=MERGED, partition_by=["bucket"], replace_partitions=merged)
     return read_silver(store)
 
 
@@ -64,7 +72,9 @@ def silver_rows_for(store: TableStore, ids: DataFrame, buckets: list[int]) -> Da
     """Stored silver rows of the given payment_ids, reading only the buckets that can hold them."""
     if not store.is_complete(*SILVER):
         return read_silver(store)
-    rows = store.read(*SILVER).where(F.col("bucket").isin(buckets))
+    rows = store.read(*SILVER)
+    if "bucket" in rows.columns:  # not after a full refresh
+        rows = rows.where(F.col("bucket").isin(buckets))
     return rows.join(ids, "payment_id", "left_semi").select(*silver.SILVER_PAYMENT_COLUMNS)
 
 

@@ -103,7 +103,8 @@ def daily_kpi_calendar(fct: DataFrame, dim_date: DataFrame) -> DataFrame:
         "date_day",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
           ("total_payments", "success_payments", "failed_payments", "refund_payments")],
-        F.coalesce(F.col("gmv_usd"), F.lit(0)).cast(M.MONEY_SUM).alias("gmv_usd"),
+        # a day with payments but no convertible success keeps its NULL, as in daily_kpi
+        F.when(F.col("total_payments").isNull(), F.lit(0)).otherwise(F.col("gmv_usd")).cast(M.MONEY_SUM).alias("gmv_usd"),
     )
     return _kpi_columns(filled, "date_day")
 

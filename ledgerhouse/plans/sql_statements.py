@@ -322,7 +322,7 @@ DAILY_KPI_CALENDAR_SQL = _WITH + f"""
 ), filled AS (
   SELECT d.date_day, coalesce(t.total_payments, 0) AS total_payments, coalesce(t.success_payments, 0) AS success_payments,
     coalesce(t.failed_payments, 0) AS failed_payments, coalesce(t.refund_payments, 0) AS refund_payments,
-    CAST(coalesce(t.gmv_usd, 0) AS DECIMAL(38,2)) AS gmv_usd
+    CAST(CASE WHEN t.date_day IS NULL THEN 0 ELSE t.gmv_usd END AS DECIMAL(38,2)) AS gmv_usd
   FROM dim_date d LEFT JOIN totals t ON d.date_day = t.date_day
 )
 SELECT date_day, total_payments, success_payments, failed_payments, refund_payments, gmv_usd,
@@ -607,7 +607,7 @@ GMV_ANOMALY_DAYS_SQL = _WITH + f"""
   SELECT CAST(created_at AS DATE) AS date_day, {_GMV} AS gmv_usd
   FROM fct_payments WHERE created_at IS NOT NULL GROUP BY 1
 ), filled AS (
-  SELECT d.date_day, CAST(coalesce(t.gmv_usd, 0) AS DECIMAL(38,2)) AS gmv_usd
+  SELECT d.date_day, CAST(CASE WHEN t.date_day IS NULL THEN 0 ELSE t.gmv_usd END AS DECIMAL(38,2)) AS gmv_usd
   FROM dim_date d LEFT JOIN totals t ON d.date_day = t.date_day
 ), banded AS (
   SELECT date_day, gmv_usd,
@@ -619,3 +619,44 @@ SELECT date_day, dayname(date_day) AS day_name, gmv_usd, band_low, band_high,
   CAST(CASE WHEN gmv_usd < band_low THEN gmv_usd - band_low ELSE gmv_usd - band_high END AS DECIMAL(38,2)) AS gap_usd,
   CASE WHEN gmv_usd < band_low THEN 'below' ELSE 'above' END AS direction
 FROM banded WHERE weeks = 4 AND (gmv_usd < band_low OR gmv_usd > band_high)"""
+
+REFUND_MATCHING_SQL = _WITH + """
+, links AS (
+  SELECT payment_id, count(DISTINCT refunded_payment_id) AS n, min(refunded_payment_id) AS sale
+  FROM refund_links WHERE refunded_payment_id IS NOT NULL GROUP BY 1
+), looked AS (
+  SELECT r.payment_id, CASE WHEN l.n = 1 THEN l.sale END AS sale_payment_id, r.amount AS refund_amount, s.amount AS sale_amount,
+    CASE WHEN l.n IS NULL THEN 'unlinked' WHEN l.n > 1 THEN 'ambiguous' WHEN s.payment_id IS NULL THEN 'sale_missing'
+      WHEN s.status IS DISTINCT FROM 'success' THEN 'not_a_sale'
+      WHEN r.currency IS NULL OR s.currency IS NULL OR r.currency <> s.currency THEN 'currency_differs' END AS fault
+  FROM silver_payments r LEFT JOIN links l ON r.payment_id = l.payment_id
+  LEFT JOIN silver_payments s ON l.n = 1 AND s.payment_id = l.sale
+  WHERE r.status = 'refunded'
+), sums AS (SELECT sale_payment_id, sum(refund_amount) AS back FROM looked WHERE fault IS NULL GROUP BY 1)
+SELECT k.payment_id, k.sale_payment_id, refund_amount, sale_amount,
+  coalesce(fault, CASE WHEN back > sale_amount THEN 'over_refunded' ELSE 'matched' END) AS outcome
+FROM looked k LEFT JOIN sums ON k.sale_payment_id = sums.sale_payment_id"""
+
+DOUBLE_CHARGED_ORDERS_SQL = _WITH + """
+, rates AS (SELECT currency_code, max(to_usd_rate) AS rate FROM silver_currencies GROUP BY 1
+), paid AS (
+  SELECT p.*, coalesce(round(CAST(amount AS DECIMAL(18,2)) * CAST(rate AS DECIMAL(18,6)), 2), 0) AS usd, status = 'success' AND amount > 0 AS charge
+  FROM silver_payments p LEFT JOIN rates ON currency = currency_code
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY created_at NULLS LAST, payment_id) AS n FROM paid WHERE charge
+)
+SELECT order_id, count(*) AS charges, max(CASE WHEN n = 1 THEN payment_id END) AS first_payment_id,
+  CAST(sum(CASE WHEN n > 1 THEN usd ELSE 0 END) AS DECIMAL(38,2)) AS excess_usd,
+  CAST(coalesce((SELECT sum(usd) FROM paid q WHERE q.order_id = ranked.order_id AND q.status = 'refunded'), 0) AS DECIMAL(38,2)) AS refunded_usd
+FROM ranked GROUP BY order_id HAVING count(*) >= 2"""
+
+RAPID_PAYMENT_BURSTS_SQL = _WITH + """
+, gaps AS (
+  SELECT *, CASE WHEN created_at - lag(created_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM silver_payments WHERE created_at IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY created_at, payment_id)
+), bursts AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY created_at, payment_id ROWS UNBOUNDED PRECEDING) AS burst FROM gaps
+)
+SELECT user_id, min(created_at) AS burst_start, max(created_at) AS burst_end, count(*) AS payments,
+  count(*) FILTER (status = 'failed') AS failed_payments, count(DISTINCT merchant_id) AS merchants
+FROM bursts GROUP BY user_id, burst HAVING count(*) >= 3"""

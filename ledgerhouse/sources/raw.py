@@ -9,6 +9,7 @@ in; typing and repair are the silver layer's work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerhouse.sources.store import TableStore
@@ -35,6 +36,9 @@ RAW_COLUMNS: dict[str, list[str]] = {
 }
 
 SOURCES = tuple(RAW_COLUMNS)
+# Stored tables are reused only while this stays the same. Raise it with every change of a rule that
+# decides what a stored table holds.
+RULES_VERSION = 2
 # Sources whose size follows the business volume; the others are lookup tables.
 GROWING_SOURCES = ("payments",)
 
@@ -62,13 +66,18 @@ def read_source(spark: SparkSession, path: str, fmt: str, name: str) -> DataFram
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """A headered CSV file or folder as delivered: with `schema` as declared, else with inferred types.
+    """A headered CSV file or folder as delivered: the columns of `schema` found by header name, else all with inferred types.
 
-    Empty fields become NULL; doubled quotes inside quoted fields are read as one quote.
+    Columns may come in any order; one that is missing is NULL. Empty fields become NULL; quoted
+    fields may hold line breaks, and doubled quotes in them are read as one quote.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    found = reader.csv(path)
+    fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    column = lambda f: F.col(f"`{f.name}`") if f.name in found.columns else F.lit(None).cast("string")
+    return found.select(*[column(f).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def bronze_view(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
@@ -106,10 +115,10 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
 
 
 def source_fingerprint(store: TableStore, source_dir: str) -> str:
-    """A short text that changes whenever any source file changes."""
+    """A short text that changes whenever any source file, or the rules for stored tables, change."""
     import hashlib
 
-    parts = []
+    parts = [str(RULES_VERSION)]
     for name in SOURCES:
         found = source_path(store, source_dir, name)
         parts.append(repr(store.file_signature(found[0]) if found else None))

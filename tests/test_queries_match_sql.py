@@ -67,6 +67,9 @@ CASES = {
     "merchant_daily_settlement": S.MERCHANT_DAILY_SETTLEMENT_SQL,
     "user_payment_recency": S.USER_PAYMENT_RECENCY_SQL,
     "gmv_anomaly_days": S.GMV_ANOMALY_DAYS_SQL,
+    "refund_matching": S.REFUND_MATCHING_SQL,
+    "double_charged_orders": S.DOUBLE_CHARGED_ORDERS_SQL,
+    "rapid_payment_bursts": S.RAPID_PAYMENT_BURSTS_SQL,
 }
 ORDERED = {"report_latest_kpi", "report_top_countries", "report_fx_impact"}
 DATASETS = ["sf0.001", "odd"]
