@@ -49,11 +49,11 @@ def fresh(df: DataFrame, name: str) -> str:
 def sample_groups(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
     """At most ``size`` rows of each group, those whose ``key`` has the lowest hashes.
 
-    Groups are counted first, so that few more rows than wanted are put in order, whatever
-    the size of a group. Reruns agree.
+    Groups are few, such as labels or languages. They are counted first, so that few more
+    rows than wanted are shuffled and put in order, whatever the size of a group. Reruns agree.
     """
     place = F.pmod(F.xxhash64(key), F.lit(1 << 40)) / F.lit(float(1 << 40))
     totals = rows.groupBy(group).agg(F.count("*").alias("_total"))
-    near = rows.join(totals, group).where(place * F.col("_total") < size * 1.2 + 100)
+    near = rows.join(F.broadcast(totals), group).where(place * F.col("_total") < size * 1.2 + 100)
     order = Window.partitionBy(group).orderBy(place, key)
     return near.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= size).select(rows.columns)
