@@ -9,6 +9,8 @@ are reused, and changed files get a fresh warehouse.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -395,6 +397,15 @@ def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.score_failures(model, held_out)
 
 
+def user_churn_model(spark: SparkSession, source_dir: str, cutoff: str = "2026-08-01 00:00:00") -> DataFrame:
+    """Train on users outside the held-out split, store the fitted model, score the held-out users."""
+    wh = open_warehouse(spark, source_dir)
+    users = wh.store.stage(analytics.churn_features(wh.silver_payments(), wh.silver_users(), cutoff), "churn-features")
+    model = analytics.fit_churn_model(users.where(~analytics.is_held_out("user_id")))
+    model.write().overwrite().save(f"{wh.store.root}/models/user_churn_model")
+    return analytics.score_churn(model, users.where(analytics.is_held_out("user_id")))
+
+
 def daily_gmv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Success GMV forecast for the next seven days from the KPI history."""
     return analytics.daily_gmv_forecast(open_warehouse(spark, source_dir).daily_kpi())
@@ -404,9 +415,9 @@ def daily_gmv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_month_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the fact partitioned by created month and report each partition."""
+    """Keep the fact partitioned by created month, replacing only months that changed, and report each partition."""
     wh = open_warehouse(spark, source_dir)
-    stored = incremental.write_fact_by_month(wh.store, wh.fct_payments())
+    stored = incremental.refresh_fact_by_month(wh.store, wh.fct_payments())
     return incremental.month_partition_report(stored)
 
 
@@ -446,3 +457,16 @@ def double_charged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def rapid_payment_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users who make several payments in quick succession."""
     return controls.rapid_payment_bursts(open_warehouse(spark, source_dir).silver_payments())
+
+
+def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly retention of users by the week of their first success payment."""
+    return marts.user_retention_cohorts(open_warehouse(spark, source_dir).silver_payments())
+
+
+def delivery_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the delivered source files as raw tables and profile every column of them."""
+    store = TableStore(spark, warehouse_root(spark, source_dir, "delivery"))
+    raw_sources.load_bronze(spark, source_dir, store)
+    profiles = [quality.column_profile(store.read("raw", f"raw_{name}"), name) for name in raw_sources.SOURCES]
+    return reduce(DataFrame.unionByName, profiles)

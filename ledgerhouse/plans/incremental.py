@@ -1,28 +1,25 @@
 """Incremental maintenance: upserting payments, refreshing only touched days, month partitions, user history.
 
-Stored payment tables are partitioned by a hash bucket of payment_id. A
-batch touches only the buckets of its own ids, so an upsert reads and
-rewrites those buckets and leaves every other file in place. Choosing the
-surviving copy of a payment is a minimum over a total order, so merging the
-stored survivors with a batch gives the same table as deduplicating
-everything at once, in any batch order, and replaying a batch changes
-nothing.
+The stored silver table is partitioned by a hash bucket of payment_id. New
+payments are added to their buckets in new files; only a bucket in which a
+batch changes a stored payment is written again. Choosing the surviving copy of
+a payment is a minimum over a total order, so merging the stored survivors with
+a batch gives the same table as deduplicating everything at once, in any batch
+order, and replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerhouse.functions import metrics as M
 from ledgerhouse.operators import cleaning as C
 from ledgerhouse.plans import marts, silver, star
 from ledgerhouse.sources.raw import RAW_COLUMNS
-from ledgerhouse.sources.store import TableStore
+from ledgerhouse.sources.store import TableStore, among
 
 PAYMENT_BUCKETS = 64
-WINNERS = ("incremental", "payment_winners")
 SILVER = ("silver", "silver_payments")
 # What the record of the silver table names as its input after an upsert.
 MERGED = "merged batches"
@@ -33,36 +30,49 @@ def payment_bucket(buckets: int = PAYMENT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("payment_id"), F.lit(buckets)).cast("int")
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose payment_id is among `ids` or, with left_anti, isn't; a missing id is an id too."""
+    ids = ids.select(F.col("payment_id").alias("_id"))
+    return rows.join(ids, F.col("payment_id").eqNullSafe(F.col("_id")), how)
+
+
 def merge_payments(store: TableStore, batch_raw: DataFrame, buckets: int = PAYMENT_BUCKETS) -> DataFrame:
     """Upsert a batch of raw payments into the stored silver payments table.
 
     Per payment_id the copy that silver_payments would keep wins among the
-    stored survivor and the batch's copies; only the buckets the batch
-    touches are read and rewritten. The raw text of each survivor is kept
-    beside the silver table, because later ties are broken on raw text.
+    stored survivor and the batch's copies. The raw text of each survivor is
+    kept in the column ``raw``, because later ties are broken on raw text.
     The first upsert after a full refresh starts from the raw payments that the refresh stored.
     Returns the stored silver table.
     """
-    batch = batch_raw.select(*RAW_COLUMNS["payments"]).withColumn("bucket", payment_bucket(buckets))
-    touched = sorted(r[0] for r in batch.select("bucket").distinct().collect())
-    if not touched:
+    columns, order = RAW_COLUMNS["payments"], silver.payment_dedup_order()
+    batch = batch_raw.select(*columns)
+    if not store.is_complete(*SILVER, MERGED):
+        if store.is_complete("raw", "raw_payments"):
+            batch = store.read("raw", "raw_payments").select(*columns).unionByName(batch)
+        _write_silver(store, C.dedup_earliest(batch, ["payment_id"], order), buckets, None)
         return read_silver(store)
-    candidates = batch
-    merged = store.is_complete(*WINNERS) and store.is_complete(*SILVER, MERGED)
-    if not merged and store.is_complete("raw", "raw_payments"):
-        # a full refresh stored silver last: its raw payments join the first batch after it
-        loaded = store.read("raw", "raw_payments").select(*RAW_COLUMNS["payments"])
-        candidates = loaded.withColumn("bucket", payment_bucket(buckets)).unionByName(batch)
-    if merged:
-        stored = store.read(*WINNERS).where(F.col("bucket").isin(touched))
-        candidates = stored.select(*batch.columns).unionByName(batch)
-    winners = store.stage(C.dedup_earliest(candidates, ["payment_id"], silver.payment_dedup_order()), "merge-winners")
-    store.write(winners, *WINNERS, partition_by=["bucket"], replace_partitions=merged)
-    cleaned = silver.clean_payment_columns(winners).withColumn("bucket", payment_bucket(buckets))
-    store.write(cleaned, *SILVER, inputs=MERGED, partition_by=["bucket"], replace_partitions=merged)
+
+    batch = store.stage(C.dedup_earliest(batch, ["payment_id"], order), "batch")
+    stored = store.read(*SILVER, parts=batch_buckets(batch, buckets)).select("raw.*")
+    known = store.stage(with_ids(stored, batch), "known")
+    both = known.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+    best = C.dedup_earliest(both, ["payment_id"], [*order, F.col("_new")])
+    new = store.stage(best.where("_new").select(*columns), "new-winners")
+    if new.isEmpty():
+        return read_silver(store)
+    changed = batch_buckets(with_ids(new, known), buckets)
+    kept = with_ids(store.read(*SILVER, parts=changed).select("raw.*"), new, "left_anti")
+    _write_silver(store, new.unionByName(kept), buckets, changed)
     return read_silver(store)
 
 
+def _write_silver(store: TableStore, winners: DataFrame, buckets: int, changed: list[int] | None) -> None:
+    raw = F.struct(*RAW_COLUMNS["payments"]).alias("raw")
+    rows = silver.clean_payment_columns(winners, raw, payment_bucket(buckets).alias("bucket"))
+    store.write(rows, *SILVER, inputs=MERGED, partition_by="bucket", replace=changed)
+
+
 def batch_buckets(batch_raw: DataFrame, buckets: int = PAYMENT_BUCKETS) -> list[int]:
     """The buckets a batch of raw payments touches (at most `buckets` small integers)."""
     return sorted(r[0] for r in batch_raw.select(payment_bucket(buckets).alias("b")).distinct().collect())
@@ -72,10 +82,7 @@ def silver_rows_for(store: TableStore, ids: DataFrame, buckets: list[int]) -> Da
     """Stored silver rows of the given payment_ids, reading only the buckets that can hold them."""
     if not store.is_complete(*SILVER):
         return read_silver(store)
-    rows = store.read(*SILVER)
-    if "bucket" in rows.columns:  # not after a full refresh
-        rows = rows.where(F.col("bucket").isin(buckets))
-    return rows.join(ids, "payment_id", "left_semi").select(*silver.SILVER_PAYMENT_COLUMNS)
+    return with_ids(store.read(*SILVER, parts=buckets).select(*silver.SILVER_PAYMENT_COLUMNS), ids)
 
 
 def read_silver(store: TableStore) -> DataFrame:
@@ -108,68 +115,30 @@ def build_dims(store: TableStore, raw_users: DataFrame, raw_merchants: DataFrame
     }
 
 
-PLACEHOLDER = "_day_placeholder"
-
-
-def replace_days(store: TableStore, table: tuple[str, str], rows: DataFrame, touched: DataFrame, day_col: str) -> None:
-    """Replace the partitions of the touched days of a day-partitioned table with `rows`.
-
-    Partitions present in the written data replace the stored ones and all
-    others stay as stored. Every touched day also gets one placeholder row,
-    so a day that lost all of its rows is still replaced (by an empty day)
-    instead of keeping stale rows. Readers drop placeholders.
-    """
-    marks = touched.select(F.col("day").cast(rows.schema[day_col].dataType).alias(day_col)).distinct()
-    marks = marks.withColumn(PLACEHOLDER, F.lit(True))
-    out = rows.withColumn(PLACEHOLDER, F.lit(False)).unionByName(marks, allowMissingColumns=True)
-    store.write(out, *table, partition_by=[day_col], replace_partitions=store.is_complete(*table))
-
-
-def read_days(store: TableStore, table: tuple[str, str], schema: str) -> DataFrame:
-    """A day-partitioned table without placeholders; `schema` lists its columns, the day last."""
-    stored = store.spark.read.schema(f"{schema}, {PLACEHOLDER} boolean").parquet(store.location(*table))
-    return stored.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
-
-
-SUMMARY_SCHEMA = (
-    "country_code string, currency string, total_payments bigint, success_payments bigint, "
-    "failed_payments bigint, refund_payments bigint, success_rate double, gmv_usd decimal(38,2), "
-    "refund_amount_usd decimal(38,2), net_gmv_usd decimal(38,2), date_day date"
-)
-
-
 def read_summary(store: TableStore) -> DataFrame:
-    """The stored summary (partitioned by date_day) in mart column order."""
-    stored = read_days(store, SUMMARY, SUMMARY_SCHEMA)
-    return stored.select("date_day", *[c for c in stored.columns if c != "date_day"])
+    """The stored daily summary."""
+    return store.read(*SUMMARY)
 
 
 def load_payment_days(store: TableStore, batch_raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Bring silver, fact and the daily summary up to date with a batch of raw payments.
 
-    Only summary days touched by the batch are recomputed and replaced: the
-    created days of the stored survivors the batch may replace and of the
-    batch's new survivors (NULL day included). The fact is renumbered in
-    full, because its dense key shifts when payments are added. Returns
-    the stored summary.
+    Only summary days in which a payment is added, removed or changed are
+    recomputed and replaced (the NULL day included); a batch that changes
+    nothing rewrites nothing. The fact is renumbered in full, because its dense
+    key shifts when payments are added. Returns the stored summary.
     """
     ids = store.stage(batch_raw.select("payment_id").distinct(), "batch-ids")
     buckets = batch_buckets(batch_raw)
-    old_days = None
-    if store.is_complete(*SILVER):
-        old_rows = silver_rows_for(store, ids, buckets)
-        old_days = store.stage(old_rows.select(F.to_date("created_at").alias("date_day")).distinct(), "touched-days")
-    new_silver = merge_payments(store, batch_raw)
-    new_rows = silver_rows_for(store, ids, buckets)
-    new_days = new_rows.select(F.to_date("created_at").alias("date_day"))
-    touched = new_days if old_days is None else new_days.unionByName(old_days)
-    touched = store.stage(touched.distinct().withColumnRenamed("date_day", "day"), "touched-days")
-    fact = store.write(_fact_rows(new_silver, dims, store), "gold", "fct_payments")
-    day_rows = fact.withColumn("_day", F.to_date("created_at"))
-    # One row per calendar day: bounded by the date range of the data, so it is broadcast.
-    touched_rows = day_rows.join(F.broadcast(touched), day_rows["_day"].eqNullSafe(touched["day"]), "left_semi")
-    summary = marts.daily_payment_summary(touched_rows.drop("_day"))
-    replace_days(store, SUMMARY, summary, touched, "date_day")
+    old = store.stage(silver_rows_for(store, ids, buckets), "old-rows")
+    payments = merge_payments(store, batch_raw)
+    new = store.stage(silver_rows_for(store, ids, buckets), "new-rows")
+    changed = old.exceptAll(new).unionByName(new.exceptAll(old))
+    days = [r.day for r in changed.select(F.to_date("created_at").alias("day")).distinct().collect()]  # one for each calendar day
+    if days or not store.is_complete(*SUMMARY):
+        fact = store.write(_fact_rows(payments, dims, store), "gold", "fct_payments")
+        rows = fact.withColumn("_day", F.to_date("created_at")).where(among("_day", days)).drop("_day")
+        store.write(marts.daily_payment_summary(rows), *SUMMARY, partition_by="date_day", replace=days)
     return read_summary(store)
 
 
@@ -182,19 +151,29 @@ def month_of(ts: str = "created_at") -> F.Column:
     return F.date_format(ts, "yyyy-MM")
 
 
-def write_fact_by_month(store: TableStore, fct: DataFrame, month: str | None = None) -> DataFrame:
-    """Store the fact partitioned by created month; with `month`, replace that one partition only."""
+def write_fact_by_month(store: TableStore, fct: DataFrame, months: list | None = None) -> DataFrame:
+    """Store the fact partitioned by created month (text, None without a created time).
+
+    With `months`, only these partitions are replaced; the files of all others stay.
+    """
     rows = fct.withColumn("month", month_of())
-    if month is not None:
-        rows = rows.where(F.col("month") == month)
-    store.write(rows, *FACT_BY_MONTH, partition_by=["month"], replace_partitions=month is not None)
-    return read_fact_by_month(store, fct.schema)
+    if months is not None:
+        rows = rows.where(among("month", months))
+    return store.write(rows, *FACT_BY_MONTH, partition_by="month", replace=months)
+
+
+def refresh_fact_by_month(store: TableStore, fct: DataFrame) -> DataFrame:
+    """Bring the stored month partitions up to date, replacing only months whose rows differ from the fact's."""
+    if not store.is_complete(*FACT_BY_MONTH):
+        return write_fact_by_month(store, fct)
 
+    def digests(rows: DataFrame) -> DataFrame:
+        total = F.sum(F.xxhash64(*fct.columns).cast("decimal(38,0)"))
+        return rows.groupBy("month").agg(F.count("*").alias("n"), total.alias("digest"))
 
-def read_fact_by_month(store: TableStore, fact_schema) -> DataFrame:
-    """All partitions read back: the fact columns plus month (text, NULL for no created time)."""
-    schema = T.StructType(list(fact_schema.fields) + [T.StructField("month", T.StringType())])
-    return store.spark.read.schema(schema).parquet(store.location(*FACT_BY_MONTH))
+    new, old = digests(fct.withColumn("month", month_of())), digests(store.read(*FACT_BY_MONTH))
+    months = [r.month for r in new.exceptAll(old).unionByName(old.exceptAll(new)).select("month").distinct().collect()]
+    return write_fact_by_month(store, fct, months) if months else store.read(*FACT_BY_MONTH)
 
 
 def month_partition_report(fact_by_month: DataFrame) -> DataFrame:

@@ -344,3 +344,30 @@ def user_payment_recency(fct: DataFrame, dim_user: DataFrame, window_days: int =
         F.sum("recent_payments").alias("recent_payments"),
         M.money_sum(F.sum("_recent_gmv")).alias("recent_gmv_usd"),
     )
+
+
+def user_retention_cohorts(silver_payments: DataFrame) -> DataFrame:
+    """Per week of users' first success payment and week since: how many of them paid again.
+
+    Weeks start on Monday. Weeks in which nobody of a cohort returned are listed, up to the latest week
+    with any success payment. After one grouping by user only a row for each pair of weeks is left.
+    """
+    day = F.to_date("created_at")
+    paid = silver_payments.where((F.col("status") == M.SUCCESS) & F.col("created_at").isNotNull())
+    weeks = paid.select("user_id", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    weeks = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    counts = weeks.groupBy("cohort_week", "week").agg(F.count("*").alias("users"))
+    cohorts = counts.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "users"))).alias("by_week"), F.max("week").alias("last")
+    )
+    until = F.max("last").over(Window.partitionBy())  # one row for each week
+    rows = cohorts.withColumn("until", until).select(
+        "cohort_week", "by_week", F.explode(F.expr("sequence(cohort_week, until, interval 7 days)")).alias("week")
+    )
+    rows = rows.select(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"),
+        F.col("by_week")[F.col("cohort_week")].alias("cohort_users"),
+        F.coalesce(F.try_element_at("by_week", F.col("week")), F.lit(0)).alias("active_users"),
+    )
+    return rows.withColumn("retention_rate", M.ratio("active_users", "cohort_users"))

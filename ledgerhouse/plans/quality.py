@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions import metrics as M
@@ -117,9 +117,13 @@ def check_foreign_keys_resolve(
     return rows.where(failing).select("payment_id")
 
 
+def _negative() -> Column:
+    return (F.col("amount") < 0) | (F.col("amount_usd") < 0)
+
+
 def check_amounts_non_negative(fct: DataFrame) -> DataFrame:
     """Fact rows with a negative original or USD amount; zero and NULL pass."""
-    return fct.where((F.col("amount") < 0) | (F.col("amount_usd") < 0)).select("payment_id", "amount", "amount_usd")
+    return fct.where(_negative()).select("payment_id", "amount", "amount_usd")
 
 
 def check_success_rate_range(summary: DataFrame, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
@@ -241,6 +245,28 @@ def payment_type_violations(raw_payments: DataFrame, silver_currencies: DataFram
     )
 
 
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of a table of text: rows, NULLs, different values, first and last value and greatest length.
+
+    Values are counted per task before they are shuffled, so a value that fills a column costs little.
+    """
+    columns = table.sparkSession.createDataFrame([(name, c) for c in table.columns], "table_name string, column_name string")
+    values = table.unpivot([], table.columns, "column", "value").groupBy("column", "value").agg(F.count("*").alias("n"))
+    found = values.groupBy("column").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.count("value").alias("distinct"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.max(F.length("value")).alias("max_length"),
+    )
+    count = lambda c, out: F.coalesce(c, F.lit(0)).cast("bigint").alias(out)
+    return columns.join(found, F.col("column_name") == F.col("column"), "left").select(
+        "table_name", "column_name", count("rows", "row_count"), count("nulls", "null_count"), count("distinct", "distinct_count"),
+        "min_value", "max_value", "max_length",
+    )
+
+
 # -- the full check suite ----------------------------------------------------------
 
 UNIQUE_CHECKS = [
@@ -289,61 +315,69 @@ RELATIONSHIP_CHECKS = [
 REPORT_SCHEMA = "check_name string, table_name string, column_name string, failures bigint, passed boolean"
 
 
+# A check's name, its table and its column, None for checks of whole rows.
+Check = tuple[str, str, str | None]
+
+
 def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def check_suite(tables: dict[str, DataFrame]) -> list[tuple[str, str, list, DataFrame]]:
-    """The 52 checks as (check_name, table_name, column names, one-row frame of failure counts).
+def _row_failures(rows: DataFrame, conditions: list[Column], statuses: bool) -> DataFrame:
+    """One row: for how many rows each condition holds and, with `statuses`, how many statuses aren't legal. One pass."""
+    names = [f"_{i}" for i in range(len(conditions))]
+    counts = [F.count_if(c).alias(n) for c, n in zip(conditions, names)]
+    if not statuses:
+        return rows.agg(*counts)
+    illegal = F.count_if(F.col("status").isNotNull() & ~F.col("status").isin(*STATUSES))
+    return rows.groupBy("status").agg(*counts).agg(*[F.sum(n).alias(n) for n in names], illegal.alias("_statuses"))
 
-    The frame has one count column per listed column name (a single
-    ``failures`` column for checks without a column); all not-null checks of
-    one table share one aggregation.
+
+def check_suite(tables: dict[str, DataFrame]) -> list[tuple[list[Check], DataFrame]]:
+    """The 52 checks as (checks, one-row frame with the failure count of each).
+
+    All checks of a table that look at one row at a time share one pass over it; for the fact
+    that includes its keys, looked up in the four dimensions. Each uniqueness check groups by its column.
     """
-    suite: list[tuple[str, str, list, DataFrame]] = []
+    suite: list[tuple[list[Check], DataFrame]] = []
     for table, col in UNIQUE_CHECKS:
-        suite.append(("unique", table, [col], _count(K.check_unique(tables[table], col))))
+        suite.append(([("unique", table, col)], _count(K.check_unique(tables[table], col))))
     for table, cols in NOT_NULL_CHECKS.items():
-        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        suite.append(("not_null", table, cols, counts))
-    for table in ACCEPTED_STATUS_CHECKS:
-        values = K.check_accepted_values(tables[table], "status", STATUSES)
-        suite.append(("accepted_values", table, ["status"], _count(values)))
-    fct = tables["fct_payments"]
-    for key, dim in RELATIONSHIP_CHECKS:
-        missing = K.missing_keys(fct, key, tables[dim], key).agg(F.sum("_rows").alias("failures"))
-        suite.append(("relationships", "fct_payments", [key], missing))
-    singular = [
-        ("check_foreign_keys_resolve", "fct_payments", check_foreign_keys_resolve(
-            fct, tables["dim_user"], tables["dim_merchant"], tables["dim_date"], tables["dim_currency"])),
-        ("check_amounts_non_negative", "fct_payments", check_amounts_non_negative(fct)),
-        ("check_success_rate_range", "daily_payment_summary", check_success_rate_range(tables["daily_payment_summary"])),
-        ("check_gmv_wow_drop", "daily_kpi", check_gmv_wow_drop(tables["daily_kpi"])),
-        ("check_dirty_rate", "data_quality_audit", check_dirty_rate(tables["data_quality_audit"])),
+        rows = tables[table]
+        conditions = {("not_null", table, c): F.col(c).isNull() for c in cols}
+        if table == "fct_payments":
+            unresolved = F.lit(False)
+            for key, dim in RELATIONSHIP_CHECKS:
+                known = tables[dim].select(F.col(key).alias(f"_{key}")).distinct()
+                rows = rows.join(known, F.col(key) == F.col(f"_{key}"), "left")
+                conditions["relationships", table, key] = F.col(key).isNotNull() & F.col(f"_{key}").isNull()
+                unresolved |= F.col(f"_{key}").isNull()
+            conditions["check_foreign_keys_resolve", table, None] = unresolved
+            conditions["check_amounts_non_negative", table, None] = _negative()
+        statuses = table in ACCEPTED_STATUS_CHECKS
+        checks = [*conditions, *([("accepted_values", table, "status")] if statuses else [])]
+        suite.append((checks, _row_failures(rows, list(conditions.values()), statuses)))
+    suite += [
+        ([("check_success_rate_range", "daily_payment_summary", None)], _count(check_success_rate_range(tables["daily_payment_summary"]))),
+        ([("check_gmv_wow_drop", "daily_kpi", None)], _count(check_gmv_wow_drop(tables["daily_kpi"]))),
+        ([("check_dirty_rate", "data_quality_audit", None)], _count(check_dirty_rate(tables["data_quality_audit"]))),
     ]
-    for name, table, violations in singular:
-        suite.append((name, table, [None], _count(violations)))
     return suite
 
 
 def quality_report(tables: dict[str, DataFrame], parallelism: int = 8) -> DataFrame:
     """All 52 warehouse checks, one row each: check_name, table_name, column_name, failures, passed.
 
-    Each check reduces its table to a single count (not-null checks of one
-    table share a single aggregation). The checks are independent Spark jobs
+    The groups of checks (see ``check_suite``) are independent Spark jobs
     submitted from a small thread pool, so the cluster runs them side by side;
     only the 52 counts come back to the driver.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    suite = check_suite(tables)
-
-    def evaluate(item):
-        check, table, columns, counts = item
-        row = counts.first()
-        values = list(row) if row is not None else [None] * len(columns)
-        return [(check, table, column, int(value or 0), not value) for column, value in zip(columns, values)]
+    def evaluate(group: tuple[list[Check], DataFrame]) -> list[tuple]:
+        checks, counts = group
+        return [(*check, int(failures or 0), not failures) for check, failures in zip(checks, counts.first())]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = [r for part in pool.map(evaluate, suite) for r in part]
+        rows = [r for part in pool.map(evaluate, check_suite(tables)) for r in part]
     return tables["fct_payments"].sparkSession.createDataFrame(rows, REPORT_SCHEMA)

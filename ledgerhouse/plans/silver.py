@@ -6,7 +6,7 @@ tables keep every delivered row, so repeats stay visible to the checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions import parsing as P
@@ -52,8 +52,8 @@ def payment_dedup_order() -> list:
     return [P.parse_timestamp("created_at")] + [F.col(c) for c in rest]
 
 
-def clean_payment_columns(raw: DataFrame) -> DataFrame:
-    """Type and repair raw payment rows one by one (no dedup); flags read the raw values."""
+def clean_payment_columns(raw: DataFrame, *more: Column) -> DataFrame:
+    """Type and repair raw payment rows one by one (no dedup); flags read the raw values. `more` columns follow."""
     created = P.parse_timestamp("created_at")
     paid = P.parse_timestamp("paid_at")
     paid_fixed, paid_flag = C.repair_time_order(created, paid)
@@ -75,6 +75,7 @@ def clean_payment_columns(raw: DataFrame) -> DataFrame:
         paid_flag.alias("paid_at_corrected"),
         C.is_blank("country_code").alias("country_filled"),
         F.col("amount").isNull().alias("amount_filled"),
+        *more,
     )
 
 

@@ -660,3 +660,16 @@ RAPID_PAYMENT_BURSTS_SQL = _WITH + """
 SELECT user_id, min(created_at) AS burst_start, max(created_at) AS burst_end, count(*) AS payments,
   count(*) FILTER (status = 'failed') AS failed_payments, count(DISTINCT merchant_id) AS merchants
 FROM bursts GROUP BY user_id, burst HAVING count(*) >= 3"""
+
+USER_RETENTION_COHORTS_SQL = "WITH " + SILVER_CTES + """
+, weeks AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', created_at) AS DATE) AS week
+  FROM silver_payments WHERE status = 'success' AND created_at IS NOT NULL
+), firsts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY 1
+), sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM firsts GROUP BY 1
+), grid AS (
+  SELECT cohort_week, cohort_users, CAST(unnest(generate_series(cohort_week, (SELECT max(week) FROM weeks), INTERVAL 7 DAY)) AS DATE) AS week FROM sizes
+), active AS (SELECT cohort_week, week, count(*) AS n FROM weeks JOIN firsts USING (user_id) GROUP BY 1, 2)
+SELECT g.cohort_week, CAST((g.week - g.cohort_week) // 7 AS INTEGER) AS weeks_since, cohort_users, coalesce(n, 0) AS active_users,
+  round(coalesce(n, 0) * 10000.0::DOUBLE / cohort_users) / 10000 AS retention_rate
+FROM grid g LEFT JOIN active a ON a.cohort_week = g.cohort_week AND a.week = g.week"""

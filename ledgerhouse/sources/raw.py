@@ -38,7 +38,7 @@ RAW_COLUMNS: dict[str, list[str]] = {
 SOURCES = tuple(RAW_COLUMNS)
 # Stored tables are reused only while this stays the same. Raise it with every change of a rule that
 # decides what a stored table holds.
-RULES_VERSION = 2
+RULES_VERSION = 3
 # Sources whose size follows the business volume; the others are lookup tables.
 GROWING_SOURCES = ("payments",)
 
@@ -76,7 +76,7 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType | str | No
         return reader.option("inferSchema", True).csv(path)
     found = reader.csv(path)
     fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    column = lambda f: F.col(f"`{f.name}`") if f.name in found.columns else F.lit(None).cast("string")
+    column = lambda f: F.nullif(F.col(f"`{f.name}`"), F.lit("")) if f.name in found.columns else F.lit(None).cast("string")
     return found.select(*[column(f).try_cast(f.dataType).alias(f.name) for f in fields])
 
 

@@ -8,8 +8,9 @@ when the record points at it, after it is completely written, so readers
 never see a half-written table, a refresh stopped in the middle of a write
 resumes by rebuilding exactly the tables whose record is missing or stale, and
 two jobs building the same table at once each write their own folder.
-Partition-wise updates (incremental loads) replace partitions inside the
-current version.
+Tables written by partition keep a list of folders for each partition in their
+record. An incremental load writes new folders, which replace the partitions it
+names or add to the others, and the new record makes all of them visible at once.
 
 File-system calls go through the Hadoop FileSystem of the session, so the
 same code works on local disk, HDFS or an object store.
@@ -22,6 +23,17 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The partition of rows without a value in the partitioning column.
+NO_VALUE = "none"
+
+
+def among(col: str, values: Sequence) -> Column:
+    """Whether a column holds one of `values`, which may include None."""
+    found = F.coalesce(F.col(col).isin([v for v in values if v is not None]), F.lit(False))
+    return found | F.col(col).isNull() if None in values else found
 
 
 class TableStore:
@@ -42,12 +54,19 @@ class TableStore:
         return bool(fs.exists(p))
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small file under another name first, so readers find the old text or the new one."""
         fs, p = self._path(path)
-        out = fs.create(p, True)
+        fs, new = self._path(f"{path}.{uuid.uuid4().hex}")
+        out = fs.create(new, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        new, p = fs.makeQualified(new), fs.makeQualified(p)
+        hadoop.FileContext.getFileContext(p.toUri(), self.spark._jsc.hadoopConfiguration()).rename(new, p, overwrite)
 
     def read_text(self, path: str) -> str | None:
         if not self.exists(path):
@@ -102,9 +121,15 @@ class TableStore:
             return False
         return inputs is None or st.get("inputs") == inputs
 
-    def read(self, layer: str, name: str, schema=None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.location(layer, name))
+    def read(self, layer: str, name: str, parts: Sequence | None = None) -> DataFrame:
+        """The stored table; of a table written by partition, only the partitions `parts` if given."""
+        current = self.state(layer, name)
+        if not current or "parts" not in current:
+            return self.spark.read.parquet(self.location(layer, name))
+        wanted = current["parts"] if parts is None else {_part(v) for v in parts}
+        folders = [folder for p in wanted for folder, _ in current["parts"].get(p, [])]
+        schema = T.StructType.fromJson(current["schema"])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def write(
         self,
@@ -113,44 +138,54 @@ class TableStore:
         name: str,
         *,
         inputs: str | None = None,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
+        replace: Sequence | None = None,
         small: bool = False,
         sort_by: Sequence[Column] = (),
-        replace_partitions: bool = False,
     ) -> DataFrame:
         """Write a table and return it as stored.
 
-        A full write goes to a new version folder, published by the
-        completion record only after the write succeeded. With
-        ``replace_partitions`` only the partitions present in `df` are
-        replaced inside the current version and every other partition stays
-        as stored. ``small`` tables (marts, bounded by days, countries or
+        A write goes to a new folder, published by the completion record only
+        after it succeeded. With ``partition_by``, ``replace`` names the values of
+        that column whose stored rows `df` replaces; rows of other values are
+        added to what is stored. Without ``replace``, `df` is the whole table.
+        ``small`` tables (marts, bounded by days, countries or
         statuses) are gathered into one file by a final shuffle, which keeps
         the work before it parallel; ``sort_by`` stores rows in that order
         and is re-applied to the returned frame.
         """
-        current = self.state(layer, name)
-        in_place = replace_partitions and bool(current and current.get("path"))
-        path = current["path"] if in_place else self._new_version(layer, name)
+        path = self._new_version(layer, name)
+        if partition_by:
+            self._write_parts(df, layer, name, path, partition_by, replace, inputs)
+            return self.read(layer, name)
         out = df
         if small:
             out = out.repartition(1)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by) if small else out.orderBy(*sort_by)
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if in_place:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+        out.write.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
-        rows = stored.count()
-        self.write_text(
-            self._state_path(layer, name),
-            json.dumps({"state": "complete", "inputs": inputs, "rows": rows, "path": path}),
-        )
+        self._publish(layer, name, {"inputs": inputs, "rows": stored.count(), "path": path})
         return stored.orderBy(*sort_by) if sort_by else stored
 
+    def _write_parts(self, df: DataFrame, layer: str, name: str, path: str, column: str, replace: Sequence | None, inputs: str | None) -> None:
+        parts: dict[str, list] = {}
+        if replace is not None and self.is_complete(layer, name):
+            parts = self.state(layer, name).get("parts")
+            if parts is None:  # stored whole so far: its other rows become partitions too
+                df, parts = df.unionByName(self.read(layer, name).select(df.columns).where(~among(column, replace))), {}
+            parts = {p: folders for p, folders in parts.items() if p not in {_part(v) for v in replace}}
+        rows = df.withColumn("_part", F.coalesce(F.col(column).cast("string"), F.lit(NO_VALUE)))
+        # few files for each partition, and several tasks for a large one
+        rows.hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+        for r in self.spark.read.schema("_part string").parquet(path).groupBy("_part").agg(F.count("*").alias("n")).collect():
+            parts.setdefault(r["_part"], []).append([f"{path}/_part={r['_part']}", r.n])
+        total = sum(n for folders in parts.values() for _, n in folders)
+        self._publish(layer, name, {"inputs": inputs, "rows": total, "path": path, "schema": df.schema.jsonValue(), "parts": parts})
+
+    def _publish(self, layer: str, name: str, record: dict) -> None:
+        self.write_text(self._state_path(layer, name), json.dumps({"state": "complete"} | record))
+
     def stage(self, df: DataFrame, purpose: str) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage.
 
@@ -162,3 +197,7 @@ class TableStore:
         path = f"{self.root}/_staging/{purpose}-{uuid.uuid4().hex}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def _part(value) -> str:
+    return NO_VALUE if value is None else str(value)

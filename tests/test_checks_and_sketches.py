@@ -136,3 +136,34 @@ def test_forecast_covers_the_next_week(wh):
     assert [r.days_ahead for r in f] == list(range(1, 8))
     assert [(r.forecast_day - last).days for r in f] == list(range(1, 8))
     assert all(r.gmv_low <= r.gmv_forecast <= r.gmv_high for r in f)
+
+
+def test_churn_model_ranks_as_well_as_recency(spark, data_dir):
+    for folder in ("sf0.001", "sf0.01"):
+        source = os.path.join(data_dir, folder)
+        wh = jobs.open_warehouse(spark, source)
+        scored = jobs.user_churn_model(spark, source).toPandas()
+        recency = analytics.churn_features(wh.silver_payments(), wh.silver_users(), "2026-08-01 00:00:00").select("user_id", "days_since_last").toPandas()
+        both = scored.merge(recency, on="user_id")
+        assert len(both) == len(scored) > 0 and scored.churn_probability.between(0, 1).all()
+        left = both.churned.sum()
+
+        def area(score):
+            return (score.rank()[both.churned].sum() - left * (left + 1) / 2) / (left * (len(both) - left))
+
+        assert area(both.churn_probability) >= area(both.days_since_last) - 1e-12
+
+
+def test_column_profile(spark):
+    rows = [("b", None), ("b", None), ("ä\U0001f600", None), (None, None)]
+    got = {r.column_name: tuple(r)[2:] for r in quality.column_profile(spark.createDataFrame(rows, "x string, y string"), "t").collect()}
+    assert got == {"x": (4, 1, 2, "b", "ä\U0001f600", 2), "y": (4, 4, 0, None, None, None)}
+    empty = quality.column_profile(spark.createDataFrame([], "x string"), "t").collect()
+    assert [tuple(r) for r in empty] == [("t", "x", 0, 0, 0, None, None, None)]
+
+
+def test_check_suite_scans_the_fact_three_times(spark, data_dir):
+    wh = jobs.open_warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    plans = [frame._jdf.queryExecution().optimizedPlan().toString() for _, frame in quality.check_suite(wh.checked_tables())]
+    scans = [line for plan in plans for line in plan.splitlines() if "Relation [payment_key#" in line]
+    assert len(scans) == 3

@@ -46,16 +46,52 @@ def test_merge_in_any_order_equals_full_silver(spark, source, scratch):
     same(incremental.read_silver(backward), full)
 
 
-def test_merge_replaces_only_touched_buckets(spark, scratch):
+def _files(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_new_payments_leave_stored_files_in_place(spark, source, scratch):
+    raw = read_raw_tables(spark, source)["payments"]
+    late = F.pmod(F.xxhash64("payment_id"), F.lit(3)) == 0
+    store = TableStore(spark, scratch)
+    incremental.merge_payments(store, raw.where(~late))
+    before, folders = _files(scratch), store.state("silver", "silver_payments")["parts"]
+    merged = incremental.merge_payments(store, raw.where(late))
+    now = store.state("silver", "silver_payments")["parts"]
+    assert all(now[b][: len(pieces)] == pieces for b, pieces in folders.items())
+    assert before.items() <= _files(scratch).items()
+    same(merged, silver.silver_payments(raw))
+
+
+def test_a_stop_before_publishing_loses_nothing(spark, source, scratch, monkeypatch):
+    raw = read_raw_tables(spark, source)["payments"]
+    late = F.col("payment_id").endswith("3")
+    store = TableStore(spark, scratch)
+    incremental.merge_payments(store, raw.where(~late))
+    stored = incremental.read_silver(store).count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            incremental.merge_payments(store, raw.where(late))
+    assert incremental.read_silver(store).count() == stored
+    same(incremental.merge_payments(store, raw.where(late)), silver.silver_payments(raw))
+
+
+def test_a_changed_payment_rewrites_its_bucket(spark, scratch):
     cols = ", ".join(f"{c} string" for c in RAW_COLUMNS["payments"])
     store = TableStore(spark, scratch)
-    first = [("A", "O", "U", "M", "US", "USD", "1.00", "success", "card", "2024-01-02 00:00:00", None)]
+    row = lambda id, amount, status, day: (id, "O", "U", "M", "US", "USD", amount, status, "card", f"{day} 00:00:00", None)
+    first = [row("A", "1.00", "success", "2024-01-02"), row("B", "5.00", "success", "2024-01-02")]
     incremental.merge_payments(store, spark.createDataFrame(first, cols))
-    later_copy = [("A", "O", "U", "M", "US", "USD", "2.00", "failed", "card", "2024-01-01 00:00:00", None)]
-    out = incremental.merge_payments(store, spark.createDataFrame(later_copy, cols)).collect()
-    assert [(r.payment_id, r.status, str(r.amount)) for r in out] == [("A", "failed", "2.00")]
-    buckets = spark.read.parquet(store.location("silver", "silver_payments")).select("bucket").distinct().count()
-    assert buckets == 1
+    untouched = {b: p for b, p in store.state("silver", "silver_payments")["parts"].items()}
+    out = incremental.merge_payments(store, spark.createDataFrame([row("A", "2.00", "failed", "2024-01-01")], cols)).collect()
+    assert sorted((r.payment_id, r.status, str(r.amount)) for r in out) == [("A", "failed", "2.00"), ("B", "success", "5.00")]
+    now = store.state("silver", "silver_payments")["parts"]
+    assert len(now) == 2 and sum(now[b] == untouched[b] for b in now) == 1
 
 
 def test_late_day_refresh_equals_full_summary(spark, source, scratch):
@@ -68,13 +104,17 @@ def test_late_day_refresh_equals_full_summary(spark, source, scratch):
     store = TableStore(spark, scratch)
     dims = incremental.build_dims(store, raw["users"], raw["merchants"], raw["currencies"])
     incremental.load_payment_days(store, pays.where(~late), dims)
-    before = {r.date_day: r for r in incremental.read_summary(store).collect()}
+    before = store.state(*incremental.SUMMARY)["parts"]
     after = incremental.load_payment_days(store, pays.where(late), dims)
     wh = Warehouse(spark, source, os.path.join(scratch, "full"))
     same(after, wh.daily_payment_summary())
     late_days = {r.d for r in pays.where(late).select(F.to_date(parse_timestamp("created_at")).alias("d")).distinct().collect()}
-    untouched = [d for d in before if d not in late_days]
-    assert untouched, "some days should be untouched by the late batch"
+    now = store.state(*incremental.SUMMARY)["parts"]
+    untouched = [d for d in before if d not in {str(x or "none") for x in late_days}]
+    assert untouched and all(now[d] == before[d] for d in untouched)
+    losing = pays.where(late).limit(50).withColumn("created_at", F.lit("2030-01-01 00:00:00"))  # made up: copies that came later
+    incremental.load_payment_days(store, losing, dims)
+    assert store.state(*incremental.SUMMARY)["parts"] == now
 
 
 def test_month_partitions_replace_one_month(spark, source, scratch):
@@ -82,10 +122,18 @@ def test_month_partitions_replace_one_month(spark, source, scratch):
     fct = wh.fct_payments()
     store = TableStore(spark, os.path.join(scratch, "months"))
     cols, first = rows_of(incremental.month_partition_report(incremental.write_fact_by_month(store, fct)))
-    again = incremental.month_partition_report(incremental.write_fact_by_month(store, fct, month="2026-07"))
+    before = store.state(*incremental.FACT_BY_MONTH)["parts"]
+    again = incremental.month_partition_report(incremental.write_fact_by_month(store, fct, ["2026-07", None]))
     assert_same_rows(cols, first, *rows_of(again))
+    now = store.state(*incremental.FACT_BY_MONTH)["parts"]
+    assert {m for m in now if now[m] != before[m]} == {"2026-07", "none"} & set(now)
+    changed = fct.withColumn("amount", F.when(F.date_format("created_at", "yyyy-MM") == "2026-06", 0).otherwise(F.col("amount")).cast("decimal(18,2)"))
+    incremental.refresh_fact_by_month(store, changed)
+    after = store.state(*incremental.FACT_BY_MONTH)["parts"]
+    assert {m for m in after if after[m] != now[m]} == {"2026-06"}
+    incremental.refresh_fact_by_month(store, fct)
     assert len(first) >= 3
-    stored = incremental.read_fact_by_month(store, fct.schema).drop("month")
+    stored = store.read(*incremental.FACT_BY_MONTH).drop("month")
     same(stored, fct)
 
 
@@ -129,7 +177,9 @@ def test_streams_restart_and_equal_batch_results(spark, source, scratch):
         return out
 
     _arrive(spark, source, folder, 0)
-    run()
+    first = run()
+    so_far = silver.silver_payments(spark.read.parquet(folder))
+    same(first["alerts"], S.channel_failure_alerts(S.channel_window_counts(so_far), 2, 0.3))
     _arrive(spark, source, folder, 1)
     out = run()
 

@@ -70,6 +70,7 @@ CASES = {
     "refund_matching": S.REFUND_MATCHING_SQL,
     "double_charged_orders": S.DOUBLE_CHARGED_ORDERS_SQL,
     "rapid_payment_bursts": S.RAPID_PAYMENT_BURSTS_SQL,
+    "user_retention_cohorts": S.USER_RETENTION_COHORTS_SQL,
 }
 ORDERED = {"report_latest_kpi", "report_top_countries", "report_fx_impact"}
 DATASETS = ["sf0.001", "odd"]
