@@ -19,13 +19,15 @@ from ledgerhouse.plans import marts, silver, star
 from ledgerhouse.sources.raw import RAW_COLUMNS
 from ledgerhouse.sources.store import TableStore, among
 
-PAYMENT_BUCKETS = 64
+# The stored table gets a bucket for so many payments when it is first written, and at least LEAST_BUCKETS.
+PAYMENTS_PER_BUCKET = 1_000_000
+LEAST_BUCKETS = 8
 SILVER = ("silver", "silver_payments")
 # What the record of the silver table names as its input after an upsert.
 MERGED = "merged batches"
 
 
-def payment_bucket(buckets: int = PAYMENT_BUCKETS) -> F.Column:
+def payment_bucket(buckets: int) -> F.Column:
     """Hash bucket of payment_id that partitions the stored payment tables."""
     return F.pmod(F.xxhash64("payment_id"), F.lit(buckets)).cast("int")
 
@@ -36,7 +38,7 @@ def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
     return rows.join(ids, F.col("payment_id").eqNullSafe(F.col("_id")), how)
 
 
-def merge_payments(store: TableStore, batch_raw: DataFrame, buckets: int = PAYMENT_BUCKETS) -> DataFrame:
+def merge_payments(store: TableStore, batch_raw: DataFrame) -> DataFrame:
     """Upsert a batch of raw payments into the stored silver payments table.
 
     Per payment_id the copy that silver_payments would keep wins among the
@@ -50,9 +52,11 @@ def merge_payments(store: TableStore, batch_raw: DataFrame, buckets: int = PAYME
     if not store.is_complete(*SILVER, MERGED):
         if store.is_complete("raw", "raw_payments"):
             batch = store.read("raw", "raw_payments").select(*columns).unionByName(batch)
-        _write_silver(store, C.dedup_earliest(batch, ["payment_id"], order), buckets, None)
+        winners = store.stage(C.dedup_earliest(batch, ["payment_id"], order), "winners")
+        _write_silver(store, winners, max(LEAST_BUCKETS, winners.count() // PAYMENTS_PER_BUCKET), None)
         return read_silver(store)
 
+    buckets = store.state(*SILVER)["buckets"]
     batch = store.stage(C.dedup_earliest(batch, ["payment_id"], order), "batch")
     stored = store.read(*SILVER, parts=batch_buckets(batch, buckets)).select("raw.*")
     known = store.stage(with_ids(stored, batch), "known")
@@ -70,19 +74,21 @@ def merge_payments(store: TableStore, batch_raw: DataFrame, buckets: int = PAYME
 def _write_silver(store: TableStore, winners: DataFrame, buckets: int, changed: list[int] | None) -> None:
     raw = F.struct(*RAW_COLUMNS["payments"]).alias("raw")
     rows = silver.clean_payment_columns(winners, raw, payment_bucket(buckets).alias("bucket"))
-    store.write(rows, *SILVER, inputs=MERGED, partition_by="bucket", replace=changed)
+    store.write(rows, *SILVER, inputs=MERGED, partition_by="bucket", replace=changed, notes={"buckets": buckets})
 
 
-def batch_buckets(batch_raw: DataFrame, buckets: int = PAYMENT_BUCKETS) -> list[int]:
-    """The buckets a batch of raw payments touches (at most `buckets` small integers)."""
+def batch_buckets(batch_raw: DataFrame, buckets: int) -> list[int]:
+    """The buckets a batch of payments touches (at most `buckets` small integers)."""
     return sorted(r[0] for r in batch_raw.select(payment_bucket(buckets).alias("b")).distinct().collect())
 
 
-def silver_rows_for(store: TableStore, ids: DataFrame, buckets: list[int]) -> DataFrame:
+def silver_rows_for(store: TableStore, ids: DataFrame) -> DataFrame:
     """Stored silver rows of the given payment_ids, reading only the buckets that can hold them."""
     if not store.is_complete(*SILVER):
         return read_silver(store)
-    return with_ids(store.read(*SILVER, parts=buckets).select(*silver.SILVER_PAYMENT_COLUMNS), ids)
+    buckets = store.state(*SILVER).get("buckets")  # none after a full refresh
+    parts = batch_buckets(ids, buckets) if buckets else None
+    return with_ids(store.read(*SILVER, parts=parts).select(*silver.SILVER_PAYMENT_COLUMNS), ids)
 
 
 def read_silver(store: TableStore) -> DataFrame:
@@ -129,10 +135,9 @@ def load_payment_days(store: TableStore, batch_raw: DataFrame, dims: dict[str, D
     key shifts when payments are added. Returns the stored summary.
     """
     ids = store.stage(batch_raw.select("payment_id").distinct(), "batch-ids")
-    buckets = batch_buckets(batch_raw)
-    old = store.stage(silver_rows_for(store, ids, buckets), "old-rows")
+    old = store.stage(silver_rows_for(store, ids), "old-rows")
     payments = merge_payments(store, batch_raw)
-    new = store.stage(silver_rows_for(store, ids, buckets), "new-rows")
+    new = store.stage(silver_rows_for(store, ids), "new-rows")
     changed = old.exceptAll(new).unionByName(new.exceptAll(old))
     days = [r.day for r in changed.select(F.to_date("created_at").alias("day")).distinct().collect()]  # one for each calendar day
     if days or not store.is_complete(*SUMMARY):

@@ -140,6 +140,7 @@ class TableStore:
         inputs: str | None = None,
         partition_by: str | None = None,
         replace: Sequence | None = None,
+        notes: dict | None = None,
         small: bool = False,
         sort_by: Sequence[Column] = (),
     ) -> DataFrame:
@@ -149,6 +150,7 @@ class TableStore:
         after it succeeded. With ``partition_by``, ``replace`` names the values of
         that column whose stored rows `df` replaces; rows of other values are
         added to what is stored. Without ``replace``, `df` is the whole table.
+        ``notes`` are kept in the record of such a table.
         ``small`` tables (marts, bounded by days, countries or
         statuses) are gathered into one file by a final shuffle, which keeps
         the work before it parallel; ``sort_by`` stores rows in that order
@@ -156,7 +158,7 @@ class TableStore:
         """
         path = self._new_version(layer, name)
         if partition_by:
-            self._write_parts(df, layer, name, path, partition_by, replace, inputs)
+            self._write_parts(df, layer, name, path, partition_by, replace, {"inputs": inputs} | (notes or {}))
             return self.read(layer, name)
         out = df
         if small:
@@ -168,7 +170,7 @@ class TableStore:
         self._publish(layer, name, {"inputs": inputs, "rows": stored.count(), "path": path})
         return stored.orderBy(*sort_by) if sort_by else stored
 
-    def _write_parts(self, df: DataFrame, layer: str, name: str, path: str, column: str, replace: Sequence | None, inputs: str | None) -> None:
+    def _write_parts(self, df: DataFrame, layer: str, name: str, path: str, column: str, replace: Sequence | None, notes: dict) -> None:
         parts: dict[str, list] = {}
         if replace is not None and self.is_complete(layer, name):
             parts = self.state(layer, name).get("parts")
@@ -181,7 +183,7 @@ class TableStore:
         for r in self.spark.read.schema("_part string").parquet(path).groupBy("_part").agg(F.count("*").alias("n")).collect():
             parts.setdefault(r["_part"], []).append([f"{path}/_part={r['_part']}", r.n])
         total = sum(n for folders in parts.values() for _, n in folders)
-        self._publish(layer, name, {"inputs": inputs, "rows": total, "path": path, "schema": df.schema.jsonValue(), "parts": parts})
+        self._publish(layer, name, notes | {"rows": total, "path": path, "schema": df.schema.jsonValue(), "parts": parts})
 
     def _publish(self, layer: str, name: str, record: dict) -> None:
         self.write_text(self._state_path(layer, name), json.dumps({"state": "complete"} | record))
