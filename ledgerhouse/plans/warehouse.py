@@ -72,18 +72,23 @@ class Warehouse:
         self._building: dict[tuple[str, str], threading.Lock] = {}
 
     # -- generic ---------------------------------------------------------------
+    def inputs_of(self, layer: str, name: str) -> str | None:
+        """What the record of a table must name as its input for the table to be current."""
+        return self.inputs
+
     def table(self, layer: str, name: str, build: Callable[[], DataFrame], small: bool = False) -> DataFrame:
         """The stored table, built first unless it is complete for the current inputs."""
         key = (layer, name)
         sort_by = MART_ORDER[name]() if name in MART_ORDER else []
+        inputs = self.inputs_of(layer, name)
         with self._lock:
             table_lock = self._building.setdefault(key, threading.Lock())
         with table_lock:  # concurrent callers wait for one build instead of writing twice
-            fresh = key in self._built or (not self.rebuild and self.store.is_complete(layer, name, self.inputs))
+            fresh = key in self._built or (not self.rebuild and self.store.is_complete(layer, name, inputs))
             if fresh:
                 stored = self.store.read(layer, name)
                 return stored.orderBy(*sort_by) if sort_by else stored
-            out = self.store.write(build(), layer, name, inputs=self.inputs, small=small, sort_by=sort_by)
+            out = self.store.write(build(), layer, name, inputs=inputs, small=small, sort_by=sort_by)
             self._built.add(key)
             return out
 

@@ -185,6 +185,21 @@ class TableStore:
         total = sum(n for folders in parts.values() for _, n in folders)
         self._publish(layer, name, notes | {"rows": total, "path": path, "schema": df.schema.jsonValue(), "parts": parts})
 
+    def add(self, df: DataFrame, layer: str, name: str, part: str) -> None:
+        """Add rows to a stored table as a partition of that name; nothing happens if it has one already.
+
+        Stored files stay as they are, and so does the input that the record names.
+        """
+        current = self.state(layer, name)
+        parts = current.get("parts") or {NO_VALUE: [[current["path"], current["rows"]]]}
+        if part in parts:
+            return
+        path = self._new_version(layer, name)
+        df.write.parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        added = {"rows": current["rows"] + rows, "path": path, "schema": df.schema.jsonValue(), "parts": parts | {part: [[path, rows]]}}
+        self._publish(layer, name, current | added)
+
     def _publish(self, layer: str, name: str, record: dict) -> None:
         self.write_text(self._state_path(layer, name), json.dumps({"state": "complete"} | record))
 
