@@ -3,8 +3,9 @@
 Texts become templates: numbers, names within a sentence and units after a number turn
 into typed placeholders. Windows of eight template words are looked up among those of the
 benchmark, and windows that lie at the same distance from an item's are taken together
-as one passage. A passage counts if its slots are consistent: what stands for one value of the
-item is always the same in the document, as in a question asked again with other numbers.
+as one passage. A passage counts if enough of its windows are copied with their slots. One that
+rests on changed slots counts if they are consistent: what stands for one value of the item is
+always the same in the document, as in a question asked again with other numbers.
 """
 
 from __future__ import annotations
@@ -100,17 +101,17 @@ def find_benchmark_items(
     found = _windows_of(docs, id_col, text_col, ("doc", "place", "slots"), shared).join(hint_if_small(items, 200), "window")
     passages = found.withColumn("offset", F.col("place") - F.col("item_place")).groupBy("doc", "item", "offset", "needed").agg(
         F.countDistinct("item_place").alias("windows"),
+        F.size(F.collect_set(F.when(F.col("item_slots") == F.col("slots"), F.col("item_place")))).alias("copied"),
         F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))).alias("pairs"),  # at most one entry for each window of the item
     )
     pairs = F.array_distinct("pairs")
     consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_slots"])))
+    differs = F.exists("pairs", lambda p: p["item_slots"] != p["slots"])
+    judged = passages.select("doc", "item", "needed", F.when(consistent, F.col("windows")).otherwise(F.col("copied")).alias("length"), (consistent & differs).alias("differs"))
     return (
-        passages.where((F.col("windows") >= F.col("needed")) & consistent)
+        judged.where("length >= needed")
         .groupBy("doc", "item")
-        .agg(
-            (F.max("windows") + WINDOW - 1).alias("words"),
-            F.bool_and(F.exists("pairs", lambda p: p["item_slots"] != p["slots"])).alias("changed"),
-        )
+        .agg((F.max("length") + WINDOW - 1).alias("words"), F.bool_and("differs").alias("changed"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "words", "changed")
     )
 

@@ -112,7 +112,8 @@ ITEM = "Anna has 12 apples and gives 5 km of the apples to Peter before she walk
     [
         (f"Before it. {ITEM} and after.", (20, False)),
         (ITEM.replace("12", "31").replace("Peter", "Maria"), (20, True)),
-        (ITEM.replace("12 apples", "31 apples"), None),  # 12 can't be both 31 and 12
+        (ITEM.replace("12 apples", "31 apples"), (17, False)),  # all words after the changed one are copied
+        (ITEM.replace("12 apples", "31 apples").replace("Peter", "Maria"), None),  # 12 can't be both 31 and 12
         (" ".join(ITEM.split()[:10]), None),
         ("", None),
         (None, None),
