@@ -1,7 +1,7 @@
 """Benchmark items in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, names within a sentence and units after a number turn
-into typed placeholders. Windows of eight template words are looked up among those of the
+Texts become templates: numbers, names and units after a number turn into typed placeholders.
+What is a name is told in three ways, each with windows of its own. Windows of eight template words are looked up among those of the
 benchmark, and windows that lie at the same distance from an item's are taken together
 as one passage. A passage counts if enough of its windows are copied with their slots. One that
 rests on changed slots counts if they are consistent: what stands for one value of the item is
@@ -11,6 +11,7 @@ always the same in the document, as in a question asked again with other numbers
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.staging import hint_if_small, stage
-from ledgerhouse.llm.textscan import Words, chunks, class_table, mix, scan, windows
+from ledgerhouse.llm.textscan import Words, chunks, class_table, mix, runs, scan
 
 WINDOW = 8
 #: A window tells something only with so many words that are no placeholders.
@@ -37,47 +38,77 @@ dollar dollars cent cents euro euros usd eur gbp percent degree degrees mph kmh
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 
-def template(words: Words) -> np.ndarray:
-    """Hashes of the words, with 1, 2 and 3 for numbers, names and units."""
+def _gaps(words: Words, marks: str) -> np.ndarray:
+    """Which words follow another one after a single character, one of ``marks``."""
+    near = np.zeros(len(words.starts), bool)
+    near[1:] = words.starts[1:] - words.ends[:-1] == 1
+    return near & np.isin(words.chars[words.starts - 1], [ord(c) for c in marks])
+
+
+def join_numbers(words: Words) -> Words:
+    """The same words, with the parts of numbers such as 1,200 or 2.5 as one word."""
     number = class_table("digit", str.isdigit)[words.chars[words.starts]]
-    # a capital letter after a space that follows a word directly isn't the start of a sentence
-    gap = words.starts - np.concatenate([[-9], words.ends[:-1]])[: len(words.starts)]
-    name = class_table("capital", str.isupper)[words.chars[words.starts]] & (gap == 1) & (words.chars[words.starts - 1] == ord(" "))
+    joined = _gaps(words, ".,") & number & np.concatenate([[False], number[:-1]])[: len(number)]
+    kept = np.concatenate([[0], np.cumsum(~joined)])
+    starts, ends = words.starts[~joined], words.ends[~np.append(joined[1:], False)[: len(joined)]]
+    return replace(words, hashes=words.hash(starts, ends), first=kept[words.first], starts=starts, ends=ends)
+
+
+def templates(words: Words) -> list[np.ndarray]:
+    """Hashes of the words, with 1, 2 and 3 for numbers, names and units, for each way to tell names.
+
+    Names are the words with a capital that don't begin a sentence, all words with a capital,
+    or none. The second finds other names wherever they stand, the third copies in other case.
+    """
+    first = words.chars[words.starts]
+    number, capital = class_table("digit", str.isdigit)[first], class_table("capital", str.isupper)[first]
     unit = np.isin(words.hashes, scan([" ".join(UNITS)]).hashes) & np.concatenate([[False], number[:-1]])[: len(number)]
-    return np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], words.hashes)
-
-
-def _template_windows(texts: list[str], marks: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """Text number, place, hash and slot values of each telling window; with ``marks``, only of those marked."""
-    words = scan(texts)
-    typed = template(words)
-    plain = np.concatenate([[0], np.cumsum(typed > _UNIT)])
-    values, words.hashes = words.hashes, typed
-    hashes, first = windows(words, WINDOW)
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
-    place = np.arange(len(hashes)) - first[text]
-    at = words.first[text] + place
-    end = np.minimum(at + WINDOW, words.first[text + 1])
-    keep = np.flatnonzero((plain[end] - plain[at] >= np.minimum(LEAST_PLAIN, end - at)) if marks is None else marks[hashes & np.uint64(MARKS - 1)])
-    keep = keep[plain[end[keep]] - plain[at[keep]] >= np.minimum(LEAST_PLAIN, end[keep] - at[keep])]
-    slots = [[int(v) for v, t in zip(values[a:b].view(np.int64), typed[a:b]) if t <= _UNIT] for a, b in zip(at[keep], end[keep])]
-    return text[keep], place[keep], hashes[keep].view(np.int64), slots
+    # a capital letter after a space that follows a word directly isn't the start of a sentence
+    names = [capital & _gaps(words, " "), capital, np.zeros(len(first), bool)]
+    return [np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], words.hashes) for name in names]
+
+
+def _template_windows(texts: list[str], marks: np.ndarray | None) -> Iterator[tuple]:
+    """For each kind of template: text number, place, hash and slot values of each telling window; with ``marks``, only of those marked."""
+    words = join_numbers(scan(texts))
+    text, length = words.texts(), np.diff(words.first)
+    place = np.arange(len(text)) - words.first[text]
+    typings = templates(words)
+    for size in range(1, WINDOW + 1):
+        # a text with fewer words has one window: all its words
+        begins = np.flatnonzero((place + size <= length[text]) & (np.minimum(length[text], WINDOW) == size))
+        if not len(begins):
+            continue
+        for kind, typed in enumerate(typings):
+            slots = np.flatnonzero(typed <= _UNIT)
+            before = np.concatenate([[0], np.cumsum(typed <= _UNIT)])
+            at = begins[size - (before[begins + size] - before[begins]) >= min(LEAST_PLAIN, size)]
+            hashes = mix(runs(typed, size)[at] + np.uint64(kind))
+            if marks is not None:
+                keep = marks[hashes & np.uint64(MARKS - 1)]
+                at, hashes = at[keep], hashes[keep]
+            if len(at):
+                ends = np.concatenate([[0], np.cumsum(before[at + size] - before[at])])
+                inside = np.arange(ends[-1]) + np.repeat(before[at] - ends[:-1], np.diff(ends))
+                values = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words.hashes[slots[inside]].view(np.int64)))
+                yield text[at], place[at], hashes.view(np.int64), kind, values
 
 
 def _windows_of(docs: DataFrame, id_col: str, text_col: str, names: tuple[str, str, str], marks=None) -> DataFrame:
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind_of_id = docs.schema[id_col].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, part in chunks(batch.column(1)):
-                text, place, hashes, slots = _template_windows(part, marks.value if marks else None)
-                yield pa.record_batch(
-                    [batch.column(0).slice(a, b - a).take(pa.array(text)), pa.array(place), pa.array(hashes), pa.array(slots, pa.list_(pa.int64()))],
-                    [names[0], names[1], "window", names[2]],
-                )
+                ids = batch.column(0).slice(a, b - a)
+                for text, place, hashes, kind, slots in _template_windows(part, marks.value if marks else None):
+                    yield pa.record_batch(
+                        [ids.take(pa.array(text)), pa.array(place), pa.array(hashes), pa.array(np.full(len(text), kind)), slots],
+                        [names[0], names[1], "window", "kind", names[2]],
+                    )
 
     rows = docs.select(id_col, text_col).where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    return rows.mapInArrow(find, f"{names[0]} {kind}, {names[1]} bigint, window bigint, {names[2]} array<bigint>")
+    return rows.mapInArrow(find, f"{names[0]} {kind_of_id}, {names[1]} bigint, window bigint, kind bigint, {names[2]} array<bigint>")
 
 
 def find_benchmark_items(
@@ -98,8 +129,8 @@ def find_benchmark_items(
 
     needed = items.groupBy("item").agg(F.least(F.countDistinct("item_place"), F.lit(LEAST_WINDOWS)).alias("needed"))
     items = stage(items.join(needed, "item"), "items")
-    found = _windows_of(docs, id_col, text_col, ("doc", "place", "slots"), shared).join(hint_if_small(items, 200), "window")
-    passages = found.withColumn("offset", F.col("place") - F.col("item_place")).groupBy("doc", "item", "offset", "needed").agg(
+    found = _windows_of(docs, id_col, text_col, ("doc", "place", "slots"), shared).join(hint_if_small(items, 200), ["window", "kind"])
+    passages = found.withColumn("offset", F.col("place") - F.col("item_place")).groupBy("doc", "item", "offset", "kind", "needed").agg(
         F.countDistinct("item_place").alias("windows"),
         F.size(F.collect_set(F.when(F.col("item_slots") == F.col("slots"), F.col("item_place")))).alias("copied"),
         F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))).alias("pairs"),  # at most one entry for each window of the item
@@ -107,11 +138,15 @@ def find_benchmark_items(
     pairs = F.array_distinct("pairs")
     consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_slots"])))
     differs = F.exists("pairs", lambda p: p["item_slots"] != p["slots"])
-    judged = passages.select("doc", "item", "needed", F.when(consistent, F.col("windows")).otherwise(F.col("copied")).alias("length"), (consistent & differs).alias("differs"))
+    length = F.when(consistent, F.col("windows")).otherwise(F.col("copied"))
+    # of the kinds of template, the one that finds most of a passage tells whether it is changed
+    longest = F.max(F.struct(length.alias("length"), (~consistent | ~differs).alias("same")))
     return (
-        judged.where("length >= needed")
+        passages.where(length >= F.col("needed"))
+        .groupBy("doc", "item", "offset")
+        .agg(longest.alias("p"))
         .groupBy("doc", "item")
-        .agg((F.max("length") + WINDOW - 1).alias("words"), F.bool_and("differs").alias("changed"))
+        .agg((F.max("p.length") + WINDOW - 1).alias("words"), (~F.bool_or("p.same")).alias("changed"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "words", "changed")
     )
 

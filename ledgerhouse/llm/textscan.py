@@ -84,9 +84,10 @@ class Words:
     def prefixes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Which words have at least ``length`` characters, and the hashes of their first ``length``."""
         which = np.flatnonzero(self.ends - self.starts >= length)
-        return which, self._hash(self.starts[which], self.starts[which] + length)
+        return which, self.hash(self.starts[which], self.starts[which] + length)
 
-    def _hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the characters from each start up to its end, in lower case."""
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
@@ -100,7 +101,7 @@ def scan(texts: list[str]) -> Words:
     sums = np.zeros(len(chars) + 1, np.uint64)
     np.cumsum((_small_letters()[chars] + np.uint64(1)) * up[:-1], out=sums[1:])
     found = Words(np.empty(0), np.searchsorted(starts, offsets), starts, ends, chars, sums, down)
-    found.hashes = found._hash(starts, ends)
+    found.hashes = found.hash(starts, ends)
     return found
 
 
@@ -118,6 +119,14 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, int, list[str]]]:
         begin = end
 
 
+def runs(values: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` numbers in a row, whatever texts they belong to."""
+    up, down = _powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mix(values) * up[:-1], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: max(0, len(values) + 1 - size)])
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and where those of each text begin.
 

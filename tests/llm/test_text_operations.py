@@ -127,6 +127,23 @@ def test_benchmark_passages(spark, text, expected):
     assert decontaminate.drop_contaminated(docs, items).count() == 2 - bool(expected)
 
 
+def _found(spark, items, docs):
+    """Which items each document holds; both are lists of texts."""
+    table = lambda texts, name: spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string")
+    found = decontaminate.find_benchmark_items(table(docs, "doc_id"), table(items, "item_id")).collect()
+    return {(r.doc_id, r.item_id): (r.words, r.changed) for r in found}
+
+
+def test_benchmark_items_with_other_names_numbers_and_case(spark):
+    tom = "Tom has 3 red apples in his bag. Tom eats 2 of them after school. Tom gives 1 to his little sister."
+    rent = "the yearly rent of the old house rose by 900 since the new owner moved in with family"
+    german = "Gestern hat der alte Lehrer dem neuen Kind in der Schule ein Buch und einen Stift aus Holz gegeben"
+    docs = [tom.replace("Tom", "Ann"), rent.replace("900", "1,200"), rent.replace("900", "2.5"), german.lower(), tom.upper()]
+    assert _found(spark, [tom, rent, german], docs) == {
+        (0, 0): (22, True), (1, 1): (18, True), (2, 1): (18, True), (3, 2): (19, False), (4, 0): (22, False)
+    }
+
+
 def test_routing_repeats_as_little_as_possible():
     assert mixing.route([(("a", "b"), 10), (("a",), 10)], {"a": 10, "b": 10}) == [{"a": 0, "b": 10}, {"a": 10}]
     flow = mixing.route([(("a", "b"), 10), (("a",), 4)], {"a": 12, "b": 9})
