@@ -22,9 +22,9 @@ from ledgerhouse.llm.staging import hint_if_small, stage
 from ledgerhouse.llm.textscan import Words, chunks, class_table, mix, runs, scan
 
 WINDOW = 8
-#: A window tells something only with so many words that are no placeholders.
+#: Windows with fewer words that are no placeholders are found only as copies, slot for slot.
 LEAST_PLAIN = 5
-#: Windows in a row that make a passage: 13 words. An item that has fewer must match as a whole.
+#: Windows that make a passage: 13 words in a row. An item that has fewer must match as a whole.
 LEAST_WINDOWS = 6
 #: Windows of documents are first looked up in a table of so many marks, whatever the size of the benchmark.
 MARKS = 1 << 22
@@ -68,47 +68,56 @@ def templates(words: Words) -> list[np.ndarray]:
     return [np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], words.hashes) for name in names]
 
 
-def _template_windows(texts: list[str], marks: np.ndarray | None) -> Iterator[tuple]:
-    """For each kind of template: text number, place, hash and slot values of each telling window; with ``marks``, only of those marked."""
+def _template_windows(texts: list[str], sizes: list[int] | None, marks: np.ndarray | None) -> Iterator[tuple]:
+    """For each kind of template: text number, place, hash, size and slot values of the windows.
+
+    Those of items have eight words, or all words of a shorter item. Those of documents have
+    each of ``sizes`` and are only the ones marked.
+    """
     words = join_numbers(scan(texts))
     text, length = words.texts(), np.diff(words.first)
     place = np.arange(len(text)) - words.first[text]
-    typings = templates(words)
-    for size in range(1, WINDOW + 1):
-        # a text with fewer words has one window: all its words
-        begins = np.flatnonzero((place + size <= length[text]) & (np.minimum(length[text], WINDOW) == size))
-        if not len(begins):
+    typings = [(typed, np.concatenate([[0], np.cumsum(typed <= _UNIT)])) for typed in templates(words)]
+    for size in sizes or range(1, WINDOW + 1):
+        fits = place + size <= length[text]
+        at_all = np.flatnonzero(fits if sizes else fits & (np.minimum(length[text], WINDOW) == size))
+        if not len(at_all):
             continue
-        for kind, typed in enumerate(typings):
-            slots = np.flatnonzero(typed <= _UNIT)
-            before = np.concatenate([[0], np.cumsum(typed <= _UNIT)])
-            at = begins[size - (before[begins + size] - before[begins]) >= min(LEAST_PLAIN, size)]
-            hashes = mix(runs(typed, size)[at] + np.uint64(kind))
-            if marks is not None:
-                keep = marks[hashes & np.uint64(MARKS - 1)]
+        copies = runs(words.hashes, size)[at_all]
+        for kind, (typed, before) in enumerate(typings):
+            at, hashes = at_all, runs(typed, size)[at_all] + np.uint64(kind)
+            # a window of little more than placeholders is found only with the same values in them
+            telling = size - (before[at + size] - before[at]) >= min(LEAST_PLAIN, size)
+            hashes = mix(np.where(telling, hashes, mix(hashes) + copies))
+            if sizes:
+                keep = np.flatnonzero(marks[hashes & np.uint64(MARKS - 1)])
+                if size < WINDOW:  # a short item is one window, so that its first copy in a text is enough
+                    seen = mix(mix(hashes[keep] + copies[keep]) + text[at[keep]].astype(np.uint64))
+                    keep = keep[np.unique(seen, return_index=True)[1]]
                 at, hashes = at[keep], hashes[keep]
             if len(at):
+                slots = np.flatnonzero(typed <= _UNIT)
                 ends = np.concatenate([[0], np.cumsum(before[at + size] - before[at])])
                 inside = np.arange(ends[-1]) + np.repeat(before[at] - ends[:-1], np.diff(ends))
                 values = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words.hashes[slots[inside]].view(np.int64)))
-                yield text[at], place[at], hashes.view(np.int64), kind, values
+                yield text[at], place[at], hashes.view(np.int64), kind, size, values
 
 
-def _windows_of(docs: DataFrame, id_col: str, text_col: str, names: tuple[str, str, str], marks=None) -> DataFrame:
+def _windows_of(docs: DataFrame, id_col: str, text_col: str, names: tuple[str, str, str], sizes=None, marks=None) -> DataFrame:
     kind_of_id = docs.schema[id_col].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, part in chunks(batch.column(1)):
                 ids = batch.column(0).slice(a, b - a)
-                for text, place, hashes, kind, slots in _template_windows(part, marks.value if marks else None):
+                for text, place, hashes, kind, size, slots in _template_windows(part, sizes, marks.value if marks else None):
                     yield pa.record_batch(
-                        [ids.take(pa.array(text)), pa.array(place), pa.array(hashes), pa.array(np.full(len(text), kind)), slots],
-                        [names[0], names[1], "window", "kind", names[2]],
+                        [ids.take(pa.array(text)), pa.array(place), pa.array(hashes), *(pa.array(np.full(len(text), x)) for x in (kind, size)), slots],
+                        [names[0], names[1], "window", "kind", "size", names[2]],
                     )
 
     rows = docs.select(id_col, text_col).where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    return rows.mapInArrow(find, f"{names[0]} {kind_of_id}, {names[1]} bigint, window bigint, kind bigint, {names[2]} array<bigint>")
+    return rows.mapInArrow(find, f"{names[0]} {kind_of_id}, {names[1]} bigint, window bigint, kind bigint, size bigint, {names[2]} array<bigint>")
 
 
 def find_benchmark_items(
@@ -118,19 +127,20 @@ def find_benchmark_items(
 
     Columns: the document's id, the item's id, ``words`` (length of the longest passage found) and
     ``changed``, whether some number, name or unit differs from the item's in all such passages. Items of
-    fewer than eight words are found only where they are the whole document. Nulls in ids
+    fewer than eight words are found wherever all their words stand in a row. Nulls in ids
     or texts, and texts without words, match nothing; repeated rows change nothing.
     """
     items = stage(_windows_of(benchmark, item_col, item_text_col, ("item", "item_place", "item_slots")).distinct(), "items")
     marks = np.zeros(MARKS, bool)
     low = items.select((F.col("window").bitwiseAND(MARKS - 1)).alias("mark")).distinct()
     marks[low.toPandas()["mark"].to_numpy(np.int64)] = True
+    sizes = [r[0] for r in items.select("size").distinct().collect()] or [WINDOW]  # eight at most
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     needed = items.groupBy("item").agg(F.least(F.countDistinct("item_place"), F.lit(LEAST_WINDOWS)).alias("needed"))
     items = stage(items.join(needed, "item"), "items")
-    found = _windows_of(docs, id_col, text_col, ("doc", "place", "slots"), shared).join(hint_if_small(items, 200), ["window", "kind"])
-    passages = found.withColumn("offset", F.col("place") - F.col("item_place")).groupBy("doc", "item", "offset", "kind", "needed").agg(
+    found = _windows_of(docs, id_col, text_col, ("doc", "place", "slots"), sizes, shared).join(hint_if_small(items, 200), ["window", "kind", "size"])
+    passages = found.withColumn("offset", F.col("place") - F.col("item_place")).groupBy("doc", "item", "offset", "kind", "size", "needed").agg(
         F.countDistinct("item_place").alias("windows"),
         F.size(F.collect_set(F.when(F.col("item_slots") == F.col("slots"), F.col("item_place")))).alias("copied"),
         F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))).alias("pairs"),  # at most one entry for each window of the item
@@ -140,13 +150,13 @@ def find_benchmark_items(
     differs = F.exists("pairs", lambda p: p["item_slots"] != p["slots"])
     length = F.when(consistent, F.col("windows")).otherwise(F.col("copied"))
     # of the kinds of template, the one that finds most of a passage tells whether it is changed
-    longest = F.max(F.struct(length.alias("length"), (~consistent | ~differs).alias("same")))
+    longest = F.max(F.struct((length + F.col("size") - 1).alias("words"), (~consistent | ~differs).alias("same")))
     return (
         passages.where(length >= F.col("needed"))
         .groupBy("doc", "item", "offset")
         .agg(longest.alias("p"))
         .groupBy("doc", "item")
-        .agg((F.max("p.length") + WINDOW - 1).alias("words"), (~F.bool_or("p.same")).alias("changed"))
+        .agg(F.max("p.words").alias("words"), (~F.bool_or("p.same")).alias("changed"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "words", "changed")
     )
 

@@ -144,6 +144,15 @@ def test_benchmark_items_with_other_names_numbers_and_case(spark):
     }
 
 
+def test_benchmark_items_of_numbers_and_short_ones(spark):
+    series, names = "3 5 8 13 21 34 55 89 144 233 377 610 987 1597", "Anna Ben Carl Dora Emil Frida Gustav Hanna Ivo Jana"
+    short, phrase = "Who wrote this old play?", "the quick brown fox jumps over a fence"
+    docs = [f"So it goes: {series} and on.", series.replace("13", "14"), f"They met {names.lower()} there.", f"Asked again: {short} Nobody knew, so: {short}", f"Here {phrase} again."]
+    assert _found(spark, [series, names, short, f"{phrase} {series}"], docs) == {
+        (0, 0): (14, False), (0, 3): (14, False), (2, 1): (10, False), (3, 2): (5, False)
+    }
+
+
 def test_routing_repeats_as_little_as_possible():
     assert mixing.route([(("a", "b"), 10), (("a",), 10)], {"a": 10, "b": 10}) == [{"a": 0, "b": 10}, {"a": 10}]
     flow = mixing.route([(("a", "b"), 10), (("a",), 4)], {"a": 12, "b": 9})
