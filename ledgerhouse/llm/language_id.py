@@ -159,7 +159,11 @@ def drop_unknown_languages(docs: DataFrame, least_score: float = 0.5, id_col: st
     """The rows of ``docs`` whose text is in a language that the rows themselves teach, with the same columns.
 
     A document goes if its text is null, has no letter, or fits no language with a probability of ``least_score``.
+    If no row has both a text and a language, nothing can be learnt: then only texts that are null or have no letter go.
     """
-    found = predict_languages(docs, train_language_model(docs, id_col, text_col, lang_col), id_col, text_col)
+    model = train_language_model(docs, id_col, text_col, lang_col)
+    if model is None:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    found = predict_languages(docs, model, id_col, text_col)
     rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(id_col).distinct()
     return docs.join(hint_if_small(stage(rejected, "rejected"), 16), id_col, "left_anti").select(docs.columns)

@@ -187,6 +187,11 @@ def test_language_of_held_out_texts(spark):
     assert all((found[i].lang_pred, found[i].score) == ("und", 0) for i in (900, 901, 902))
 
 
+def test_texts_without_any_known_language_stay(spark):
+    rows = [(1, "some text", None, "s"), (2, "été", None, "s"), (3, "12 ?!", None, "s"), (4, None, None, "s"), (5, "", None, "s")]
+    assert sorted(r.doc_id for r in language_id.drop_unknown_languages(spark.createDataFrame(rows, DOCS)).collect()) == [1, 2]
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Abuse is a listed word or one of an invented kind that only labels show."""
     r = random.Random(4)
