@@ -104,6 +104,15 @@ def test_boilerplate_lines(spark):
     assert all(texts[200 + i] == body(7) for i in range(5))  # copies of one page stay whole
 
 
+def test_short_pages_lose_a_long_menu_and_copies_stay_whole(spark):
+    menu = "\n".join(" ".join(_words(50 + i, 8)) for i in range(12))
+    article = [" ".join(_words(80 + i, 12)) for i in range(10)]
+    edited = lambda i: "\n".join(" ".join(_changed(line.split(), {i} if n == i else ())) for n, line in enumerate(article))
+    rows = [(i, f"{menu}\nnews of day {i}", "en", "a") for i in range(20)] + [(100 + i, edited(i), "en", "a") for i in range(6)]
+    texts = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert texts == {i: f"news of day {i}" for i in range(20)} | {100 + i: edited(i) for i in range(6)}
+
+
 ITEM = "Anna has 12 apples and gives 5 km of the apples to Peter before she walks 12 miles home again"
 
 
