@@ -45,6 +45,27 @@ def address(url: Column) -> Column:
     return F.when(host_of(url) != "", F.concat(host_of(url), F.regexp_replace(path_of(url), "/$", ""), query))
 
 
+def resolve(target: Column, url: Column) -> Column:
+    """The full URL of a link to ``target`` on the page ``url``, its path without ``.`` and ``..``."""
+    root = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.concat(root, F.regexp_replace(path_of(url), r"[^/]*$", ""))
+    full = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(root, target))
+        .when(target.startswith("?"), F.concat(root, path_of(url), target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(url, r"^[^#]*", 0), target))
+        .otherwise(F.concat(folder, F.when(folder == root, "/").otherwise(""), target))
+    )
+    steps = F.split(F.regexp_replace(path_of(full), r"(/\.\.?)$", "$1/"), "/", -1)
+    walk = lambda done, x: (
+        F.when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(x == ".", done).otherwise(F.concat(done, F.array(x)))
+    )
+    path = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
+    ends = [F.regexp_extract(full, pattern, 1) for pattern in (r"(?s)^(.*?://[^/?#]*)", r"(?s)^[^?#]*(.*)$")]
+    return F.when(path_of(full).rlike(r"/\.\.?(/|$)"), F.concat(ends[0], path, ends[1])).otherwise(full)
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Canonical links and refresh redirects that pages declare: ``url`` and ``target``, both full URLs."""
     url, html = F.col(url_col), F.col(html_col)
@@ -53,8 +74,7 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
         F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1),
     )
     links = pages.select(url.alias("url"), F.explode(found).alias("target")).where("target <> ''")
-    root = F.regexp_extract("url", r"^(.*?://[^/?#]*)", 1)
-    return links.withColumn("target", F.when(F.col("target").rlike("^/[^/]"), F.concat(root, "target")).otherwise(F.col("target")))
+    return links.withColumn("target", resolve(F.col("target"), F.col("url")))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

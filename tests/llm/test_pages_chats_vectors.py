@@ -88,6 +88,15 @@ def test_links_that_pages_declare(spark):
     assert sorted(tuple(r) for r in url_filter.page_links(pages).collect()) == [("http://a.org/x/y", "http://a.org/c"), ("http://a.org/x/y", "http://b.org/z")]
 
 
+def test_link_targets_resolve_against_their_page(spark):
+    expected = {
+        "//B.org/z": "http://B.org/z", "page.html": "http://a.org/x/page.html", "../w?p=../1": "http://a.org/w?p=../1", "?p=1": "http://a.org/x/y?p=1",
+        "/": "http://a.org/", "./": "http://a.org/x/", "../../..": "http://a.org/", "https://c.org/d": "https://c.org/d", "#top": "http://a.org/x/y?q=/1#top",
+    }
+    pages = spark.createDataFrame([("http://a.org/x/y?q=/1", f'<link rel="canonical" href="{t}">') for t in expected] + [("http://a.org", '<link rel=canonical href=p>')], "url string, html string")
+    assert sorted(r.target for r in url_filter.page_links(pages).collect()) == sorted([*expected.values(), "http://a.org/p"])
+
+
 def test_search_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "BLOCK", 300)
     monkeypatch.setattr(topk_search, "QUERY_BLOCK", 20)
