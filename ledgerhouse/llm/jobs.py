@@ -5,10 +5,12 @@ Each takes (spark, source_dir), reads ``<source_dir>/<table>.parquet`` and retur
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm import decontaminate, language_id, line_dedup, mixing, near_dedup, topk_search, toxicity, url_filter, warc
+from ledgerhouse.llm import decontaminate, language_id, line_dedup, mixing, near_dedup, piece_tokens, topk_search, toxicity, url_filter, warc
 from ledgerhouse.llm.staging import new_folder
 
 #: Sites to leave out, and parts of them to keep.
@@ -88,3 +90,12 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mix.documents.join(sources, F.col("sources")[0].eqNullSafe(F.col("source"))).select(
         "doc_id", "size", "source_size", "target", "taken"
     )
+
+
+def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document with the SentencePiece model in ``TOKENIZER_DIR`` and decode it; digests of both."""
+    model = piece_tokens.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = piece_tokens.encode_texts(_table(spark, source_dir, "documents").select("doc_id", "text"), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    encoded = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"))
+    return piece_tokens.decode_ids(encoded, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
