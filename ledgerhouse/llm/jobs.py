@@ -5,12 +5,13 @@ Each takes (spark, source_dir), reads ``<source_dir>/<table>.parquet`` and retur
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm import decontaminate, language_id, line_dedup, mixing, near_dedup, piece_tokens, topk_search, toxicity, url_filter, warc
+from ledgerhouse.llm import centroids, decontaminate, language_id, line_dedup, mixing, near_dedup, piece_tokens, topk_search, toxicity, url_filter, warc
 from ledgerhouse.llm.staging import new_folder
 
 #: Sites to leave out, and parts of them to keep.
@@ -31,6 +32,10 @@ def _fold(of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of
 
 
+def _finite(vector: str) -> Column:
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from labels outside the held-out quarter."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
@@ -54,8 +59,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others, in steps of 1/256."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = _table(spark, source_dir, "embeddings").where(finite)
+    vectors = _table(spark, source_dir, "embeddings").where(_finite("embedding"))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return topk_search.top_k(vectors.select("vec_id", whole.alias("embedding")), F.col("vec_id") % 50 == 0, 5)
 
@@ -99,3 +103,16 @@ def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     encoded = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"))
     return piece_tokens.decode_ids(encoded, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every vector of 64 components, in steps of 1/64."""
+    vectors = _table(spark, source_dir, "embeddings").where((F.size("embedding") == 64) & _finite("embedding"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.cluster_vectors(vectors.select("vec_id", whole.alias("embedding")), 16, 3, order)
+    total = sum(found.inertia)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    about = [(j, inertia, total, digest) for j, (inertia, digest) in enumerate(zip(found.inertia, digests))]
+    about = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.vectors.drop("computed").join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", *about.columns[1:])
