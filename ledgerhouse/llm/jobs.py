@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm import centroids, decontaminate, language_id, line_dedup, mixing, near_dedup, piece_tokens, topk_search, toxicity, url_filter, warc
+from ledgerhouse.llm import centroids, collocations, decontaminate, language_id, line_dedup, mixing, near_dedup, piece_tokens, topk_search, toxicity, url_filter, warc
 from ledgerhouse.llm.staging import new_folder
 
 #: Sites to leave out, and parts of them to keep.
@@ -116,3 +116,9 @@ def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     about = [(j, inertia, total, digest) for j, (inertia, digest) in enumerate(zip(found.inertia, digests))]
     about = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.vectors.drop("computed").join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", *about.columns[1:])
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most rarely occur apart."""
+    found = collocations.find_collocations(_table(spark, source_dir, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))

@@ -119,6 +119,14 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, int, list[str]]]:
         begin = end
 
 
+def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the numbers from each start up to its end. Equal spans have equal hashes in every task."""
+    up, down = _powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def runs(values: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` numbers in a row, whatever texts they belong to."""
     up, down = _powers(len(values) + 1)
