@@ -8,14 +8,13 @@ the longest piece that starts at each place, found by one Aho-Corasick pass; a p
 its left neighbour gives way to a shorter one, and places from which no cover
 succeeded are marked so that they are tried once.
 
-Pieces never reach over a space into the next word, so words are encoded one by one and
-those seen before are looked up.
+No piece reaches over a space into the next word or joins letters with other characters, so a text is encoded in
+such parts, and parts seen before are looked up.
 """
 
 from __future__ import annotations
 
 import codecs
-import re
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,16 +23,17 @@ from itertools import chain, groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.textscan import chunks
 
 SPACE = "▁"
-#: Words with their spaces before them, in a text whose spaces are marked.
-_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Encoded words that a worker keeps, and the longest of them.
-KEPT_WORDS = 300_000
+#: Parts of a text whose spaces are marked: letters or other characters, with the spaces before them.
+_PARTS = regex.compile(rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+")
+#: Encoded parts of texts that a worker keeps, and the longest of them.
+KEPT_PARTS = 300_000
 KEPT_CHARS = 64
 KEPT_PAIRS = 500_000
 NEVER = float("-inf")
@@ -71,17 +71,17 @@ def load_model(path: str) -> PieceModel:
 
 
 class _Known(dict):
-    """Encoded words; a missing one is encoded. Long words aren't kept, and a full table starts anew."""
+    """Encoded parts of texts; a missing one is encoded. Long ones aren't kept, and a full table starts anew."""
 
     def __init__(self, encode):
         self.encode = encode
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = self.encode(word)
-        if len(word) <= KEPT_CHARS:
-            if len(self) >= KEPT_WORDS:
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        found = self.encode(part)
+        if len(part) <= KEPT_CHARS:
+            if len(self) >= KEPT_PARTS:
                 self.clear()
-            self[word] = found
+            self[part] = found
         return found
 
 
@@ -100,18 +100,19 @@ class Encoder:
         words = [p for p in self.ids if p.strip(SPACE)]
         joined = [self.scores[self.ids[p]] for p in words if len(p) > 1]
         lowest = max((self.scores[self.ids[SPACE * n]] for n in self.spaces if n > 1), default=float("-inf"))
-        if any(SPACE in p[1:] for p in words) or len(set(joined)) < len(joined) or min(joined, default=0) <= lowest:
-            raise ValueError("pieces reach over spaces, or share a score")
+        if any(_PARTS.fullmatch(p) is None for p in words) or len(set(joined)) < len(joined) or min(joined, default=0) <= lowest:
+            raise ValueError("pieces reach over the parts of a text, or share a score")
         self.alphabet = {p for p in self.ids if len(p) == 1}
         self.left_edges, self.right_edges = {}, {}
         reached = [p for p in [SPACE, *words] if set(p) <= self.alphabet and self.keep_edges(p)]
-        self.backwards = ahocorasick.Automaton()
+        matches = ahocorasick.Automaton()
         for p in reached:
-            self.backwards.add_word(p[::-1], p)
-        self.backwards.make_automaton()
-        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if self.backwards.exists(p[:n][::-1])), None) for p in reached}
+            matches.add_word(p, p)
+        matches.make_automaton()
+        self.longest_matches = matches.iter_long
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if matches.exists(p[:n])), None) for p in reached}
         self.fits = lru_cache(KEPT_PAIRS)(self.stay_apart)
-        self.known = _Known(self.word)
+        self.known = _Known(self.part)
         surface = {"control": lambda p: b"", "unknown": lambda p: model.unknown_text.encode(), "byte": lambda p: bytes([int(p[1:-1], 16)])}
         self.surfaces = [surface.get(kind, lambda p: p.replace(SPACE, " ").encode())(p) for p, kind in zip(model.pieces, model.kinds)]
         self.words = set(self.ids.values())
@@ -155,26 +156,34 @@ class Encoder:
     def cover(self, text: str) -> list[str]:
         """The pieces of a text of known characters."""
         size = len(text)
-        # read backwards, a match ends where its piece starts; the first match of each place is its longest
-        longest = dict(reversed([*self.backwards.iter(text[::-1])]))
+        longest: list[str | None] = [None] * size
         failed = bytearray(size // 8 + 1)
         found: list[str] = []
         shorter, fits = self.shorter, self.fits
-        at, piece = 0, longest[size - 1]
-        while True:
-            end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not found or fits(found[-1], piece)):
-                found.append(piece)
-                if end == size:
-                    return found
-                at, piece = end, longest[size - 1 - end]
-                continue
-            piece = shorter[piece]
-            while piece is None:  # nothing fits here: take back the piece before, and don't come here again
-                failed[at >> 3] |= 1 << (at & 7)
-                last = found.pop()
-                at -= len(last)
-                piece = shorter[last]
+        at = 0
+        while at < size:
+            piece = longest[at]
+            if piece is None:
+                start = at
+                for last, piece in self.longest_matches(text, at):
+                    if longest[start] is not None:
+                        break
+                    longest[start] = piece
+                    start = last + 1
+                piece = longest[at]
+            while True:
+                end = at + len(piece)
+                if not failed[end >> 3] >> (end & 7) & 1 and (not found or fits(found[-1], piece)):
+                    break
+                piece = shorter[piece]
+                while piece is None:  # nothing fits here: take back the piece before, and don't come here again
+                    failed[at >> 3] |= 1 << (at & 7)
+                    last = found.pop()
+                    at -= len(last)
+                    piece = shorter[last]
+            found.append(piece)
+            at = end
+        return found
 
     def space_run(self, count: int) -> list[int]:
         """Ids of a run of spaces: neighbours merge from the left whenever the vocabulary has their joined length."""
@@ -185,25 +194,29 @@ class Encoder:
                 parts[-2:] = [parts[-2] + parts[-1]]
         return [self.ids[SPACE * n] for n in parts]
 
-    def word(self, text: str) -> tuple[int, ...]:
-        """Ids of a word and the spaces before it."""
+    def part(self, text: str) -> tuple[int, ...]:
+        """Ids of a part of a text."""
         bare = text.lstrip(SPACE)
-        spaces, word = len(text) - len(bare), SPACE + bare
+        spaces = len(text) - len(bare)
+        if spaces > 1 or not bare:
+            # runs of spaces merge last: the word takes one if it can
+            ids = self.part(SPACE + bare) if bare else (self.ids[SPACE],)
+            alone = ids[0] == self.ids[SPACE]
+            return (*self.space_run(spaces - 1 + alone), *ids[alone:])
+        if self.alphabet.issuperset(text):
+            return tuple(map(self.ids.__getitem__, self.cover(text)))
         ids = []
-        for known, run in [(True, word)] if self.alphabet.issuperset(word) else groupby(word, self.alphabet.__contains__):
-            if known:
-                ids += [self.ids[p] for p in self.cover("".join(run))]
-            else:
-                ids += [self.bytes[b] for b in "".join(run).encode()]
-        alone = ids[0] == self.ids[SPACE]
-        return (*self.space_run(spaces - 1 + alone), *ids[alone:])
+        for known, run in groupby(text, self.alphabet.__contains__):
+            run = "".join(run)
+            ids += map(self.ids.__getitem__, self.cover(run)) if known else map(self.bytes.__getitem__, run.encode())
+        return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; none for an empty one."""
         if not text:
             return []
         marked = SPACE + text.replace(" ", SPACE)
-        return list(chain.from_iterable(map(self.known.__getitem__, _WORDS.findall(marked))))
+        return list(chain.from_iterable(map(self.known.__getitem__, _PARTS.findall(marked))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of any ids. Bytes that form no character become U+FFFD, one each."""
@@ -244,7 +257,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", ids
                 ends.append(len(ids))
         return _lists(ids, ends)
 
-    return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>")(F.col(text_col).cast("string")))
+    # not repeated for each use of the column
+    return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>").asNondeterministic()(F.col(text_col).cast("string")))
 
 
 def decode_ids(docs: DataFrame, model: PieceModel, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

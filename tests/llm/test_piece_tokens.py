@@ -52,7 +52,7 @@ def test_any_ids_decode_as_in_the_library(encoder, library, ids):
 
 
 def test_words_stay_right_after_the_table_of_words_is_full(monkeypatch, encoder, library):
-    monkeypatch.setattr("ledgerhouse.llm.piece_tokens.KEPT_WORDS", 3)
+    monkeypatch.setattr("ledgerhouse.llm.piece_tokens.KEPT_PARTS", 3)
     text = "one two three four five six one two three four"
     assert encoder.encode(text) == library.encode(text)
 
