@@ -32,7 +32,7 @@ GAPS = b" \t"
 BLOCK_BYTES = 1 << 20
 #: Hashes or phrases that a task holds before it passes their counts on.
 HELD_HASHES = 1 << 21
-HELD_PHRASES = 400_000
+HELD_PHRASES = 1_000_000
 #: Largest filter of frequent phrases sent to every executor, in bits. A fuller filter lets more phrases through to the exact count.
 FILTER_BITS = 1 << 30
 #: Phrases in a range of a stream.
@@ -92,22 +92,24 @@ def blocks(texts: pa.Array, groups: np.ndarray) -> Iterator[Block]:
 
 
 class Filter:
-    """Hashes that may be frequent: all that are, and some others."""
+    """Hashes that may be frequent: all that are, and about one in 250 others. Each sets two bits."""
 
     def __init__(self, frequent: DataFrame):
         """From a table with a column ``h``."""
-        self.shift = 64 - min(max(20, (16 * frequent.count()).bit_length()), FILTER_BITS.bit_length() - 1)
-        at = F.shiftrightunsigned("h", self.shift) + 1
-        parts = frequent.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-        size = 1 << (64 - self.shift)
-        bits = np.zeros(size // 8, np.uint8)
+        self.width = min(max(20, (32 * frequent.count()).bit_length()), FILTER_BITS.bit_length() - 1)
+        at = F.explode(F.array(F.shiftrightunsigned("h", 64 - self.width), F.col("h").bitwiseAND(F.lit((1 << self.width) - 1)))) + 1
+        bits = frequent.select(at.alias("at"))
+        parts = bits.groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+        joined = np.zeros((1 << self.width) // 8, np.uint8)
         for r in parts.toLocalIterator():
-            bits[(r.part - 1) * 4096 : r.part * 4096] = np.frombuffer(r.bits, np.uint8)
-        self.bits = frequent.sparkSession.sparkContext.broadcast(bits)
+            joined[(r.part - 1) * 4096 : r.part * 4096] = np.frombuffer(r.bits, np.uint8)
+        self.bits = frequent.sparkSession.sparkContext.broadcast(joined)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        at = hashes >> np.uint64(self.shift)
-        return (self.bits.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        found = np.ones(len(hashes), np.uint8)
+        for at in hashes >> np.uint64(64 - self.width), hashes & np.uint64((1 << self.width) - 1):
+            found &= self.bits.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)
+        return found.astype(bool)
 
 
 def _hashes(block: Block, words: int, at: np.ndarray) -> np.ndarray:
@@ -198,7 +200,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, text_col: str = "te
     texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("text <> ''")
     filters: dict[int, Filter] = {}
-    for lengths in [[1, 2], *([n] for n in range(3, longest))]:
+    for lengths in [[1, 2], *([n] for n in range(3, longest + 1))]:
         hashes = texts.mapInArrow(_count_hashes(lengths, filters), "h bigint, n bigint")
         frequent = stage(hashes.groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("h"), "phrase-hashes")
         filters |= dict.fromkeys(lengths, Filter(frequent))
