@@ -97,8 +97,8 @@ class Filter:
     def __init__(self, frequent: DataFrame):
         """From a table with a column ``h``."""
         self.width = min(max(20, (32 * frequent.count()).bit_length()), FILTER_BITS.bit_length() - 1)
-        at = F.explode(F.array(F.shiftrightunsigned("h", 64 - self.width), F.col("h").bitwiseAND(F.lit((1 << self.width) - 1)))) + 1
-        bits = frequent.select(at.alias("at"))
+        high, low = F.shiftrightunsigned("h", 64 - self.width), F.col("h").bitwiseAND(F.lit((1 << self.width) - 1))
+        bits = frequent.select(F.explode(F.array(high + 1, low + 1)).alias("at"))
         parts = bits.groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
         joined = np.zeros((1 << self.width) // 8, np.uint8)
         for r in parts.toLocalIterator():
