@@ -26,6 +26,8 @@ WINDOW = 8
 LEAST_PLAIN = 5
 #: Windows that make a passage: 13 words in a row. An item that has fewer must match as a whole.
 LEAST_WINDOWS = 6
+#: Items with fewer words are common phrases, found only where they are a whole line or text.
+LEAST_INSIDE = 5
 #: Windows of documents are first looked up in a table of so many marks, whatever the size of the benchmark.
 MARKS = 1 << 22
 
@@ -68,6 +70,14 @@ def templates(words: Words) -> list[np.ndarray]:
     return [np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], words.hashes) for name in names]
 
 
+def _alone(words: Words, size: int, text: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Whether the ``size`` words from each word on are all words of a line or of a text."""
+    line = np.concatenate([[-1], np.cumsum(words.chars == ord("\n"))[words.starts], [-1]])
+    begins, ends = line[1:-1] != line[:-2], line[1:-1] != line[2:]
+    last = np.minimum(np.arange(len(text)) + size - 1, len(text) - 1)
+    return begins & ends[last] & (line[1:-1] == line[1:-1][last]) | (length[text] == size)
+
+
 def _template_windows(texts: list[str], sizes: list[int] | None, marks: np.ndarray | None) -> Iterator[tuple]:
     """For each kind of template: text number, place, hash, size and slot values of the windows.
 
@@ -80,7 +90,11 @@ def _template_windows(texts: list[str], sizes: list[int] | None, marks: np.ndarr
     typings = [(typed, np.concatenate([[0], np.cumsum(typed <= _UNIT)])) for typed in templates(words)]
     for size in sizes or range(1, WINDOW + 1):
         fits = place + size <= length[text]
-        at_all = np.flatnonzero(fits if sizes else fits & (np.minimum(length[text], WINDOW) == size))
+        if not sizes:
+            fits &= np.minimum(length[text], WINDOW) == size
+        elif size < LEAST_INSIDE:
+            fits &= _alone(words, size, text, length)
+        at_all = np.flatnonzero(fits)
         if not len(at_all):
             continue
         copies = runs(words.hashes, size)[at_all]
@@ -127,7 +141,8 @@ def find_benchmark_items(
 
     Columns: the document's id, the item's id, ``words`` (length of the longest passage found) and
     ``changed``, whether some number, name or unit differs from the item's in all such passages. Items of
-    fewer than eight words are found wherever all their words stand in a row. Nulls in ids
+    fewer than eight words are found wherever all their words stand in a row, those of fewer than five only where
+    they are a line of their own or the whole text. Nulls in ids
     or texts, and texts without words, match nothing; repeated rows change nothing.
     """
     items = stage(_windows_of(benchmark, item_col, item_text_col, ("item", "item_place", "item_slots")).distinct(), "items")
