@@ -10,7 +10,7 @@ is bounded by the dimension's size rather than the fact's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions import metrics as M
@@ -70,9 +70,9 @@ def _kpi_columns(daily: DataFrame, order_col: str) -> DataFrame:
     )
 
 
-def daily_totals(fct: DataFrame) -> DataFrame:
-    """Per created day (NULL day included): status counts and GMV."""
-    return fct.groupBy(F.to_date("created_at").alias("date_day")).agg(*_status_counts(), M.gmv().alias("gmv_usd"))
+def daily_totals(fct: DataFrame, *more: Column) -> DataFrame:
+    """Per created day (NULL day included): status counts, GMV and `more` aggregates."""
+    return fct.groupBy(F.to_date("created_at").alias("date_day")).agg(*_status_counts(), M.gmv().alias("gmv_usd"), *more)
 
 
 def daily_kpi(fct: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ class TableStore:
         after it succeeded. With ``partition_by``, ``replace`` names the values of
         that column whose stored rows `df` replaces; rows of other values are
         added to what is stored. Without ``replace``, `df` is the whole table.
-        ``notes`` are kept in the record of such a table.
+        ``notes`` are kept in the table's record.
         ``small`` tables (marts, bounded by days, countries or
         statuses) are gathered into one file by a final shuffle, which keeps
         the work before it parallel; ``sort_by`` stores rows in that order
@@ -167,7 +167,7 @@ class TableStore:
             out = out.sortWithinPartitions(*sort_by) if small else out.orderBy(*sort_by)
         out.write.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
-        self._publish(layer, name, {"inputs": inputs, "rows": stored.count(), "path": path})
+        self._publish(layer, name, {"inputs": inputs, "rows": stored.count(), "path": path} | (notes or {}))
         return stored.orderBy(*sort_by) if sort_by else stored
 
     def _write_parts(self, df: DataFrame, layer: str, name: str, path: str, column: str, replace: Sequence | None, notes: dict) -> None:
