@@ -9,6 +9,7 @@ are reused, and changed files get a fresh warehouse.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions import metrics as M
 from ledgerhouse.operators.joins import lookup_join
-from ledgerhouse.plans import analytics, controls, fx, incremental, marts, quality, reports, silver
+from ledgerhouse.plans import activity, analytics, change_points, controls, drift, fx, incremental, marts, quality, reports, silver, user_history
 from ledgerhouse.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from ledgerhouse.session import shared_dir
 from ledgerhouse.sources import raw as raw_sources
@@ -470,3 +471,43 @@ def delivery_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     raw_sources.load_bronze(spark, source_dir, store)
     profiles = [quality.column_profile(store.read("raw", f"raw_{name}"), name) for name in raw_sources.SOURCES]
     return reduce(DataFrame.unionByName, profiles)
+
+
+# -- customers over time ------------------------------------------------------------------
+
+
+def user_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country and tier of every user as dated versions, from the recorded profile states."""
+    states = user_history.user_states(spark.read.parquet(f"{source_dir}/users_history.parquet"))
+    return user_history.user_versions(states, open_warehouse(spark, source_dir).silver_users())
+
+
+def vip_gmv_at_payment_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV by the tier that each customer had when paying, so that later changes don't rewrite past figures."""
+    wh = open_warehouse(spark, source_dir)
+    states = user_history.user_states(spark.read.parquet(f"{source_dir}/users_history.parquet"))
+    return user_history.vip_gmv_at_payment_time(wh.silver_payments(), states, wh.silver_currencies())
+
+
+def active_users_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users for every day, from stored daily summaries."""
+    wh = open_warehouse(spark, source_dir)
+    sketches = wh.table("mart", "daily_user_sketches", lambda: activity.daily_user_sketches(wh.silver_payments()))
+    return activity.active_users_rolling(sketches, wh.dim_date())
+
+
+# -- deliveries -------------------------------------------------------------------------------
+
+
+def delivery_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each week's payments are distributed differently from those of the week before."""
+    wh = open_warehouse(spark, source_dir)
+    weeks = wh.silver_payments().withColumn("delivery", F.to_date(F.date_trunc("week", "created_at"))).where("delivery is not null")
+    store = TableStore(spark, f"{warehouse_root(spark, source_dir, 'profiles')}-{uuid.uuid4().hex}")
+    return drift.drift_report(drift.record_deliveries(store, weeks, wh.silver_currencies()))
+
+
+def gmv_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a country's daily GMV moved to a lasting new level, with the mean of each level."""
+    wh = open_warehouse(spark, source_dir)
+    return change_points.gmv_change_points(wh.silver_payments(), wh.silver_currencies(), wh.dim_date())

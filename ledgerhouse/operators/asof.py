@@ -91,3 +91,26 @@ def asof_lookup(
         .otherwise(F.col("_last_value"))
         .alias(f"{prefix}{value}"),
     )
+
+
+def latest_state(events: DataFrame, states: DataFrame, key: str, event_time: str, state_time: str) -> DataFrame:
+    """Each event with the latest state of its key at or before its time: a struct ``state`` of the other columns of `states`.
+
+    `states` has one row for each key and time; rows without a time don't count. ``state`` is NULL where there is none, as it is for
+    events without a time. Both sides may be large. They are put in order for each key and day, and each day begins with the last
+    state of the days before, so a key with very many events or states is shared by as many tasks as it has days.
+    """
+    keys = [F.col(key).alias("_key"), F.to_date("_time").alias("_day")]
+    values = F.struct(*[c for c in states.columns if c not in (key, state_time)]).alias("state")
+    changes = states.withColumn("_time", F.col(state_time)).where("_time is not null").select(*keys, "_time", values)
+    dated = events.withColumn("_time", F.col(event_time))
+    days = dated.select(*keys).where("_day is not null").groupBy("_key", "_day").agg(F.lit(True).alias("_asked"))
+    last = changes.groupBy("_key", "_day").agg(F.max_by("state", "_time").alias("state"))
+    by_day = days.unionByName(last, allowMissingColumns=True).groupBy("_key", "_day").agg(F.max("_asked").alias("_asked"), F.max("state").alias("state"))
+    before = F.last("state", ignorenulls=True).over(Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    carried = by_day.withColumn("state", before).where("_asked and state is not null").select("_key", "_day", F.lit(None).cast("timestamp_ntz").alias("_time"), "state")
+    rows = dated.select(*keys, "_time", F.struct(*events.columns).alias("_event")).unionByName(changes.unionByName(carried), allowMissingColumns=True)
+    # an event without a time is alone: nothing is known of it
+    alone = F.when(F.col("_day").isNull(), F.struct("_event"))
+    in_order = Window.partitionBy("_key", "_day", alone).orderBy(F.col("_time").asc_nulls_first())
+    return rows.withColumn("state", F.last("state", ignorenulls=True).over(in_order)).where("_event is not null").select("_event.*", "state")

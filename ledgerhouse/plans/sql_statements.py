@@ -673,3 +673,40 @@ USER_RETENTION_COHORTS_SQL = "WITH " + SILVER_CTES + """
 SELECT g.cohort_week, CAST((g.week - g.cohort_week) // 7 AS INTEGER) AS weeks_since, cohort_users, coalesce(n, 0) AS active_users,
   round(coalesce(n, 0) * 10000.0::DOUBLE / cohort_users) / 10000 AS retention_rate
 FROM grid g LEFT JOIN active a ON a.cohort_week = g.cohort_week AND a.week = g.week"""
+
+
+VIP_GMV_AT_PAYMENT_TIME_SQL = "WITH " + SILVER_CTES + f"""
+, states AS (
+  SELECT user_id, {_ts('changed_at')} AS changed_at,
+    max(coalesce(CASE WHEN regexp_full_match(trim(vip_level), '[+-]?\\d+') THEN try_cast(trim(vip_level) AS INTEGER) END, 0)) AS vip_level
+  FROM users_history GROUP BY 1, 2
+), rates AS (SELECT currency_code, max(to_usd_rate) AS rate FROM silver_currencies GROUP BY 1
+), paid AS (
+  SELECT user_id, created_at, CASE WHEN status = 'success' THEN round(CAST(amount AS DECIMAL(38,2)) * rate, 2) END AS usd
+  FROM silver_payments LEFT JOIN rates ON currency = currency_code
+)
+SELECT vip_level, count(DISTINCT p.user_id) AS paying_users, count(*) AS payments, CAST(coalesce(sum(usd), 0) AS DECIMAL(38,2)) AS gmv_usd
+FROM paid p ASOF LEFT JOIN (SELECT * FROM states WHERE changed_at IS NOT NULL) s ON p.user_id = s.user_id AND p.created_at >= s.changed_at
+GROUP BY 1"""
+
+USER_VERSIONS_SQL = "WITH " + SILVER_CTES + f"""
+, states AS (
+  SELECT user_id, {_ts('changed_at')} AS changed_at,
+    coalesce(CASE WHEN regexp_full_match(trim(vip_level), '[+-]?\\d+') THEN try_cast(trim(vip_level) AS INTEGER) END, 0) AS vip_level,
+    CASE WHEN country_code IS NULL OR trim(country_code) = '' THEN 'ZZ' ELSE upper(trim(country_code)) END AS country_code
+  FROM users_history
+), one AS (
+  SELECT * FROM states WHERE changed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, changed_at ORDER BY vip_level DESC, country_code DESC) = 1
+), changes AS (
+  SELECT * FROM one WINDOW w AS (PARTITION BY user_id ORDER BY changed_at)
+  QUALIFY lag(vip_level) OVER w IS DISTINCT FROM vip_level OR lag(country_code) OVER w IS DISTINCT FROM country_code
+), versions AS (
+  SELECT user_id, country_code, vip_level, changed_at FROM changes UNION ALL
+  SELECT user_id, country_code, vip_level, min(registered_at) OVER (PARTITION BY user_id) FROM silver_users
+  WHERE user_id NOT IN (SELECT user_id FROM one)
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY vip_level DESC, country_code DESC) = 1
+)
+SELECT user_id, country_code, vip_level, changed_at AS valid_from, lead(changed_at) OVER w AS valid_to,
+  lead(changed_at) OVER w IS NULL AS is_current, CAST(row_number() OVER w AS INTEGER) AS version
+FROM versions WINDOW w AS (PARTITION BY user_id ORDER BY changed_at)"""

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["payments", "users", "merchants", "currencies", "currency_rates", "refund_links"]
+TABLES = ["payments", "users", "merchants", "currencies", "currency_rates", "refund_links", "users_history"]
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
