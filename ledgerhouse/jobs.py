@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions import metrics as M
 from ledgerhouse.operators.joins import lookup_join
-from ledgerhouse.plans import activity, analytics, change_points, controls, drift, fx, incremental, marts, quality, reports, silver, user_history
+from ledgerhouse.plans import activity, analytics, change_points, controls, drift, fx, incremental, marts, quality, reports, risk_features, silver, user_history
 from ledgerhouse.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from ledgerhouse.session import shared_dir
 from ledgerhouse.sources import raw as raw_sources
@@ -511,3 +511,9 @@ def gmv_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days on which a country's daily GMV moved to a lasting new level, with the mean of each level."""
     wh = open_warehouse(spark, source_dir)
     return change_points.gmv_change_points(wh.silver_payments(), wh.silver_currencies(), wh.dim_date())
+
+
+def payment_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known about each payment's user and merchant just before it, stored as a feature table."""
+    wh = open_warehouse(spark, source_dir)
+    return wh.table("gold", "payment_history_features", lambda: risk_features.payment_history_features(wh.silver_payments()))

@@ -98,6 +98,22 @@ def read_silver(store: TableStore) -> DataFrame:
     return store.read(*SILVER).select(*silver.SILVER_PAYMENT_COLUMNS)
 
 
+def compact_payments(store: TableStore, target_bytes: int = 128 << 20, keep_seconds: float = 3600) -> DataFrame:
+    """Merge the small files of the stored silver payments and say what that did, in one row.
+
+    ``rows_changed`` compares the rows stored before and after. Files that this run wrote and replaced more than `keep_seconds` ago are
+    removed; newer ones stay for readers that began earlier.
+    """
+    before, files = read_silver(store), store.data_files(*SILVER)
+    store.compact(*SILVER, target_bytes)
+    after, now = read_silver(store), store.data_files(*SILVER)
+    changed = before.exceptAll(after).unionByName(after.exceptAll(before)).count()
+    store.remove_replaced(keep_seconds)
+    current = store.state(*SILVER)
+    row = (current["rows"], changed, len(files), len(now), sum(now), len(current.get("parts", [1])))
+    return store.spark.createDataFrame([row], "row_count long, rows_changed long, files_before long, files_after long, bytes_after long, parts long")
+
+
 def silver_schema(store: TableStore):
     empty = store.spark.createDataFrame([], ",".join(f"{c} string" for c in RAW_COLUMNS["payments"]))
     return silver.silver_payments(empty).schema

@@ -710,3 +710,18 @@ USER_VERSIONS_SQL = "WITH " + SILVER_CTES + f"""
 SELECT user_id, country_code, vip_level, changed_at AS valid_from, lead(changed_at) OVER w AS valid_to,
   lead(changed_at) OVER w IS NULL AS is_current, CAST(row_number() OVER w AS INTEGER) AS version
 FROM versions WINDOW w AS (PARTITION BY user_id ORDER BY changed_at)"""
+
+PAYMENT_HISTORY_FEATURES_SQL = "WITH " + SILVER_CTES + """
+, windows AS (
+  SELECT payment_id, created_at,
+    count(*) OVER u AS user_payments, count(*) FILTER (WHERE status = 'failed') OVER u AS user_failed, max(created_at) OVER u AS latest,
+    count(*) OVER m AS merchant_payments, count(*) FILTER (WHERE status = 'failed') OVER m AS merchant_failed
+  FROM silver_payments WHERE created_at IS NOT NULL
+  WINDOW u AS (PARTITION BY user_id ORDER BY created_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING),
+    m AS (PARTITION BY merchant_id ORDER BY created_at RANGE BETWEEN INTERVAL 604800 SECOND PRECEDING AND INTERVAL 1 SECOND PRECEDING)
+)
+SELECT payment_id, user_payments, user_failed, CAST(epoch(created_at - latest) AS BIGINT) AS seconds_since_last,
+  merchant_payments AS merchant_payments_7d,
+  CASE WHEN merchant_payments > 0 THEN round(merchant_failed * 10000.0::DOUBLE / merchant_payments) / 10000 END AS merchant_failure_rate_7d
+FROM windows
+UNION ALL SELECT payment_id, NULL, NULL, NULL, NULL, NULL FROM silver_payments WHERE created_at IS NULL"""

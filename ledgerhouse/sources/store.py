@@ -19,6 +19,7 @@ same code works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -42,6 +43,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
+        self._replaced: dict[str, float] = {}
 
     # -- file-system helpers -------------------------------------------------
     def _path(self, path: str):
@@ -105,7 +108,9 @@ class TableStore:
         return f"{self.root}/{layer}/{name}/v-none"
 
     def _new_version(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex[:16]}"
+        path = f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex[:16]}"
+        self._made.add(path)
+        return path
 
     def _state_path(self, layer: str, name: str) -> str:
         return f"{self.root}/_state/{layer}.{name}.json"
@@ -200,7 +205,54 @@ class TableStore:
         added = {"rows": current["rows"] + rows, "path": path, "schema": df.schema.jsonValue(), "parts": parts | {part: [[path, rows]]}}
         self._publish(layer, name, current | added)
 
+    def data_files(self, layer: str, name: str) -> list[int]:
+        """The sizes of the data files that a reader of the table uses now."""
+        return [size for folder in _folders(self.state(layer, name)) for size in self._sizes(folder)]
+
+    def _sizes(self, folder: str) -> list[int]:
+        return [size for path, size, _ in self.file_signature(folder) if path.endswith(".parquet")]
+
+    def compact(self, layer: str, name: str, target_bytes: int = 128 << 20) -> None:
+        """Merge the small files of a table written by partition into files of about `target_bytes`.
+
+        Only partitions that have more than one file, and more than two for each `target_bytes`, are written again, all in one job. The
+        new files become visible at once; readers that began earlier go on with the old ones. A compaction that stops, or during which
+        another job loads the table, changes nothing.
+        """
+        current = self.state(layer, name)
+        files = {}
+        for part, folders in current.get("parts", {}).items():
+            sizes = [size for folder, _ in folders for size in self._sizes(folder)]
+            if len(sizes) > 1 + 2 * sum(sizes) / target_bytes:
+                files[part] = max(1, sum(sizes) // target_bytes)
+        if not files:
+            return
+        path, schema = self._new_version(layer, name), T.StructType.fromJson(current["schema"])
+        merged = None
+        for part in files:
+            rows = self.spark.read.schema(schema).parquet(*[folder for folder, _ in current["parts"][part]])
+            rows = rows.select("*", F.lit(part).alias("_part"), F.floor(F.rand(1) * files[part]).alias("_file"))
+            merged = rows if merged is None else merged.unionByName(rows)
+        merged.repartition(sum(files.values()), "_part", "_file").drop("_file").write.partitionBy("_part").parquet(path)
+        parts = current["parts"] | {part: [[f"{path}/_part={part}", sum(n for _, n in current["parts"][part])]] for part in files}
+        if self.state(layer, name) == current:
+            self._publish(layer, name, current | {"path": path, "parts": parts})
+
+    def remove_replaced(self, older_than_seconds: float) -> int:
+        """Remove folders that this object wrote and that were replaced so long ago; returns how many.
+
+        Choose a time in which every reader that began before has finished. Folders of earlier runs are left to the storage's own rules.
+        """
+        due = [folder for folder, since in self._replaced.items() if time.monotonic() - since >= older_than_seconds]
+        for folder in due:
+            fs, p = self._path(folder)
+            fs.delete(p, True)
+            del self._replaced[folder]
+        return len(due)
+
     def _publish(self, layer: str, name: str, record: dict) -> None:
+        own = [f for f in _folders(self.state(layer, name)) if f in self._made or f.rpartition("/")[0] in self._made]
+        self._replaced |= {folder: time.monotonic() for folder in own if folder not in _folders(record)}
         self.write_text(self._state_path(layer, name), json.dumps({"state": "complete"} | record))
 
     def stage(self, df: DataFrame, purpose: str) -> DataFrame:
@@ -216,5 +268,12 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def _folders(record: dict | None) -> list[str]:
+    """The folders that a table's record names."""
+    if not record or not record.get("path"):
+        return []
+    return [folder for folders in record["parts"].values() for folder, _ in folders] if "parts" in record else [record["path"]]
+
+
 def _part(value) -> str:
     return NO_VALUE if value is None else str(value)
