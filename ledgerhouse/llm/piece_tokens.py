@@ -23,6 +23,7 @@ from itertools import chain, groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,10 @@ from ledgerhouse.llm.textscan import chunks
 SPACE = "▁"
 #: Parts of a text whose spaces are marked: letters or other characters, with the spaces before them.
 _PARTS = regex.compile(rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+")
-#: Encoded parts of texts that a worker keeps, and the longest of them.
-KEPT_PARTS = 300_000
-KEPT_CHARS = 64
-KEPT_PAIRS = 500_000
+#: Encoded parts of texts and pairs of pieces that a worker keeps, and the longest of the parts.
+KEPT_PARTS = 100_000
+KEPT_PAIRS = 200_000
+KEPT_CHARS = 32
 NEVER = float("-inf")
 
 
@@ -71,22 +72,26 @@ def load_model(path: str) -> PieceModel:
 
 
 class _Known(dict):
-    """Encoded parts of texts; a missing one is encoded. Long ones aren't kept, and a full table starts anew."""
+    """Encoded parts of texts; a missing one is encoded. Long ones aren't kept.
+
+    A full table loses its newer half, as common words come early.
+    """
 
     def __init__(self, encode):
         self.encode = encode
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
-        found = self.encode(part)
-        if len(part) <= KEPT_CHARS:
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        found = self.encode(text)
+        if len(text) <= KEPT_CHARS:
             if len(self) >= KEPT_PARTS:
-                self.clear()
-            self[part] = found
+                for late in list(self)[KEPT_PARTS // 2 :]:
+                    del self[late]
+            self[text] = found
         return found
 
 
 class Encoder:
-    """Encodes and decodes single texts with a model."""
+    """Encodes single texts with a model."""
 
     def __init__(self, model: PieceModel):
         self.ids = {p: i for i, (p, kind) in enumerate(zip(model.pieces, model.kinds)) if kind == "text"}
@@ -112,11 +117,7 @@ class Encoder:
         self.longest_matches = matches.iter_long
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if matches.exists(p[:n])), None) for p in reached}
         self.fits = lru_cache(KEPT_PAIRS)(self.stay_apart)
-        self.known = _Known(self.part)
-        surface = {"control": lambda p: b"", "unknown": lambda p: model.unknown_text.encode(), "byte": lambda p: bytes([int(p[1:-1], 16)])}
-        self.surfaces = [surface.get(kind, lambda p: p.replace(SPACE, " ").encode())(p) for p, kind in zip(model.pieces, model.kinds)]
-        self.words = set(self.ids.values())
-        self.marks = {i for i, kind in enumerate(model.kinds) if kind in ("control", "unknown")}
+        self.parts = _Known(self.part)
 
     def keep_edges(self, piece: str) -> bool:
         """Merge the characters of a piece, best score first, from the left, and say whether they form the piece.
@@ -196,9 +197,9 @@ class Encoder:
 
     def part(self, text: str) -> tuple[int, ...]:
         """Ids of a part of a text."""
-        bare = text.lstrip(SPACE)
-        spaces = len(text) - len(bare)
-        if spaces > 1 or not bare:
+        if text.endswith(SPACE) or text.startswith(SPACE * 2):
+            bare = text.lstrip(SPACE)
+            spaces = len(text) - len(bare)
             # runs of spaces merge last: the word takes one if it can
             ids = self.part(SPACE + bare) if bare else (self.ids[SPACE],)
             alone = ids[0] == self.ids[SPACE]
@@ -216,13 +217,23 @@ class Encoder:
         if not text:
             return []
         marked = SPACE + text.replace(" ", SPACE)
-        return list(chain.from_iterable(map(self.known.__getitem__, _PARTS.findall(marked))))
+        return list(chain.from_iterable(map(self.parts.__getitem__, _PARTS.findall(marked))))
+
+
+class Decoder:
+    """Decodes single lists of ids with a model."""
+
+    def __init__(self, model: PieceModel):
+        surface = {"control": lambda p: b"", "unknown": lambda p: model.unknown_text.encode(), "byte": lambda p: bytes([int(p[1:-1], 16)])}
+        self.surfaces = [surface.get(kind, lambda p: p.replace(SPACE, " ").encode())(p) for p, kind in zip(model.pieces, model.kinds)]
+        self.texts = [kind == "text" for kind in model.kinds]
+        self.marks = {i for i, kind in enumerate(model.kinds) if kind in ("control", "unknown")}
 
     def decode(self, ids: list[int]) -> str:
         """The text of any ids. Bytes that form no character become U+FFFD, one each."""
         surfaces = [self.surfaces[i] for i in ids]
         first = next((n for n, surface in enumerate(surfaces) if surface), 0)
-        if surfaces and ids[first] in self.words:
+        if surfaces and self.texts[ids[first]]:
             surfaces[first] = surfaces[first].removeprefix(b" ")
         if self.marks.isdisjoint(ids):
             return b"".join(surfaces).decode("utf-8", "one-for-each-byte")
@@ -234,9 +245,8 @@ class Encoder:
 codecs.register_error("one-for-each-byte", lambda e: ("�", e.start + 1))
 
 
-@lru_cache(1)
-def _encoder(model: PieceModel) -> Encoder:
-    return Encoder(model)
+_encoder = lru_cache(1)(Encoder)
+_decoder = lru_cache(1)(Decoder)
 
 
 def _lists(values: array, ends: list[int]) -> pa.Array:
@@ -268,7 +278,12 @@ def decode_ids(docs: DataFrame, model: PieceModel, ids_col: str = "ids", text_co
     """
 
     def decode(column: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
-        return pa.array((None if ids.as_py() is None else encoder.decode(ids.as_py()) for ids in column), pa.string())
+        decoder, texts = _decoder(model), []
+        for begin in range(0, len(column), 100):
+            part = column.slice(begin, 100)
+            ids, ends = part.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())
+            found = [decoder.decode(of_text.tolist()) for of_text in np.split(ids, ends[:-1])]
+            texts.append(pa.array(found, pa.string(), mask=part.is_null().to_numpy(zero_copy_only=False)))
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return docs.withColumn(text_col, F.arrow_udf(decode, "string")(F.col(ids_col).cast("array<int>")))

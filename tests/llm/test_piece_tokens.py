@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerhouse.llm import jobs
-from ledgerhouse.llm.piece_tokens import Encoder, decode_ids, encode_texts, load_model
+from ledgerhouse.llm.piece_tokens import Decoder, Encoder, decode_ids, encode_texts, load_model
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 ODD = ["", " ", "  two  spaces ", " " * 11, " " * 40 + "x", "line\nbreak\ttab\r", "\x00", "▁mark", "<s> </s> <0x0A>", "🤗 日本語 한국어", "á ﬁ", "a" * 3000, "=" * 999, " ﻿"]
@@ -25,18 +25,23 @@ def encoder(model):
     return Encoder(model)
 
 
+@pytest.fixture(scope="module")
+def decoder(model):
+    return Decoder(model)
+
+
 @pytest.fixture(scope="module")
 def library():
     return sentencepiece.SentencePieceProcessor(model_file=PATH)
 
 
-def test_texts_made_of_pieces_encode_as_in_the_library(encoder, library):
+def test_texts_made_of_pieces_encode_as_in_the_library(encoder, decoder, library):
     rng = random.Random(5)
     parts = [*rng.sample(sorted(encoder.ids), 2000), *ODD, *"aeiou tn  "]
     texts = ODD + ["".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(4000)]
     ids = library.encode(texts)
     assert [encoder.encode(t) for t in texts] == ids
-    assert [encoder.decode(i) for i in ids] == library.decode(ids)
+    assert [decoder.decode(i) for i in ids] == library.decode(ids)
 
 
 @given(st.text())
@@ -47,12 +52,14 @@ def test_any_text(encoder, library, text):
 
 @given(st.lists(st.integers(0, 600), max_size=12))
 @settings(max_examples=500, deadline=None)
-def test_any_ids_decode_as_in_the_library(encoder, library, ids):
-    assert encoder.decode(ids) == library.decode(ids)
+def test_any_ids_decode_as_in_the_library(decoder, library, ids):
+    assert decoder.decode(ids) == library.decode(ids)
 
 
-def test_words_stay_right_after_the_table_of_words_is_full(monkeypatch, encoder, library):
-    monkeypatch.setattr("ledgerhouse.llm.piece_tokens.KEPT_PARTS", 3)
+def test_words_stay_right_after_the_table_of_words_is_full(monkeypatch, model, library):
+    for name in ("KEPT_PARTS", "KEPT_PAIRS"):
+        monkeypatch.setattr(f"ledgerhouse.llm.piece_tokens.{name}", 3)
+    encoder = Encoder(model)
     text = "one two three four five six one two three four"
     assert encoder.encode(text) == library.encode(text)
 
