@@ -245,8 +245,14 @@ class Decoder:
 codecs.register_error("one-for-each-byte", lambda e: ("�", e.start + 1))
 
 
-_encoder = lru_cache(1)(Encoder)
-_decoder = lru_cache(1)(Decoder)
+@lru_cache(1)
+def _encoder(model: PieceModel) -> Encoder:
+    return Encoder(model)
+
+
+@lru_cache(1)
+def _decoder(model: PieceModel) -> Decoder:
+    return Decoder(model)
 
 
 def _lists(values: array, ends: list[int]) -> pa.Array:
