@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions import metrics as M
 from ledgerhouse.operators.joins import lookup_join
-from ledgerhouse.plans import activity, analytics, change_points, controls, drift, fx, incremental, marts, quality, reports, risk_features, silver, user_history
+from ledgerhouse.plans import activity, analytics, change_points, controls, drift, fx, gmv_drivers, incremental, marts, merchant_groups, quality, reports, risk_features, silver, user_history
 from ledgerhouse.plans.warehouse import Warehouse, refresh_warehouse as _refresh
 from ledgerhouse.session import shared_dir
 from ledgerhouse.sources import raw as raw_sources
@@ -460,6 +460,25 @@ def rapid_payment_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
     return controls.rapid_payment_bursts(open_warehouse(spark, source_dir).silver_payments())
 
 
+def failed_order_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose first payment failed: how many were paid after all, how fast, and what the others cost."""
+    wh = open_warehouse(spark, source_dir)
+    return controls.failed_order_recovery(wh.silver_payments(), wh.silver_currencies())
+
+
+def gmv_drop_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each country, currency, payment method, category and merchant adds to every week-over-week GMV alert."""
+    wh = open_warehouse(spark, source_dir)
+    kpi = wh.daily_kpi()
+    return gmv_drivers.gmv_drop_drivers(wh.fct_payments(), wh.dim_merchant(), kpi, quality.check_gmv_wow_drop(kpi))
+
+
+def duplicate_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants of one country that are registered under nearly the same name, in groups for review."""
+    wh = open_warehouse(spark, source_dir)
+    return merchant_groups.duplicate_merchants(wh.silver_merchants(), wh.store)
+
+
 def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly retention of users by the week of their first success payment."""
     return marts.user_retention_cohorts(open_warehouse(spark, source_dir).silver_payments())

@@ -82,3 +82,30 @@ def rapid_payment_bursts(payments: DataFrame, max_gap_minutes: int = 30, min_pay
         .where(F.col("payments") >= min_payments)
         .drop("_burst")
     )
+
+
+def failed_order_recovery(payments: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Per payment method of the first attempt: orders that began with a failed payment, and how many were paid after all.
+
+    The first attempt is the earliest dated payment of an order, ties going to the least payment_id. What the unpaid
+    orders would have brought is the USD amount of their first attempts; amounts without a rate add 0.
+    """
+    rates = currencies.groupBy("currency_code").agg(F.max("to_usd_rate").alias("_rate"))
+    usd = F.coalesce(M.convert_amount("amount", "_rate"), F.lit(0).cast(M.MONEY))
+    first = F.min(F.struct("created_at", "payment_id", "status", "payment_method", usd.alias("usd"))).alias("first")
+    paid_at = F.min(F.when(F.col("status") == M.SUCCESS, F.col("created_at"))).alias("paid_at")
+    dated = payments.where("created_at is not null").join(F.broadcast(rates), F.col("currency") == F.col("currency_code"), "left")
+    orders = dated.groupBy("order_id").agg(first, paid_at).where(F.col("first.status") == M.FAILED)
+    seconds = F.unix_seconds(F.col("paid_at").cast("timestamp")) - F.unix_seconds(F.col("first.created_at").cast("timestamp"))
+    # orders recovered equally fast become one row, so the median holds each duration once
+    counts = orders.groupBy(F.col("first.payment_method").alias("payment_method"), seconds.alias("seconds")).agg(
+        F.count("*").alias("n"), F.sum("first.usd").alias("usd")
+    )
+    recovered = F.col("seconds").isNotNull()
+    return counts.groupBy("payment_method").agg(
+        F.sum("n").alias("failed_orders"),
+        F.coalesce(F.sum(F.when(recovered, F.col("n"))), F.lit(0)).alias("recovered_orders"),
+        M.ratio(F.coalesce(F.sum(F.when(recovered, F.col("n"))), F.lit(0)), F.sum("n")).alias("recovery_rate"),
+        F.percentile("seconds", 0.5, F.col("n")).alias("median_seconds"),
+        M.money_sum(F.coalesce(F.sum(F.when(~recovered, F.col("usd"))), F.lit(0))).alias("lost_usd"),
+    )

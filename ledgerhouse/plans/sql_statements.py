@@ -725,3 +725,42 @@ SELECT payment_id, user_payments, user_failed, CAST(epoch(created_at - latest) A
   CASE WHEN merchant_payments > 0 THEN round(merchant_failed * 10000.0::DOUBLE / merchant_payments) / 10000 END AS merchant_failure_rate_7d
 FROM windows
 UNION ALL SELECT payment_id, NULL, NULL, NULL, NULL, NULL FROM silver_payments WHERE created_at IS NULL"""
+
+FAILED_ORDER_RECOVERY_SQL = "WITH " + SILVER_CTES + """
+, rates AS (SELECT currency_code, max(to_usd_rate) AS rate FROM silver_currencies GROUP BY 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY created_at, payment_id) AS n,
+    min(CASE WHEN status = 'success' THEN created_at END) OVER (PARTITION BY order_id) AS paid,
+    coalesce(round(CAST(amount AS DECIMAL(18,2)) * CAST(rate AS DECIMAL(18,6)), 2), 0) AS usd
+  FROM silver_payments LEFT JOIN rates ON currency = currency_code WHERE created_at IS NOT NULL
+)
+SELECT payment_method, count(*) AS failed_orders, count(paid) AS recovered_orders, round(count(paid) / count(*), 4) AS recovery_rate,
+  median(date_diff('second', created_at, paid)) AS median_seconds,
+  CAST(coalesce(sum(usd) FILTER (paid IS NULL), 0) AS DECIMAL(38,2)) AS lost_usd
+FROM ranked WHERE n = 1 AND status = 'failed' GROUP BY 1"""
+
+GMV_DROP_DRIVERS_SQL = _WITH_MARTS + """
+, weeks AS (
+  SELECT date_day, gmv_wow_pct, lag(date_day, 7) OVER (ORDER BY date_day NULLS LAST) AS before FROM daily_kpi
+), drops AS (
+  SELECT date_day, before FROM weeks WHERE gmv_wow_pct < -0.30 AND date_day < (SELECT max(date_day) FROM daily_kpi)
+), sales AS (
+  SELECT d.date_day, f.country_code, f.currency, f.payment_method, m.category, m.merchant_id,
+    CASE WHEN CAST(f.created_at AS DATE) = d.date_day THEN coalesce(amount_usd, 0) ELSE 0 END AS now_usd,
+    CASE WHEN CAST(f.created_at AS DATE) = d.before THEN coalesce(amount_usd, 0) ELSE 0 END AS before_usd
+  FROM fct_payments f JOIN drops d ON CAST(f.created_at AS DATE) IN (d.date_day, d.before)
+  LEFT JOIN dim_merchant m USING (merchant_key) WHERE f.status = 'success'
+), by_value AS (
+  """ + " UNION ALL ".join(
+    f"SELECT date_day, '{c}' AS dimension, {c} AS value, sum(now_usd) AS a, sum(before_usd) AS b FROM sales GROUP BY ALL"
+    for c in ("country_code", "currency", "payment_method", "category", "merchant_id")
+) + """
+), whole AS (SELECT date_day, sum(now_usd) - sum(before_usd) AS change FROM sales GROUP BY 1)
+SELECT date_day, dimension, value, CAST(a AS DECIMAL(38,2)) AS gmv_usd, CAST(b AS DECIMAL(38,2)) AS gmv_prev_week,
+  CAST(a - b AS DECIMAL(38,2)) AS gmv_change, round(CAST(a - b AS DOUBLE) / CAST(change AS DOUBLE), 4) AS share_of_drop
+FROM by_value JOIN whole USING (date_day)"""
+
+STREAMING_OVERDUE_PENDING_SQL = f"""
+WITH cleaned AS (SELECT payment_id, lower(trim(status)) IS NOT DISTINCT FROM 'pending' AS pending, {_ts('created_at')} AS created FROM payments)
+SELECT payment_id, min(created) AS pending_since FROM cleaned GROUP BY 1
+HAVING bool_and(pending) AND min(created) < (SELECT max(created) FROM cleaned) - INTERVAL 24 HOUR"""

@@ -71,6 +71,8 @@ CASES = {
     "double_charged_orders": S.DOUBLE_CHARGED_ORDERS_SQL,
     "rapid_payment_bursts": S.RAPID_PAYMENT_BURSTS_SQL,
     "user_retention_cohorts": S.USER_RETENTION_COHORTS_SQL,
+    "failed_order_recovery": S.FAILED_ORDER_RECOVERY_SQL,
+    "gmv_drop_drivers": S.GMV_DROP_DRIVERS_SQL,
 }
 ORDERED = {"report_latest_kpi", "report_top_countries", "report_fx_impact"}
 DATASETS = ["sf0.001", "odd"]
