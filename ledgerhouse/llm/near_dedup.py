@@ -33,6 +33,8 @@ SKETCHES = 8
 #: Documents of a group that one task compares at once, and how many of its documents every such block has.
 BLOCK = 400
 HUBS = 20
+#: A set of exact copies with more than this part (one in ...) of all documents is not shuffled to one task.
+HOT_SHARE = 1000
 
 
 def labelled_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -202,8 +204,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = stage(
         source.mapInArrow(_sketch_batches, f"id {kind}, h1 bigint, h2 bigint, sketches array<bigint>"), "sketches"
     )
-    least = sketched.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    copies = sketched.join(least.where("n > 1"), ["h1", "h2"]).select("id", "first")
+    sets = stage(sketched.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "copied")
+    hot = F.col("n") > sketched.count() / HOT_SHARE
+    hot_sets, keys = F.broadcast(sets.where(hot)), ["h1", "h2"]  # fewer than HOT_SHARE rows
+    copies = sketched.join(hot_sets, keys).select("id", "first").unionByName(
+        sketched.join(hot_sets, keys, "left_anti").join(sets.where(~hot), keys).select("id", "first")
+    )
     copies = stage(copies.where("id <> first").distinct(), "copies")
 
     buckets = (
