@@ -7,8 +7,9 @@ that agree on such a pair are compared. Unlike MinHash, moved passages lower the
 chance to agree, so the sketch follows edit similarity.
 
 The comparison aligns the two documents: the longest chain of common runs in the
-same order in both, no run shifted by more than the band. Similarity is the length
-of that chain over the number of different runs in both documents.
+same order in both, no run shifted by more than the band. Similarity is the number of
+words in that chain over the number of words in both documents, aligned ones counted
+once. So one changed word costs little more than itself, not all five runs it stands in.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from ledgerhouse.llm.textscan import chunks, mix, scan, windows
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-#: Random orders. At similarity 0.8 two documents agree on one pair with chance 0.64, on none of 8 with 0.0003.
-SKETCHES = 8
+#: Random orders. With one word in twenty changed, two documents share 0.63 of their runs and agree on
+#: one pair with chance 0.4, on none of 10 with 0.006.
+SKETCHES = 10
 #: Documents of a group that one task compares at once, and how many of its documents every such block has.
 BLOCK = 400
 HUBS = 20
@@ -92,24 +94,39 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
+def _chain(place: np.ndarray) -> np.ndarray:
+    """Where the longest ascending part of ``place`` stands."""
+    if np.all(np.diff(place) > 0):
+        return np.arange(len(place))
+    ends: list[int] = []
+    at: list[int] = []
+    before = []
+    for i, x in enumerate(place.tolist()):
+        k = bisect_left(ends, x)
+        before.append(at[k - 1] if k else -1)
+        ends[k : k + 1], at[k : k + 1] = [x], [i]
+    i, chain = at[-1], []
+    while i >= 0:
+        chain.append(i)
+        i = before[i]
+    return np.array(chain[::-1])
+
+
 def alignment_similarity(place: np.ndarray, there: np.ndarray, sizes: tuple[int, int], least: float = SIMILARITY) -> float:
-    """Share of runs that two documents have in the same order; 0 if it can't reach ``least``.
+    """Share of words that two documents have in common runs in the same order.
 
     Common run ``i`` is at ``place[i]`` in one document and at ``there[i]``, ascending,
     in the other; ``sizes`` are their numbers of runs. The band is as wide as runs can
-    shift between documents of that similarity, so nothing at or above ``least`` is missed.
+    shift between documents of similarity ``least``, so nothing at or above it is missed.
     """
-    place = place[np.abs(place - there) <= np.ceil((1 / least - 1) * max(sizes))]
-    chain = len(place)
-    if chain < least * (sum(sizes) - chain):
+    near = np.abs(place - there) <= np.ceil((1 / least - 1) * (max(sizes) + RUN_WORDS - 1))
+    place, there = place[near], there[near]
+    if not len(place):
         return 0.0
-    if np.any(np.diff(place) <= 0):
-        ends: list[int] = []
-        for x in place.tolist():
-            k = bisect_left(ends, x)
-            ends[k : k + 1] = [x]
-        chain = len(ends)
-    return chain / (sum(sizes) - chain)
+    chain = _chain(place)
+    # runs that overlap share words
+    words = min(RUN_WORDS + int(np.minimum(np.diff(at[chain]), RUN_WORDS).sum()) for at in (place, there))
+    return words / (sum(sizes) + 2 * (RUN_WORDS - 1) - words)
 
 
 def _links(ids: list, runs: list[np.ndarray], least: float, kinds: np.ndarray | None = None) -> list[tuple]:
@@ -120,10 +137,15 @@ def _links(ids: list, runs: list[np.ndarray], least: float, kinds: np.ndarray |
     ``kinds`` numbers kinds that are known already; documents of one kind need no link.
     """
     sizes = np.array([len(r) for r in runs])
-    codes = np.unique(np.concatenate(runs), return_inverse=True)[1]
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    place = np.full(codes.max() + 1, -1)  # of each run in the document that others are compared with
+    words = sizes + RUN_WORDS - 1
+    first = np.concatenate([[0], np.cumsum(words)])
+    found = np.unique(np.concatenate(runs), return_inverse=True)[1]
+    # one place for each word: the run that begins there, or none at the last four
+    codes = np.full(first[-1], len(found))
+    codes[np.arange(len(found)) + np.repeat(np.arange(len(ids)) * (RUN_WORDS - 1), sizes)] = found
+    place = np.full(len(found) + 1, -1)  # of each run in the document that others are compared with
     waits = np.ones(len(ids), bool)
+    left, held, begin = np.arange(len(ids)), codes, first  # documents to compare with, and their runs
     links = []
 
     def reach(found: np.ndarray) -> list[int]:
@@ -136,15 +158,19 @@ def _links(ids: list, runs: list[np.ndarray], least: float, kinds: np.ndarray |
         queue = reach(np.array([root])) if waits[root] else []
         while queue and waits.any():
             a = queue.pop()
-            own = codes[first[a] : first[a + 1]]
+            if waits.sum() * 2 < len(left):
+                left = np.flatnonzero(waits)
+                held = np.concatenate([codes[first[b] : first[b + 1]] for b in left])
+                begin = np.concatenate([[0], np.cumsum(words[left])])
+            own = codes[first[a] : first[a] + sizes[a]]
             place[own] = np.arange(len(own))
-            left = np.flatnonzero(waits)
-            if len(left) * 2 > len(ids):
-                common = np.add.reduceat(place[codes] >= 0, first[:-1], dtype=np.int64)[left]
-            else:
-                common = np.array([np.count_nonzero(place[codes[first[b] : first[b + 1]]] >= 0) for b in left])
+            hits = place[held] >= 0
+            common = hits.copy()  # words within a common run
+            for k in range(1, RUN_WORDS):
+                common[k:] |= hits[:-k]
+            common = np.add.reduceat(common, begin[:-1], dtype=np.int64)
             hit = []
-            for b in left[common >= least * (sizes[a] + sizes[left] - common)]:
+            for b in left[waits[left] & (common >= least * (words[a] + words[left] - common))]:
                 at = place[codes[first[b] : first[b + 1]]]
                 there = np.flatnonzero(at >= 0)
                 if alignment_similarity(at[there], there, (sizes[a], sizes[b]), least) >= least:

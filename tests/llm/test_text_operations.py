@@ -78,6 +78,21 @@ def test_large_group_loses_no_link(spark, monkeypatch):
     assert not missed
 
 
+def test_finds_copies_with_one_word_in_twenty_changed(spark):
+    """Pairs of made-up texts, up to five words in a hundred exchanged, left out or put in; some only share a passage."""
+    r, texts = random.Random(8), []
+    for i in range(200):
+        text = _words(1000 + i, r.choice([60, 100, 400]))
+        copy = list(text)
+        for at in sorted(r.sample(range(len(text)), len(text) * (1 + i % 5) // 100), reverse=True):
+            copy[at : at + 1] = r.choice([["changed"], [], [copy[at], "more"]])
+        texts += [text, copy, text[: len(text) // 2] + _words(5000 + i, len(text) // 2)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: row.class_id for row in near_dedup.near_duplicates(docs).collect()}
+    assert sum(found[i] == found[i + 1] for i in range(0, 600, 3)) >= 190
+    assert all(found[i] // 3 == i // 3 for i in found) and all(found[i] == i for i in range(2, 600, 3))
+
+
 def test_keep_one_of_each_class_and_clashing_columns(spark):
     docs = spark.createDataFrame([(2, "a b c d e f", 1, "x"), (1, "A b c d e f", 2, None), (None, "a", 3, "y")], "doc_id long, text string, id int, class_id string")
     assert sorted(r.id for r in near_dedup.keep_one(docs).collect()) == [2, 3]
