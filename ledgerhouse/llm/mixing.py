@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.staging import fresh, hint_if_small, stage
+from ledgerhouse.llm.staging import fresh, stage
 
 MOST_COPIES = 3
 #: A set's documents are dealt into so many parts by a seeded hash; only one part has to be put in order.
@@ -109,26 +109,29 @@ def mix_sources(
     text_col: str = "text",
     most_copies: int = MOST_COPIES,
     seed: int = 0,
+    with_rows: bool = False,
 ) -> Mix:
     """Choose documents, and how many words of each, so that every source comes to its target.
 
     ``sources`` is an array of the sources that a document belongs to; null is a source
     too, and a document with none is never taken. ``taken`` counts words with repeats: a
     document is read again from its start until so many words have been taken. Of each set of
-    sources at most one document is cut off in the middle. The choice depends on ids and
+    sources at most one document is cut off in the middle. The choice depends on ids (texts, where an id is null) and
     ``seed`` alone. Repeated rows are documents of their own. An empty table gives an empty mix.
+    ``with_rows`` adds each document's row of ``docs`` as a struct, ``row``.
 
     Only one row for each set of sources that occurs, and each source, comes to the driver.
     """
     spark = docs.sparkSession
-    sized = stage(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.array_sort(F.array_distinct(F.coalesce(sources, F.array()))).alias("sources"),
-            word_count(F.col(text_col)).alias("size"),
-        ).withColumn("rank", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40))),
-        "sized",
-    ).withColumn("part", F.floor(F.col("rank") / ((1 << 40) // PARTS)))
+    part = F.floor(F.col("rank") / ((1 << 40) // PARTS))
+    rank = F.when(F.col(id_col).isNull(), F.xxhash64(text_col, F.lit(seed))).otherwise(F.xxhash64(id_col, F.lit(seed)))
+    measured = [
+        F.col(id_col).alias("id"),
+        F.array_sort(F.array_distinct(F.coalesce(sources, F.array()))).alias("sources"),
+        word_count(F.col(text_col)).alias("size"),
+        F.pmod(rank, F.lit(1 << 40)).alias("rank"),
+    ]
+    sized = stage(docs.select(*measured), "sized").withColumn("part", part)
     parts = stage(sized.groupBy("sources", "part").agg(F.sum("size").alias("words")), "parts")
     sets = [(tuple(r.sources), r.words) for r in parts.groupBy("sources").agg(F.sum("words").alias("words")).collect()]
     sets.sort(key=lambda x: [(s is None, s or "") for s in x[0]])
@@ -149,17 +152,22 @@ def mix_sources(
         .select("set", "copies", F.col("part").alias("cut"), (F.col("rest") - F.col("before")).alias("rest"))
     )
     cut = stage(cut, "cuts")
+    order = ["rank", "id", "size"]
+    if with_rows:
+        # the rows themselves are measured again, so they needn't be looked up by ids that may be null or repeated
+        sized = docs.select(*measured, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).withColumn("part", part)
+        order.append(f"row.{text_col}")
     rows = sized.join(F.broadcast(cut), F.col("sources") == F.col("set"), "left")
     copies = F.coalesce(F.col("copies"), F.lit(0)) * F.col("size")
     whole = rows.where(F.col("cut").isNull() | (F.col("part") != F.col("cut"))).withColumn(
         "taken", copies + F.when(F.col("part") < F.col("cut"), F.col("size")).otherwise(0)
     )
-    order = Window.partitionBy("sources").orderBy("rank", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("sources").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     split = rows.where(F.col("part") == F.col("cut")).withColumn(
         "taken",
-        copies + F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.coalesce(F.sum("size").over(order), F.lit(0)))),
+        copies + F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.coalesce(F.sum("size").over(earlier), F.lit(0)))),
     )
-    columns = [F.col("id").alias(id_col), "sources", "size", "taken"]
+    columns = [F.col("id").alias(id_col), "sources", "size", "taken", *(["row"] if with_rows else [])]
     got = {s: sum(f.get(s, 0) for f in flow) for s in sizes}
     table = spark.createDataFrame(
         [(s, sizes[s], aims[s], got[s]) for s in sizes], f"source {kind}, source_size bigint, target double, taken bigint"
@@ -168,8 +176,9 @@ def mix_sources(
 
 
 def keep_mixed(docs: DataFrame, weights: list[float], id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` that the mix takes words of, with one more column: how many (``taken``)."""
-    mix = mix_sources(docs, F.array(source_col), weights, id_col, text_col)
-    key, taken = fresh(docs, "mixed_id"), fresh(docs, "taken")
-    chosen = mix.documents.where("taken > 0").groupBy(F.col(id_col).alias(key)).agg(F.max("taken").alias(taken))
-    return docs.join(hint_if_small(stage(chosen, "mixed"), 24), F.col(id_col) == F.col(key)).select(*docs.columns, taken)
+    """The rows of ``docs`` that the mix takes words of, with one more column: how many (``taken``).
+
+    Rows with a null or repeated id are documents of their own, each with its own number.
+    """
+    mix = mix_sources(docs, F.array(source_col), weights, id_col, text_col, with_rows=True)
+    return mix.documents.where("taken > 0").select("row.*", F.col("taken").alias(fresh(docs, "taken")))

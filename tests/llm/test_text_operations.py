@@ -243,3 +243,16 @@ def test_empty_tables(spark):
         mixing.keep_mixed(docs, [1]), language_id.drop_unknown_languages(docs), toxicity.score_toxicity(docs, None),
     ):
         assert out.count() == 0
+
+
+def test_the_mix_keeps_rows_with_null_and_repeated_ids(spark):
+    rows = [(None, f"text number {i} of no id", "a", i) for i in range(40)] + [(7, "one two " * i, "a", i) for i in range(5)] + [(1, "b " * 3000, "b", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, taken int")
+    kept = mixing.keep_mixed(docs, [1.0, 1.0])
+    assert kept.columns == [*docs.columns, "_taken"]
+    found = kept.collect()
+    size = {r[:4]: len(r[1].split()) for r in rows}
+    # the smaller source is taken three times, all of it
+    assert sorted((r[1], r[4]) for r in found if r.source == "a") == sorted((r[1], 3 * size[r[:4]]) for r in rows if r[2] == "a" and size[r[:4]])
+    again = mixing.keep_mixed(docs.repartition(3), [1.0, 1.0]).collect()
+    assert sorted(map(str, again)) == sorted(map(str, found))
