@@ -33,16 +33,19 @@ def similar_names(names: DataFrame) -> DataFrame:
     sized = names.withColumn("n", F.length("name")).where("n >= 9")
 
     def keyed(rows: DataFrame, texts: str, side: str) -> DataFrame:
-        keys = F.explode(F.array_distinct(F.expr(texts))).alias("text")
-        return rows.select("country_code", keys, F.struct("name", "n", "node").alias(side))
+        text = F.explode(F.array_distinct(F.expr(f"transform({texts}, t -> xxhash64(t))"))).alias("text")
+        return rows.select("country_code", text, F.struct("n", "node").alias(side))
 
     short, long = sized.where(F.col("n") <= SHORT), sized.where(F.col("n") > SHORT - 3)
     on = ["country_code", "text"]
-    near = keyed(short, SHORTENED, "x").join(keyed(short, SHORTENED, "y"), on).where("x.name < y.name")
-    far = keyed(long, PIECES, "x").join(keyed(long, WINDOWS, "y"), on).where(f"y.n > {SHORT} and x.n <= y.n and x.name <> y.name")
-    pairs = near.unionByName(far).where("abs(x.n - y.n) <= greatest(x.n, y.n) div 10").select("x", "y").distinct()
-    alike = F.levenshtein("x.name", "y.name") * 10 <= F.greatest("x.n", "y.n")
-    return pairs.where(alike).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    near = keyed(short, SHORTENED, "x").join(keyed(short, SHORTENED, "y"), on).where("x.node < y.node")
+    far = keyed(long, PIECES, "x").join(keyed(long, WINDOWS, "y"), on).where(f"y.n > {SHORT} and x.n <= y.n and x.node <> y.node")
+    # Long names share many texts, so pairs are found by node alone and get their names once.
+    pairs = near.unionByName(far).where("abs(x.n - y.n) <= greatest(x.n, y.n) div 10")
+    pairs = pairs.select("country_code", F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(sized.select("country_code", F.col("node").alias(end), F.col("name").alias(f"name_{end}")), ["country_code", end])
+    return pairs.where("levenshtein(name_a, name_b, greatest(length(name_a), length(name_b)) div 10) >= 0").select("a", "b")
 
 
 def duplicate_merchants(merchants: DataFrame, store: TableStore) -> DataFrame:

@@ -1,9 +1,10 @@
 """Merchants registered twice, against a plain comparison of all pairs."""
 
 import random
+import re
 
 from ledgerhouse.operators.components import linked_groups
-from ledgerhouse.plans.merchant_groups import duplicate_merchants
+from ledgerhouse.plans.merchant_groups import duplicate_merchants, similar_names
 from ledgerhouse.sources.store import TableStore
 
 SCHEMA = "merchant_id string, merchant_name string, country_code string"
@@ -53,6 +54,18 @@ def test_groups_equal_those_of_all_pairs(spark, scratch):
     assert sorted(map(tuple, found.collect())) == sorted((i, root[i]) for i in linked)
 
 
+def test_long_names_with_a_common_ending(spark, scratch):
+    ending = " official store of " + "zor va li ken ta mo ri qua bel dan " * 20  # made-up names
+    rows = [(f"M{i:03}", f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 3}{ending}", "DE") for i in range(60)]
+    found = duplicate_merchants(spark.createDataFrame(rows, SCHEMA), TableStore(spark, scratch))
+    assert sorted(map(tuple, found.collect())) == [(i, "M000") for i, *_ in rows]
+
+    # such names share a hundred texts; their pairs are put together by id, without the names
+    pairs = similar_names(spark.createDataFrame([("DE", "name", "M1")], "country_code string, name string, node string"))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert [re.sub(r"#\d+", "", keys) for keys in re.findall(r"Aggregate \[(.*?)\]", plan)] == ["country_code, a, b"]
+
+
 def test_no_merchants(spark, scratch):
     assert duplicate_merchants(spark.createDataFrame([], SCHEMA), TableStore(spark, scratch)).count() == 0
 
