@@ -75,3 +75,14 @@ def test_history_features_equal_sql(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     found = jobs.payment_history_features(spark, source)
     assert_same_rows(found.columns, [tuple(r) for r in found.collect()], *duck_rows(source, S.PAYMENT_HISTORY_FEATURES_SQL))
+
+
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.range(4000).selectExpr("id", "sha2(string(id), 256) as text", "id % 2 as part")
+    for _ in range(18):
+        store.write(rows, "raw", "texts", partition_by="part", replace=[])
+    store.compact("raw", "texts", sum(store.data_files("raw", "texts")) // 15)
+    files = store.data_files("raw", "texts")
+    assert len(files) == 14 and max(files) < 1.5 * min(files)
+    assert store.read("raw", "texts").count() == 72000
