@@ -52,6 +52,22 @@ def test_dense_key_plan_has_no_single_partition_sort(spark, scratch):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_dedup_of_few_repeats_shuffles_only_these(spark, scratch):
+    rows = [(f"P{i}", str(i)) for i in range(500)] + [("P7", "0"), ("P8", None), ("P9", "9"), (None, "b"), (None, "a")]
+    df = spark.createDataFrame(rows, "id string, c string").repartition(4)
+    store = TableStore(spark, scratch)
+    want = sorted(C.dedup_earliest(df, ["id"], ["c"]).collect(), key=_sort_key)
+    few = C.dedup_few_repeats(df, ["id"], ["c"], store)
+    many = C.dedup_few_repeats(df, ["id"], ["c"], store, max_repeats=3)  # four ids come more than once
+    assert len(want) == 501
+    assert sorted(few.collect(), key=_sort_key) == want
+    assert sorted(many.collect(), key=_sort_key) == want
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    unique, repeated = plan.index("LeftAnti"), plan.index("LeftSemi")
+    assert unique < plan.index("Window") < repeated, "the window takes only rows whose id repeats"
+    assert "LeftSemi" not in many._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_dedup_earliest_ties_and_nulls(spark):
     rows = [
         ("A", "2024-01-05 00:00:00", None),
