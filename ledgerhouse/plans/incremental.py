@@ -52,7 +52,7 @@ def merge_payments(store: TableStore, batch_raw: DataFrame) -> DataFrame:
     if not store.is_complete(*SILVER, MERGED):
         if store.is_complete("raw", "raw_payments"):
             batch = store.read("raw", "raw_payments").select(*columns).unionByName(batch)
-        winners = store.stage(C.dedup_earliest(batch, ["payment_id"], order), "winners")
+        winners = store.stage(C.dedup_few_repeats(batch, ["payment_id"], order, store), "winners")
         _write_silver(store, winners, max(LEAST_BUCKETS, winners.count() // PAYMENTS_PER_BUCKET), None)
         return read_silver(store)
 
@@ -73,8 +73,10 @@ def merge_payments(store: TableStore, batch_raw: DataFrame) -> DataFrame:
 
 def _write_silver(store: TableStore, winners: DataFrame, buckets: int, changed: list[int] | None) -> None:
     raw = F.struct(*RAW_COLUMNS["payments"]).alias("raw")
-    rows = silver.clean_payment_columns(winners, raw, payment_bucket(buckets).alias("bucket"))
-    store.write(rows, *SILVER, inputs=MERGED, partition_by="bucket", replace=changed, notes={"buckets": buckets})
+    rows = winners.withColumn("bucket", payment_bucket(buckets))
+    # cleaned after the shuffle, which then moves each payment once and not both as raw text and cleaned
+    clean = lambda dealt, part: silver.clean_payment_columns(dealt, raw, F.col("bucket"), part)
+    store.write(rows, *SILVER, inputs=MERGED, partition_by="bucket", replace=changed, notes={"buckets": buckets}, finish=clean)
 
 
 def batch_buckets(batch_raw: DataFrame, buckets: int) -> list[int]:
@@ -150,6 +152,10 @@ def load_payment_days(store: TableStore, batch_raw: DataFrame, dims: dict[str, D
     nothing rewrites nothing. The fact is renumbered in full, because its dense
     key shifts when payments are added. Returns the stored summary.
     """
+    if not store.is_complete(*SILVER) and not store.is_complete(*SUMMARY):  # the first load has nothing to compare with
+        fact = store.write(_fact_rows(merge_payments(store, batch_raw), dims, store), "gold", "fct_payments")
+        store.write(marts.daily_payment_summary(fact), *SUMMARY, partition_by="date_day")
+        return read_summary(store)
     ids = store.stage(batch_raw.select("payment_id").distinct(), "batch-ids")
     old = store.stage(silver_rows_for(store, ids), "old-rows")
     payments = merge_payments(store, batch_raw)

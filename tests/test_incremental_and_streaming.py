@@ -117,6 +117,20 @@ def test_late_day_refresh_equals_full_summary(spark, source, scratch):
     assert store.state(*incremental.SUMMARY)["parts"] == now
 
 
+def staged(root: str) -> set[str]:
+    """What the intermediate results under `root` were for."""
+    return {name.rpartition("-")[0] for name in os.listdir(os.path.join(root, "_staging"))}
+
+
+def test_the_first_load_of_days_compares_nothing(spark, source, scratch):
+    raw = read_raw_tables(spark, source)
+    store = TableStore(spark, scratch)
+    dims = incremental.build_dims(store, raw["users"], raw["merchants"], raw["currencies"])
+    first = incremental.load_payment_days(store, raw["payments"].limit(200), dims)
+    assert first.agg(F.sum("total_payments")).first()[0] >= 190
+    assert not staged(scratch) & {"batch-ids", "old-rows", "new-rows"}
+
+
 def test_month_partitions_replace_one_month(spark, source, scratch):
     wh = Warehouse(spark, source, os.path.join(scratch, "wh"))
     fct = wh.fct_payments()
