@@ -131,6 +131,18 @@ def test_the_first_load_of_days_compares_nothing(spark, source, scratch):
     assert not staged(scratch) & {"batch-ids", "old-rows", "new-rows"}
 
 
+def test_the_first_micro_batch_is_summed_without_a_copy(spark, source, scratch):
+    store = TableStore(spark, scratch)
+    count = lambda rows: rows.groupBy(F.to_date("created_at").alias("day"), "currency").agg(F.count("*").alias("payments"))
+    result = S.Sums(("stream", "counts"), ["currency"], count)
+    pays = read_raw_tables(spark, source)["payments"].orderBy(*RAW_COLUMNS["payments"])
+    S._apply(store, pays.limit(200), "made-up/0", [result])
+    assert "survivors" not in staged(scratch)
+    S._apply(store, pays.limit(300), "made-up/1", [result])
+    assert "survivors" in staged(scratch)
+    same(store.read(*result.table), count(incremental.read_silver(store)).select("day", "currency", "payments"))
+
+
 def test_month_partitions_replace_one_month(spark, source, scratch):
     wh = Warehouse(spark, source, os.path.join(scratch, "wh"))
     fct = wh.fct_payments()
