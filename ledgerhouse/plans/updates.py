@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators.keys import add_dense_key
 from ledgerhouse.plans import incremental, marts, star
-from ledgerhouse.plans.incremental import SILVER, SUMMARY, with_ids
+from ledgerhouse.plans.incremental import SILVER, SUMMARY, common_ids, with_ids
 from ledgerhouse.plans.warehouse import MART_TABLES, Warehouse, build_in_order
 from ledgerhouse.sources.raw import RAW_COLUMNS
 from ledgerhouse.sources.store import TableStore, among
@@ -72,7 +72,7 @@ def load_payments(spark: SparkSession, root: str, batch_raw: DataFrame, parallel
     batch = store.stage(batch_raw.select(*RAW_COLUMNS["payments"]), "load")
     _land(store, batch)
     ids = store.stage(batch.select("payment_id").distinct(), "load-ids")
-    old = store.stage(incremental.silver_rows_for(store, ids), "old-rows")
+    old = store.stage(incremental.silver_rows_for(store, ids, mostly_new=True), "old-rows")
     incremental.merge_payments(store, batch)
     new = store.stage(incremental.silver_rows_for(store, ids), "new-rows")
     changed = store.stage(old.exceptAll(new).unionByName(new.exceptAll(old)).select("payment_id", "created_at").distinct(), "changed")
@@ -96,7 +96,7 @@ def load_payments(spark: SparkSession, root: str, batch_raw: DataFrame, parallel
         elif record["path"] == path:
             counts = (0, 0)
         elif table == FACT and fact_fits:
-            counts = _changes(with_ids(earlier, ids), with_ids(now, ids))
+            counts = _changes(with_ids(earlier, common_ids(store, earlier, ids)), with_ids(now, ids))
         else:
             counts = _changes(earlier, now)
         report.append((table[1], record["rows"], *counts))
@@ -112,7 +112,8 @@ def _land(store: TableStore, batch: DataFrame) -> None:
 
 def _replace_fact_rows(wh: LoadedWarehouse, payments: DataFrame, changed: DataFrame) -> None:
     """Write the fact anew with the rows of changed payments replaced; all others keep the keys they have."""
-    stored = with_ids(wh.store.read(*FACT), changed, "left_anti").drop("payment_key")
+    fact = wh.store.read(*FACT)
+    stored = with_ids(fact, common_ids(wh.store, fact, changed), "left_anti").drop("payment_key")
     dims = [wh.dim_user(), wh.dim_merchant(), wh.dim_currency()]
     sizes = {name: wh.row_count("gold", name) for name in ("dim_user", "dim_merchant", "dim_currency")}
     rows = stored.unionByName(star.fact_rows(with_ids(payments, changed), *dims, sizes))

@@ -86,3 +86,19 @@ def test_compaction_writes_each_file_in_a_task_of_its_own(spark, scratch):
     files = store.data_files("raw", "texts")
     assert len(files) == 14 and max(files) < 1.5 * min(files)
     assert store.read("raw", "texts").count() == 72000
+
+
+def test_an_upsert_leaves_payments_that_no_copy_meets_in_place(spark, data_dir, scratch, monkeypatch):
+    raw = read_raw_tables(spark, os.path.join(data_dir, "sf0.001"))["payments"]
+    store, late = TableStore(spark, scratch), F.coalesce(F.col("created_at") < "2026-07", F.lit(False))
+    incremental.merge_payments(store, raw.where(~late))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for it
+    written, write = [], store.write
+    monkeypatch.setattr(store, "write", lambda df, *a, **b: written.append(df._jdf.queryExecution().toString()) or write(df, *a, **b))
+    try:
+        merged = incremental.merge_payments(store, raw.where(late))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(written) == 1 and "BroadcastHashJoin" in written[0] and "SortMergeJoin" not in written[0]
+    expected = silver.silver_payments(raw)
+    assert merged.exceptAll(expected).isEmpty() and expected.exceptAll(merged).isEmpty()
