@@ -154,6 +154,11 @@ def test_churn_model_ranks_as_well_as_recency(spark, data_dir):
         assert area(both.churn_probability) >= area(both.days_since_last) - 1e-12
 
 
+def test_column_profile_counts_each_column_by_itself(spark):
+    profile = quality.column_profile(spark.createDataFrame([("a", "b")], "x string, y string"), "t")
+    assert "Expand" not in profile._jdf.queryExecution().toString()  # rows copied for every column would meet in one task's memory
+
+
 def test_column_profile(spark):
     rows = [("b", None), ("b", None), ("ä\U0001f600", None), (None, None)]
     got = {r.column_name: tuple(r)[2:] for r in quality.column_profile(spark.createDataFrame(rows, "x string, y string"), "t").collect()}
