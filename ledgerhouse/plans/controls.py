@@ -64,12 +64,18 @@ def double_charged_orders(payments: DataFrame, currencies: DataFrame) -> DataFra
 
 
 def rapid_payment_bursts(payments: DataFrame, max_gap_minutes: int = 30, min_payments: int = 3) -> DataFrame:
-    """Runs of a user's payments, each at most ``max_gap_minutes`` after the one before, with ``min_payments`` or more."""
+    """Runs of a user's payments, each at most ``max_gap_minutes`` after the one before, with ``min_payments`` or more.
+
+    Most payments have no other near them. They are left out before the runs are counted, which takes memory for each run.
+    """
     in_order = Window.partitionBy("user_id").orderBy("created_at")
-    gap = F.col("created_at") - F.lag("created_at").over(in_order)
-    starts = F.coalesce(gap > F.make_dt_interval(mins=F.lit(max_gap_minutes)), F.lit(True)).cast("int")
-    dated = payments.where("created_at is not null").select("user_id", "created_at", "status", "merchant_id").withColumn("_starts", starts)
-    numbered = dated.withColumn("_burst", F.sum("_starts").over(in_order))
+    apart = lambda gap: F.coalesce(gap > F.make_dt_interval(mins=F.lit(max_gap_minutes)), F.lit(True))
+    dated = payments.where("created_at is not null").select("user_id", "created_at", "status", "merchant_id").withColumns({
+        "_starts": apart(F.col("created_at") - F.lag("created_at").over(in_order)),
+        "_ends": apart(F.lead("created_at").over(in_order) - F.col("created_at")),
+    })
+    runs = dated.where("not (_starts and _ends)") if min_payments > 1 else dated
+    numbered = runs.withColumn("_burst", F.sum(F.col("_starts").cast("int")).over(in_order))
     return (
         numbered.groupBy("user_id", "_burst")
         .agg(

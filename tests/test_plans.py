@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ledgerhouse import jobs
-from ledgerhouse.plans import fx, marts, quality, silver, star
+from ledgerhouse.plans import controls, fx, marts, quality, silver, star
 from ledgerhouse.sources.raw import read_raw_tables
 
 
@@ -59,3 +59,14 @@ def test_daily_rate_lookup_has_no_range_join(spark, data_dir):
     df = fx.daily_country_gmv_at_daily_rate(silver.silver_payments(raw["payments"]), rates)
     plan = plan_of(df)
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_single_payments_are_left_out_before_bursts_are_counted(spark):
+    rows = [("a", "2024-01-01 10:00"), ("a", "2024-01-01 10:00"), ("a", "2024-01-01 10:30"), ("a", "2024-01-01 11:01"), ("b", "2024-01-01 10:00")]
+    payments = spark.createDataFrame(rows, "user_id string, at string").selectExpr("user_id", "cast(at as timestamp_ntz) created_at", "'failed' status", "at merchant_id")
+    bursts = controls.rapid_payment_bursts(payments)
+    assert [tuple(r)[3:] for r in bursts.collect()] == [(3, 3, 2)]
+    assert sorted(r.payments for r in controls.rapid_payment_bursts(payments, min_payments=1).collect()) == [1, 1, 3]
+    lines = bursts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    windows = [i for i, line in enumerate(lines) if "Window [" in line]
+    assert any("Filter" in line for line in lines[windows[0] : windows[-1]])
