@@ -1,8 +1,9 @@
 """Phrases whose words belong together, by how often they and their parts occur.
 
 Counting. Only phrases with a minimum count matter, and so do only those whose parts have it too. Passes over the texts
-therefore count ever longer phrases, each pass only those whose shorter parts were frequent. These passes count
-64-bit hashes; a shared hash can only let a phrase through. The last pass counts the phrases themselves.
+therefore count ever longer phrases, each pass only those whose shorter parts were frequent. Each phrase is counted in one pass, by its text.
+A filter of 64-bit hashes tells which parts were frequent; a shared hash can only let a phrase through. Within the stretch of text that a task
+holds at once, equal hashes stand for equal phrases.
 
 Comparing. The frequent phrases are kept in two streams: in the order of their words, where a phrase is followed by all that begin with it, and
 in the order of their words read backwards, where it is followed by all that end with it. One pass in step along each stream finds
@@ -12,9 +13,9 @@ of equal size, wherever that falls; the few phrases that a range continues are h
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,15 @@ from ledgerhouse.llm.textscan import mix, runs, spans
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 GAPS = b" \t"
 #: Bytes looked at together; a longer piece without any break is looked at whole.
-BLOCK_BYTES = 1 << 20
-#: Hashes or phrases that a task holds before it passes their counts on.
-HELD_HASHES = 1 << 21
-HELD_PHRASES = 1_000_000
+BLOCK_BYTES = 1 << 18
+#: Phrases, and bytes of them, that a task holds before it passes their counts on, and phrases that it passes on at once.
+HELD_HASHES = 1 << 18
+HELD_BYTES = 1 << 24
+HELD_PHRASES = 100_000
 #: Largest filter of frequent phrases sent to every executor, in bits. A fuller filter lets more phrases through to the exact count.
 FILTER_BITS = 1 << 30
+#: Phrases whose texts are copied in one step.
+COPIED = 1 << 15
 #: Phrases in a range of a stream.
 RANGE = 200_000
 
@@ -60,6 +64,24 @@ class Block:
         last = len(self.pieces) - words + 1
         return np.flatnonzero(self.pieces[:last] == self.pieces[words - 1 :]) if last > 0 else np.empty(0, np.int64)
 
+    def texts(self, words: int, at: np.ndarray) -> pa.Array:
+        """The phrases of ``words`` words that begin at the given words, with one space between words."""
+        sizes = self.ends - self.starts
+        heads = np.cumsum(sizes + 1) - sizes - 1
+        inside = np.ones(int((sizes + 1).sum()), bool)
+        inside[heads + sizes] = False
+        joined = np.full(len(inside), ord(" "), np.uint8)
+        joined[inside] = self.text[~_OUTSIDE[self.text]]
+        begin, last = heads[at], at + words - 1
+        length = heads[last] + sizes[last] - begin
+        offsets = np.concatenate([[0], np.cumsum(length)])
+        data = np.empty(offsets[-1], np.uint8)
+        for i in range(0, len(at), COPIED):
+            part = slice(i, i + COPIED)
+            low, high = offsets[i], offsets[min(i + COPIED, len(at))]
+            data[low:high] = joined[np.repeat(begin[part] - offsets[:-1][part], length[part]) + np.arange(low, high)]
+        return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+
 
 def blocks(texts: pa.Array, groups: np.ndarray) -> Iterator[Block]:
     """Scan a column of texts. ``groups`` has a number for each text."""
@@ -125,11 +147,7 @@ def _candidates(block: Block, words: int, filters: dict[int, Filter]) -> tuple[n
         parts = block.phrases(words - 1)
         shorter[parts] = filters[words - 1].passes(_hashes(block, words - 1, parts))
         at = at[shorter[at] & shorter[at + 1]]
-    found = _hashes(block, words, at) if len(at) else np.empty(0, np.uint64)
-    if words in filters:
-        kept = filters[words].passes(found)
-        at, found = at[kept], found[kept]
-    return at, found
+    return at, _hashes(block, words, at) if len(at) else np.empty(0, np.uint64)
 
 
 def _group_numbers(groups: pa.Array) -> np.ndarray:
@@ -138,55 +156,59 @@ def _group_numbers(groups: pa.Array) -> np.ndarray:
     return np.array(numbers, np.uint64)[codes]
 
 
-def _count_hashes(lengths: list[int], filters: dict[int, Filter]):
-    """A function that counts the hashes of phrases of the given lengths."""
-
-    def batch(held: list[np.ndarray]) -> pa.RecordBatch:
-        h, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], ["h", "n"])
+def _hash_phrases(words: int):
+    """A function that gives the hash of each phrase of ``words`` words; others are left out."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for block in blocks(rows["text"], _group_numbers(rows["grp"])):
-                held += [_candidates(block, words, filters)[1] for words in lengths]
-                if sum(map(len, held)) >= HELD_HASHES:
-                    yield batch(held)
-                    held = []
-        if held:
-            yield batch(held)
+            for block in blocks(rows["phrase"], _group_numbers(rows["grp"])):
+                at = block.phrases(words)
+                if len(at):
+                    yield pa.RecordBatch.from_arrays([pa.array(_hashes(block, words, at).view(np.int64))], ["h"])
+
+    return hashed
 
-    return count
 
+def _count_phrases(lengths: list[int], filters: dict[int, Filter]):
+    """A function that counts phrases of the given lengths, and with single words all words of a group under an empty phrase."""
 
-def _count_phrases(longest: int, filters: dict[int, Filter]):
-    """A function that counts phrases of up to ``longest`` words, and all words of a group under an empty phrase."""
+    def rows_of(groups: pa.Array, phrases: pa.Array, f: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(f), HELD_PHRASES):
+            part = slice(i, i + HELD_PHRASES)
+            yield pa.RecordBatch.from_arrays([groups[part], phrases[part].cast(pa.string()), pa.array(f[part])], ["grp", "phrase", "f"])
 
-    def batch(held: dict[tuple[str, bytes], int]) -> pa.RecordBatch:
-        groups, phrases = zip(*held)
-        return pa.RecordBatch.from_arrays([pa.array(groups), pa.array(phrases).cast(pa.string()), pa.array(held.values(), pa.int64())], ["grp", "phrase", "f"])
+    def merged(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        hashes, counts, groups, phrases = zip(*held)
+        hashes = np.concatenate(hashes)
+        order = np.argsort(hashes, kind="stable")
+        begins = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+        first = pa.array(order[begins])
+        yield from rows_of(pa.concat_arrays(groups).take(first), pa.concat_arrays(phrases).take(first), np.add.reduceat(np.concatenate(counts)[order], begins))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = defaultdict(int)
+        held, size, taken = [], 0, 0
         for rows in batches:
             numbers = _group_numbers(rows["grp"])
-            names = dict(zip(numbers.tolist(), rows["grp"].to_pylist()))
+            known, at = np.unique(numbers, return_index=True)
+            names = rows["grp"].take(pa.array(at))
             for block in blocks(rows["text"], numbers):
-                text = block.text.tobytes().replace(b"\t", b" ")
-                for group, n in zip(*np.unique(block.groups, return_counts=True)):
-                    held[names[int(group)], b""] += int(n)
-                for words in range(1, longest + 1):
+                if 1 in lengths:
+                    groups, n = np.unique(block.groups, return_counts=True)
+                    yield from rows_of(names.take(pa.array(np.searchsorted(known, groups))), pa.array([""] * len(n), pa.large_string()), n)
+                for words in lengths:
                     at, hashes = _candidates(block, words, filters)
-                    _, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                    if not len(at):
+                        continue
+                    hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
                     at = at[first]
-                    for group, start, end, n in zip(block.groups[at].tolist(), block.starts[at].tolist(), block.ends[at + words - 1].tolist(), n.tolist()):
-                        phrase = text[start:end]
-                        held[names[group], b" ".join(phrase.split()) if b"  " in phrase else phrase] += n
-                if len(held) >= HELD_PHRASES:
-                    yield batch(held)
-                    held.clear()
+                    phrases = block.texts(words, at)
+                    held.append((hashes, n, names.take(pa.array(np.searchsorted(known, block.groups[at]))), phrases))
+                    size, taken = size + len(at), taken + phrases.nbytes
+                if size >= HELD_HASHES or taken >= HELD_BYTES:
+                    yield from merged(held)
+                    held, size, taken = [], 0, 0
         if held:
-            yield batch(held)
+            yield from merged(held)
 
     return count
 
@@ -200,12 +222,14 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, text_col: str = "te
     texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("text <> ''")
     filters: dict[int, Filter] = {}
-    for lengths in [[1, 2], *([n] for n in range(3, longest + 1))]:
-        hashes = texts.mapInArrow(_count_hashes(lengths, filters), "h bigint, n bigint")
-        frequent = stage(hashes.groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("h"), "phrase-hashes")
-        filters |= dict.fromkeys(lengths, Filter(frequent))
-    phrases = texts.mapInArrow(_count_phrases(longest, filters), "grp string, phrase string, f bigint")
-    return stage(phrases.groupBy("grp", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == "")), "phrases")
+    counted = []
+    for lengths in [[1, 2][:longest], *([n] for n in range(3, longest + 1))]:
+        phrases = texts.mapInArrow(_count_phrases(lengths, filters), "grp string, phrase string, f bigint")
+        phrases = phrases.groupBy("grp", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == ""))
+        counted.append(stage(phrases, "phrases"))
+        if lengths[-1] < longest:
+            filters[lengths[-1]] = Filter(stage(counted[-1].mapInArrow(_hash_phrases(lengths[-1]), "h bigint"), "phrase-hashes"))
+    return reduce(DataFrame.unionByName, counted)
 
 
 def _along(stream: pd.DataFrame) -> pd.DataFrame:

@@ -67,3 +67,17 @@ def test_job(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     docs = [tuple(r) for r in spark.read.parquet(f"{source}/documents.parquet").select("lang", "text").collect()]
     assert sorted(tuple(r) for r in jobs.phrase_collocations(spark, source).collect()) == plain_collocations(docs)
+
+
+def test_each_phrase_is_counted_in_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    docs = spark.createDataFrame([("en", "one two three four five")] * 40, "lang string, text string").mapInArrow(counted, "lang string, text string")
+    counts = {r.phrase: r.f for r in collocations.phrase_counts(docs, longest=4, least=30).collect()}
+    assert counts["one two three four"] == 40 and counts[""] == 200 and len(counts) == 15
+    assert read.value == 3 * 40  # words with pairs, then three words, then four
